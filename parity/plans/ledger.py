@@ -163,3 +163,19 @@ def drift_estimate(spark: SparkSession, folder: str) -> DataFrame:
     from parity.operators.estimate import estimate_changes
 
     return estimate_changes(comparison(spark, folder, chunk_size=None))
+
+
+def ledger_stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger comparison with the replica read as a stream; the final change set equals diff_ledger.
+
+    Progress and per-key state live in the query's checkpoint folder; the
+    change set after each batch is written to its own folder.
+    """
+    from parity.streaming import reconcile
+
+    out = outputs(spark, "ledger_stream_reconcile")
+    src = load(spark, folder, SOURCE)
+    target = reconcile.file_glob(f"{folder.rstrip('/')}/{TARGET}.parquet")
+    query = reconcile.start(spark, src, target, KEYS, f"{out}/changes", f"{out}/checkpoint")
+    query.awaitTermination()
+    return reconcile.current_changes(spark, f"{out}/changes").select(*KEYS, "op")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from parity.functions.fingerprint import fingerprint
 from parity.operators import repair
-from parity.operators.diff import Comparison, op_counts
+from parity.operators.diff import Comparison
 from parity.operators.profile import key_duplicates, key_profile, repeated_keys
+from parity.operators.sync import sync_pair
 from parity.plans.chunk_sql import chunk_of_sql, chunk_plan_sql
 from parity.plans.common import diff_counts_sql, keyed_diff_sql, load, outputs
 from parity.sources import reports
@@ -315,24 +316,17 @@ def repair_script(spark: SparkSession, folder: str) -> DataFrame:
     return statements
 
 
-def sync(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compare, stage, repair and compare again; returns (repaired, change counts, residual diff).
+def sync(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Compare, stage, repair and compare again; returns (stored repaired table, change counts).
 
     The repaired table is written to a new folder and read back, so the second
-    comparison reads what was stored.
+    comparison reads what was stored; a non-empty second comparison raises.
     """
-    cmp, changes = staged(spark, folder)
-    counts = op_counts(cmp.diff).collect()[0]
-    repaired = repair.apply_changes(cmp.target, repair.with_repeats_collapsed(cmp, changes), KEYS)
-    path = publish_df(repaired, f"{outputs(spark, job)}/repaired")
-    stored = spark.read.parquet(path)
-    residual = Comparison(cmp.source, stored, KEYS).diff
-    n_residual = residual.count()
-    if n_residual:
-        raise RuntimeError(f"{n_residual} differences remain after the repair")
-    totals = spark.createDataFrame([(counts["n_insert"], counts["n_update"], counts["n_delete"], n_residual)],
+    src, tgt = pair(spark, folder)
+    stored, counts = sync_pair(src, tgt, KEYS, f"{outputs(spark, job)}/repaired")
+    totals = spark.createDataFrame([(counts["n_insert"], counts["n_update"], counts["n_delete"], counts["n_residual"])],
                                    "n_insert long, n_update long, n_delete long, n_residual long")
-    return stored, totals, residual
+    return stored, totals
 
 
 def sync_verify(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,9 +34,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        # Only a single-machine session lacks the setting; a cluster names a shared folder.
+        path = tempfile.mkdtemp(prefix="parity-")
+        logging.getLogger(__name__).warning("%s is not set; using %s on this machine", CHECKPOINT_CONF, path)
+        spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
