@@ -17,11 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parity.operators.ordering import RANGE, running_total
-
-#: Plans up to this many chunks are broadcast when chunk numbers are attached to keys.
-BROADCAST_PLAN_ROWS = 1_000_000
-
+from parity.operators.ordering import RANGE, range_offsets, running_total
 
 def _renamed(df: DataFrame, cols: Sequence[str], tag: str) -> tuple[DataFrame, list[str]]:
     names = [f"_{tag}{i}" for i in range(len(cols))]
@@ -97,25 +93,31 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
                                          F.floor((F.col("_before") - F.col("_seg_start")) / F.lit(size)).cast("long")))
     rt = _anchor(rt, chunk_cols).persist()
 
+    # A bucket's keys are contiguous in key order, so buckets ordered by the key range of
+    # their first key are in (prefix, bucket) order; they are numbered inside each range
+    # and offset by the number of buckets starting in earlier ranges (one row per range).
     buckets = (rt.where(F.col("n_src") > 0).groupBy(*prefix, "_bucket")
-               .agg(F.min(last).alias(f"lo_{last}"), F.max(last).alias(f"hi_{last}"),
+               .agg(F.min(RANGE).alias(RANGE), F.min(last).alias(f"lo_{last}"), F.max(last).alias(f"hi_{last}"),
                     F.sum("n_src").cast("long").alias("n_rows"))
                .withColumn("_one", F.lit(1)))
-    numbered = running_total(buckets, [*prefix, "_bucket"], "_one", n_ranges=n_ranges)
-    plan = (numbered.select((F.col("_before") + 1).cast("long").alias("chunk_idx"), *prefix, "_bucket",
-                            f"lo_{last}", f"hi_{last}", "n_rows")).persist()
-
+    within = Window.partitionBy(RANGE).orderBy(*prefix, "_bucket")
+    offsets = range_offsets(buckets, "_one", "_offset")
+    plan = (buckets.withColumn("_n", F.row_number().over(within))
+            .join(F.broadcast(offsets), RANGE, "left")
+            .select((F.col("_n") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias("chunk_idx"),
+                    *prefix, "_bucket", f"lo_{last}", f"hi_{last}", "n_rows")).persist()
+
+    # AQE broadcasts the plan at run time when its shuffle output is small; larger plans are
+    # joined by sort-merge.
     index = plan.select(*[F.col(p).alias(f"_a{i}") for i, p in enumerate(prefix)],
                         F.col("_bucket").alias("_ab"), "chunk_idx")
-    if plan.count() <= BROADCAST_PLAN_ROWS:
-        index = F.broadcast(index)
     anchor_fields = [f"_a{i}" for i in range(len(prefix))] + ["_ab"]
     flat = rt.select("*", *[F.col(f"_anchor.{f}").alias(f"_k{f}") for f in anchor_fields])
     cond = _eq_null_safe([f"_k{f}" for f in anchor_fields], anchor_fields)
     assigned = (flat.join(index, cond, "left")
                 .withColumn("chunk_idx", F.coalesce(F.col("chunk_idx"), F.lit(1).cast("long")))
                 .drop(*anchor_fields, *[f"_k{f}" for f in anchor_fields],
-                      "_anchor", "_bucket", "_before", "_seg_start", RANGE))
+                      "_anchor", "_bucket", "_before", "_seg_start", RANGE)).persist()
     return assigned, plan.drop("_bucket")
 
 

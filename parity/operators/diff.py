@@ -145,7 +145,8 @@ class Comparison:
         pk = self.per_key
         sums = ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt"]
         if self.chunk_by == self.keys:
-            keyed = pk.select(*self.keys, *sums)
+            # One row per key already: keep the hash ranges so chunked diffs need no join.
+            keyed = pk
         else:
             keyed = pk.groupBy(*self.chunk_by).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
         keyed = keyed.persist()
@@ -180,10 +181,12 @@ class Comparison:
             F.coalesce("n_tgt", F.lit(0)).cast("long").alias("n_tgt"),
             F.coalesce(ch.checksum_sum("sh_src", "sl_src"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_src"),
             F.coalesce(ch.checksum_sum("sh_tgt", "sl_tgt"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_tgt"),
-        ).withColumn("is_match", (F.col("n_src") == F.col("n_tgt")) & (F.col("sum_src") == F.col("sum_tgt")))
+        ).withColumn("is_match", (F.col("n_src") == F.col("n_tgt")) & (F.col("sum_src") == F.col("sum_tgt"))).persist()
 
     def diff_in_chunks(self) -> DataFrame:
         """The row diff with ``chunk_idx``, the chunk each key falls in."""
+        if self.chunk_by == self.keys:
+            return classify(self._layout[0], [*self.keys, "chunk_idx"])
         d = self.diff
         index, names = ch._renamed(self.chunk_of_key, self.chunk_by, "c")
         return (d.join(index, ch._eq_null_safe(self.chunk_by, names), "inner").drop(*names))
