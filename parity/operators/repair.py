@@ -65,7 +65,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
         raise ValueError(f"choose a non-empty subset of {APPLY_ORDER}")
     keys = list(keys)
     chosen = changes.where(F.col("op").isin(ops))
-    columns = [c for c in changes.columns if c != "op"]
+    columns = list(target.columns)
     listed = chosen.select(*keys).distinct()
     kept = target.join(listed, _null_safe_on(target, listed, keys), "left_anti").select(*columns)
     added = chosen.where(F.col("op") != "delete").select(*columns)
