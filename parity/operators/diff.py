@@ -142,8 +142,9 @@ class Comparison:
     # chunks -------------------------------------------------------------
     @cached_property
     def _layout(self):
-        pk = self.per_key
-        sums = ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt"]
+        multi = ((F.col("src_lo") != F.col("src_hi")) | (F.col("tgt_lo") != F.col("tgt_hi"))).cast("long")
+        pk = self.per_key.withColumn("n_multi", F.coalesce(multi, F.lit(0).cast("long")))
+        sums = ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt", "n_multi"]
         if self.chunk_by == self.keys:
             # One row per key already: keep the hash ranges so chunked diffs need no join.
             keyed = pk
@@ -172,7 +173,7 @@ class Comparison:
         """
         assigned = self._layout[0]
         per_chunk = assigned.groupBy("chunk_idx").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt"]])
+            *[F.sum(c).cast("long").alias(c) for c in ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt", "n_multi"]])
         plan = self.plan
         joined = plan.join(per_chunk, "chunk_idx", "full")
         return joined.select(
@@ -181,6 +182,7 @@ class Comparison:
             F.coalesce("n_tgt", F.lit(0)).cast("long").alias("n_tgt"),
             F.coalesce(ch.checksum_sum("sh_src", "sl_src"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_src"),
             F.coalesce(ch.checksum_sum("sh_tgt", "sl_tgt"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_tgt"),
+            F.coalesce("n_multi", F.lit(0)).cast("long").alias("n_multi_row_keys"),
         ).withColumn("is_match", (F.col("n_src") == F.col("n_tgt")) & (F.col("sum_src") == F.col("sum_tgt"))).persist()
 
     def diff_in_chunks(self) -> DataFrame:
@@ -194,10 +196,12 @@ class Comparison:
     def chunked_diff(self) -> DataFrame:
         """The keyed comparison run only on rows of chunks whose counts or checksums differ.
 
-        Both sides' rows are restricted to the chunk keys of mismatching chunks
-        before the row comparison; the result equals :attr:`diff` plus ``chunk_idx``.
+        Chunks holding a key with several distinct rows on a side are compared
+        too: such a key is an update even when both sides hold the same rows.
+        Both sides' rows are restricted to the chunk keys of those chunks before
+        the row comparison; the result equals :attr:`diff` plus ``chunk_idx``.
         """
-        bad = self.chunks.where(~F.col("is_match")).select("chunk_idx")
+        bad = self.chunks_to_compare()
         bad_keys = self.chunk_of_key.join(bad, "chunk_idx", "left_semi")
         bad_keys, names = ch._renamed(bad_keys, self.chunk_by, "c")
 
@@ -210,6 +214,10 @@ class Comparison:
         per_key = union.groupBy(*self.keys, "chunk_idx").agg(*_side_aggregates(F.col("_is_src"), False))
         return classify(per_key, [*self.keys, "chunk_idx"])
 
+    def chunks_to_compare(self) -> DataFrame:
+        """``chunk_idx`` of chunks that can hold differences: checksums differ or a key has several rows."""
+        return self.chunks.where(~F.col("is_match") | (F.col("n_multi_row_keys") > 0)).select("chunk_idx")
+
     # totals -------------------------------------------------------------
     def summary(self) -> DataFrame:
         """One row: chunk counts, row counts and changes per operation, and the overall match flag."""

@@ -28,7 +28,7 @@ def resumable_diff(cmp: Comparison, state: str, n_groups: int = 8, stop_after: i
     spark = cmp.source.sparkSession
     snapshot = latest_version(spark, f"{state}/snapshot")
     if snapshot is None:
-        bad = cmp.chunks.where(~F.col("is_match")).select("chunk_idx")
+        bad = cmp.chunks_to_compare()
         bad_keys = cmp.chunk_of_key.join(bad, "chunk_idx", "left_semi")
         bad_keys, names = ch._renamed(bad_keys, cmp.chunk_by, "c")
         sides = []
