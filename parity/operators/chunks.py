@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parity.operators.ordering import RANGE, range_offsets, running_total
+from parity.session import materialize
 
 def _renamed(df: DataFrame, cols: Sequence[str], tag: str) -> tuple[DataFrame, list[str]]:
     names = [f"_{tag}{i}" for i in range(len(cols))]
@@ -87,11 +88,15 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
         raise ValueError("chunk size must be at least 1")
     chunk_cols = list(chunk_cols)
     prefix, last = chunk_cols[:-1], chunk_cols[-1]
-    rt = running_total(keyed, chunk_cols, "n_src", n_ranges=n_ranges)
-    rt = _segment_start(rt, chunk_cols)
-    rt = rt.withColumn("_bucket", F.when(F.col("n_src") > 0,
-                                         F.floor((F.col("_before") - F.col("_seg_start")) / F.lit(size)).cast("long")))
-    rt = _anchor(rt, chunk_cols).persist()
+    # Each windowed stage is read by the next one twice (its rows and a one-row-per-range
+    # summary), so it is stored once instead of being recomputed, which also keeps the
+    # plans of later stages short.
+    totals = materialize(running_total(keyed, chunk_cols, "n_src", n_ranges=n_ranges))
+    segments = _segment_start(totals, chunk_cols) if prefix else totals.withColumn("_seg_start", F.lit(0).cast("long"))
+    segments = segments.withColumn("_bucket", F.when(F.col("n_src") > 0, F.floor(
+        (F.col("_before") - F.col("_seg_start")) / F.lit(size)).cast("long")))
+    segments = materialize(segments)
+    rt = materialize(_anchor(segments, chunk_cols))
 
     # A bucket's keys are contiguous in key order, so buckets ordered by the key range of
     # their first key are in (prefix, bucket) order; they are numbered inside each range
@@ -105,7 +110,8 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
     plan = (buckets.withColumn("_n", F.row_number().over(within))
             .join(F.broadcast(offsets), RANGE, "left")
             .select((F.col("_n") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias("chunk_idx"),
-                    *prefix, "_bucket", f"lo_{last}", f"hi_{last}", "n_rows")).persist()
+                    *prefix, "_bucket", f"lo_{last}", f"hi_{last}", "n_rows"))
+    plan = materialize(plan)
 
     # AQE broadcasts the plan at run time when its shuffle output is small; larger plans are
     # joined by sort-merge.
@@ -117,7 +123,8 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
     assigned = (flat.join(index, cond, "left")
                 .withColumn("chunk_idx", F.coalesce(F.col("chunk_idx"), F.lit(1).cast("long")))
                 .drop(*anchor_fields, *[f"_k{f}" for f in anchor_fields],
-                      "_anchor", "_bucket", "_before", "_seg_start", RANGE)).persist()
+                      "_anchor", "_bucket", "_before", "_seg_start", RANGE))
+    assigned = materialize(assigned)
     return assigned, plan.drop("_bucket")
 
 
@@ -126,7 +133,7 @@ def plan_chunks(df: DataFrame, chunk_by: Sequence[str], size: int = 1000, n_rang
 
     Counts add up to the table and ranges do not overlap.
     """
-    keyed = df.groupBy(*chunk_by).agg(F.count(F.lit(1)).alias("n_src")).persist()
+    keyed = materialize(df.groupBy(*chunk_by).agg(F.count(F.lit(1)).alias("n_src")))
     return layout(keyed, chunk_by, size, n_ranges)[1]
 
 

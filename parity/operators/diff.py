@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from parity.functions.fingerprint import fingerprint, with_key_hash
 from parity.operators import chunks as ch
 from parity.operators.scope import check_ignore, check_keys, scope
+from parity.session import materialize
 from parity.sources.pair import align_to_source
 
 OPS = ("insert", "update", "delete")
@@ -116,7 +117,7 @@ class Comparison:
         Persisted, since the plan, the checksums and the diff all read it.
         """
         self._per_key_ready = True
-        return self._union().groupBy(*self.keys).agg(*_side_aggregates(F.col("_is_src"), True)).persist()
+        return materialize(self._union().groupBy(*self.keys).agg(*_side_aggregates(F.col("_is_src"), True)))
 
     def repeated_equal_keys(self) -> DataFrame:
         """Keys both sides hold whose target copies are exact repeats of the one source row.
@@ -149,8 +150,7 @@ class Comparison:
             # One row per key already: keep the hash ranges so chunked diffs need no join.
             keyed = pk
         else:
-            keyed = pk.groupBy(*self.chunk_by).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
-        keyed = keyed.persist()
+            keyed = materialize(pk.groupBy(*self.chunk_by).agg(*[F.sum(c).cast("long").alias(c) for c in sums]))
         return ch.layout(keyed, self.chunk_by, self.chunk_size, self.n_ranges)
 
     @property
@@ -176,14 +176,15 @@ class Comparison:
             *[F.sum(c).cast("long").alias(c) for c in ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt", "n_multi"]])
         plan = self.plan
         joined = plan.join(per_chunk, "chunk_idx", "full")
-        return joined.select(
+        result = joined.select(
             "chunk_idx", *[c for c in plan.columns if c not in ("chunk_idx", "n_rows")],
             F.coalesce("n_src", F.lit(0)).cast("long").alias("n_src"),
             F.coalesce("n_tgt", F.lit(0)).cast("long").alias("n_tgt"),
             F.coalesce(ch.checksum_sum("sh_src", "sl_src"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_src"),
             F.coalesce(ch.checksum_sum("sh_tgt", "sl_tgt"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_tgt"),
             F.coalesce("n_multi", F.lit(0)).cast("long").alias("n_multi_row_keys"),
-        ).withColumn("is_match", (F.col("n_src") == F.col("n_tgt")) & (F.col("sum_src") == F.col("sum_tgt"))).persist()
+        ).withColumn("is_match", (F.col("n_src") == F.col("n_tgt")) & (F.col("sum_src") == F.col("sum_tgt")))
+        return materialize(result)
 
     def diff_in_chunks(self) -> DataFrame:
         """The row diff with ``chunk_idx``, the chunk each key falls in."""

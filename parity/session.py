@@ -55,3 +55,20 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df):
+    """Stores ``df`` in the checkpoint folder and returns it read from there.
+
+    Cuts the lineage: later plans start from the stored rows, stay shallow for
+    the optimizer (adaptive re-planning revisits the whole plan after every
+    stage), keep the stored partitioning so a following window or aggregate on
+    the same columns needs no new shuffle, and a lost executor re-reads the
+    stored rows instead of recomputing their inputs. The rows are computed once:
+    they are cached while the checkpoint is written, then released.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
