@@ -83,7 +83,7 @@ class Comparison:
     def __init__(self, source: DataFrame, target: DataFrame, keys: Sequence[str],
                  chunk_by: Sequence[str] | None = None, chunk_size: int = 1000,
                  ignore: Sequence[str] | None = None, where=None, lower=None, upper=None,
-                 algo: str = "xxhash64", n_ranges: int | None = None):
+                 algo: str = "xxhash64", n_ranges: int | None = None, exact: bool = False):
         self.keys = check_keys(source.columns, keys)
         self.ignore = check_ignore(source.columns, self.keys, ignore)
         self.chunk_by = list(chunk_by or self.keys)
@@ -94,6 +94,7 @@ class Comparison:
             raise ValueError("chunk size must be at least 1")
         self.chunk_size = chunk_size
         self.algo = algo
+        self.exact = exact
         self.n_ranges = n_ranges
         self.where = where
         self.lower, self.upper = lower, upper
@@ -119,6 +120,36 @@ class Comparison:
         self._per_key_ready = True
         return materialize(self._union().groupBy(*self.keys).agg(*_side_aggregates(F.col("_is_src"), True)))
 
+    def exact_diff(self) -> DataFrame:
+        """The row diff by full values instead of fingerprints.
+
+        Both sides' distinct rows are grouped by every compared column (NULLs
+        group together, NaN with NaN), then by key: a key both sides hold is
+        equal only when each side has exactly one distinct row and it is the
+        same row. Shuffles whole rows, so it costs more than the hashed diff,
+        whose result it confirms. ``row_hash`` is NULL here.
+        """
+        values = [c for c in self.source.columns if c not in self.keys and c not in self.ignore]
+        types = {f.name: f.dataType for f in self.source.schema.fields}
+
+        def comparable(c):
+            from pyspark.sql import types as T
+            if isinstance(types[c], T.MapType):
+                return F.array_sort(F.map_entries(F.col(c))).alias(c)
+            return F.col(c)
+
+        cols = [*self.keys, *values]
+        src = self.source.select(*[comparable(c) for c in cols], F.lit(True).alias("_is_src"))
+        tgt = self.target.select(*[comparable(c) for c in cols], F.lit(False).alias("_is_src"))
+        rows = src.unionByName(tgt).groupBy(*cols).agg(
+            F.max(F.col("_is_src").cast("int")).alias("_s"), F.max((~F.col("_is_src")).cast("int")).alias("_t"))
+        per_key = rows.groupBy(*self.keys).agg(
+            F.sum("_s").alias("n_src"), F.sum("_t").alias("n_tgt"), F.count_if((F.col("_s") == 1) & (F.col("_t") == 1)).alias("n_both"))
+        op = (F.when(F.col("n_tgt") == 0, F.lit("insert")).when(F.col("n_src") == 0, F.lit("delete"))
+              .when(~((F.col("n_src") == 1) & (F.col("n_tgt") == 1) & (F.col("n_both") == 1)), F.lit("update")))
+        return (per_key.select(*self.keys, op.alias("op"), F.lit(None).cast("long").alias("row_hash"))
+                .where(F.col("op").isNotNull()))
+
     def repeated_equal_keys(self) -> DataFrame:
         """Keys both sides hold whose target copies are exact repeats of the one source row.
 
@@ -134,6 +165,8 @@ class Comparison:
     @cached_property
     def diff(self) -> DataFrame:
         """``(keys…, op, row_hash)``: the keys to insert, update or delete."""
+        if self.exact:
+            return self.exact_diff()
         if getattr(self, "_per_key_ready", False):
             return classify(self.per_key, self.keys)
         union = self._union()

@@ -113,6 +113,11 @@ STAFF_FROM_100500_NAMES_IGNORED_DIFF_SQL = keyed_diff_sql(
     "staff_src", "staff_tgt", KEYS, [c for c in VALUES if c not in NAMES], "staff_no >= 100500", "staff_no >= 100500")
 
 
+def staff_exact_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff comparison by full column values, no fingerprints: confirms the hashed result."""
+    return comparison(spark, folder, exact=True).diff.select("staff_no", "op")
+
+
 def crc_compat_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The staff comparison as database checksums see it: rows differ only when their CRC32 does."""
     return comparison(spark, folder, algo="crc32").diff.select("staff_no", "op")
@@ -311,7 +316,7 @@ def repair_script(spark: SparkSession, folder: str) -> DataFrame:
     """The staff change set as SQL in batches of 1000 keys, also written as one text file."""
     _, changes = staged(spark, folder)
     statements = repair.repair_statements(changes, TARGET, KEYS, batch=1000).persist()
-    script = repair.ordered_script(statements).select("sql").coalesce(1)
+    script = repair.ordered_script(statements).select("sql")
     publish_df(script, f"{outputs(spark, 'repair_script')}/script", fmt="text")
     return statements
 

@@ -120,3 +120,15 @@ def test_chunked_diff_with_composite_chunk_key(spark):
     assert got == {tuple(r) for r in cmp.diff.select("g", "t", "k", "op").collect()}
     summary = cmp.summary().collect()[0]
     assert summary["n_src"] == 24 and summary["n_tgt"] == 36 and not summary["is_match"]
+
+
+def test_exact_mode_agrees_with_fingerprints(spark):
+    schema = "k long, a string, tags array<string>, m map<string,int>, x double"
+    src = spark.createDataFrame([(1, "a", ["x", None], {"p": 1, "q": 2}, float("nan")), (2, None, [], None, 0.0),
+                                 (3, "c", None, {"p": 1}, 1.0), (4, "d", ["y"], None, 2.0)], schema)
+    tgt = spark.createDataFrame([(1, "a", ["x", None], {"q": 2, "p": 1}, float("nan")), (2, None, [], None, -0.0),
+                                 (3, "c", None, {"p": 2}, 1.0), (4, "d", ["y"], None, 2.0), (4, "d", ["y"], None, 2.0),
+                                 (5, "e", None, None, None)], schema)
+    exact = ops(row_diff(src, tgt, ["k"], exact=True))
+    assert exact == {(3, "update"), (5, "delete")}
+    assert exact == ops(row_diff(src.drop("m"), tgt.drop("m"), ["k"])) | {(3, "update")}
