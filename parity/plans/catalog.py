@@ -11,6 +11,7 @@ others.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,34 +58,47 @@ def pair_comparison(spark: SparkSession, folder: str, entry) -> Comparison:
                       ignore=entry["ignore_columns"], where=entry["row_filter"], lower=lower, upper=upper)
 
 
-def reconcile_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def _run_pair(spark: SparkSession, folder: str, entry, out: str):
+    name = entry["pair_name"]
+    cmp = pair_comparison(spark, folder, entry)
+    reports.write_chunk_report(cmp, f"{out}/{name}/chunk_report", entry["source_table"], entry["target_table"])
+    reports.write_row_report(cmp, f"{out}/{name}/row_report", entry["source_table"], entry["target_table"])
+    counts = cmp.chunks.agg(F.coalesce(F.sum("n_src"), F.lit(0)).cast("long").alias("n_src"),
+                            F.coalesce(F.sum("n_tgt"), F.lit(0)).cast("long").alias("n_tgt"))
+    one = F.lit(1).alias("_one")
+    row = (counts.select("*", one).join(op_counts(cmp.diff).select("*", one), "_one")
+           .select(F.lit(name).alias("pair_name"), "n_src", "n_tgt", "n_insert", "n_update", "n_delete"))
+    return tuple(row.collect()[0])
+
+
+def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 3) -> DataFrame:
     """Per catalog pair: scoped row counts and changes per operation.
 
     Writes a chunk report and a row report per pair, and a list of pairs that
-    failed with their error; failed pairs have NULL counts.
+    failed with their error; failed pairs have NULL counts. Up to ``parallel``
+    pairs are submitted at once from separate threads, so the cluster works on
+    several comparisons while the driver plans the next stages.
     """
     out = outputs(spark, "reconcile_catalog")
-    results, failures = [], []
-    for entry in catalog_rows(spark, folder):
-        name = entry["pair_name"]
+    entries = catalog_rows(spark, folder)
+    results, failures = {}, []
+
+    def run(entry):
         try:
-            cmp = pair_comparison(spark, folder, entry)
-            reports.write_chunk_report(cmp, f"{out}/{name}/chunk_report", entry["source_table"], entry["target_table"])
-            reports.write_row_report(cmp, f"{out}/{name}/row_report", entry["source_table"], entry["target_table"])
-            counts = cmp.chunks.agg(F.coalesce(F.sum("n_src"), F.lit(0)).cast("long").alias("n_src"),
-                                    F.coalesce(F.sum("n_tgt"), F.lit(0)).cast("long").alias("n_tgt"))
-            one = F.lit(1).alias("_one")
-            row = (counts.select("*", one).join(op_counts(cmp.diff).select("*", one), "_one")
-                   .select(F.lit(name).alias("pair_name"), "n_src", "n_tgt", "n_insert", "n_update", "n_delete"))
-            results.append(row.collect()[0])
+            return entry["pair_name"], _run_pair(spark, folder, entry, out), None
         except Exception as err:  # a bad pair is reported, the rest still run
-            log.warning("pair %s failed: %s", name, err)
-            failures.append((name, f"{type(err).__name__}: {err}"))
-            results.append((name, None, None, None, None, None))
+            log.warning("pair %s failed: %s", entry["pair_name"], err)
+            return entry["pair_name"], (entry["pair_name"], None, None, None, None, None), f"{type(err).__name__}: {err}"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for name, row, error in pool.map(run, entries):
+            results[name] = row
+            if error:
+                failures.append((name, error))
     if failures:
         publish_df(spark.createDataFrame(failures, "pair_name string, error string"), f"{out}/failures", "json")
     return spark.createDataFrame(
-        [tuple(r) for r in results],
+        [results[e["pair_name"]] for e in entries],
         "pair_name string, n_src long, n_tgt long, n_insert long, n_update long, n_delete long")
 
 
