@@ -36,17 +36,18 @@ def _eq_null_safe(left: Sequence[str], right: Sequence[str]):
 
 
 def _segment_start(rt: DataFrame, chunk_cols: Sequence[str]) -> DataFrame:
-    """Adds ``_seg_start``: the running total at the first row of the row's prefix."""
+    """Adds ``_seg_start``: the running total at the first row of the row's prefix.
+
+    Expects ``_seg_local``, the smallest running total of the prefix within the
+    row's key range. A prefix that spans ranges is the last prefix of its first
+    range and the first prefix of the following ones; its start is the smallest
+    of those pieces, taken from at most two rows per range.
+    """
     prefix = list(chunk_cols[:-1])
-    if not prefix:
-        return rt.withColumn("_seg_start", F.lit(0).cast("long"))
-    rt = rt.withColumn("_seg_local", F.min("_before").over(Window.partitionBy(RANGE, *prefix)))
-    # A prefix that spans ranges is the last prefix of its first range and the first of
-    # the following ones; its start is the smallest of those pieces (at most 2 rows per range).
     order = F.struct(*chunk_cols)
     piece = F.struct(*prefix, "_seg_local")
-    ends = rt.groupBy(RANGE).agg(F.min_by(piece, order).alias("f"), F.max_by(piece, order).alias("l"))
-    carry = (ends.select("f.*").unionByName(ends.select("l.*"))
+    ends = rt.groupBy(RANGE).agg(F.array(F.min_by(piece, order), F.max_by(piece, order)).alias("_ends"))
+    carry = (ends.select(F.explode("_ends").alias("e")).select("e.*")
              .groupBy(*prefix).agg(F.min("_seg_local").alias("_seg_carry")))
     carry, names = _renamed(carry, prefix, "p")
     rt = rt.join(F.broadcast(carry), _eq_null_safe(prefix, names), "left").drop(*names)
@@ -91,11 +92,14 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
     # Each windowed stage is read by the next one twice (its rows and a one-row-per-range
     # summary), so it is stored once instead of being recomputed, which also keeps the
     # plans of later stages short.
-    totals = materialize(running_total(keyed, chunk_cols, "n_src", n_ranges=n_ranges))
+    totals = running_total(keyed, chunk_cols, "n_src", n_ranges=n_ranges)
+    if prefix:
+        # Same partitioning as the running total (by range), so no further shuffle.
+        totals = totals.withColumn("_seg_local", F.min("_before").over(Window.partitionBy(RANGE, *prefix)))
+    totals = materialize(totals)
     segments = _segment_start(totals, chunk_cols) if prefix else totals.withColumn("_seg_start", F.lit(0).cast("long"))
     segments = segments.withColumn("_bucket", F.when(F.col("n_src") > 0, F.floor(
         (F.col("_before") - F.col("_seg_start")) / F.lit(size)).cast("long")))
-    segments = materialize(segments)
     rt = materialize(_anchor(segments, chunk_cols))
 
     # A bucket's keys are contiguous in key order, so buckets ordered by the key range of
