@@ -12,15 +12,16 @@ def transfer(changes: DataFrame, base: str, fmt: str = "parquet", options: dict
              jdbc: dict | None = None) -> DataFrame:
     """Writes the staged rows to a destination and returns ``(op, n_rows)`` as read back.
 
-    With ``jdbc`` options the rows go to a database table through Spark's JDBC
-    writer, replacing that table; otherwise they are written as a new version
-    under ``base`` (files), which readers take in place of earlier copies. The
+    With ``jdbc`` options the rows go to a new database table (``dbtable``, which
+    must not exist yet) through Spark's JDBC writer; otherwise they are written
+    as a new version under ``base`` (files), which readers take in place of
+    earlier copies. Nothing already stored is dropped. The
     copy is read back and compared with the staged rows, every column and NULL
     included; any difference raises.
     """
     spark = changes.sparkSession
     if jdbc is not None:
-        changes.write.mode("overwrite").format("jdbc").options(**jdbc).save()
+        changes.write.mode("errorifexists").format("jdbc").options(**jdbc).save()
         back = spark.read.format("jdbc").options(**jdbc).load()
     else:
         path = publish_df(changes, base, fmt, **(options or {}))
