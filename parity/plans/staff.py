@@ -357,3 +357,46 @@ def transfer_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STAFF_TRANSFER_COUNTS_SQL = f"SELECT op, count(*) AS n_rows FROM ({STAFF_DIFF_SQL}) AS d GROUP BY op"
+
+
+def chunk_timing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff chunk report with when each side was checksummed and how long it took.
+
+    Each side's chunks are checksummed together by one distributed job
+    (fingerprint, place in chunks, aggregate per chunk); every chunk of that
+    side carries the job's start time and elapsed milliseconds. Writes the
+    report and returns it as read back.
+    """
+    import datetime as _dt
+    import time as _time
+
+    from parity.functions.fingerprint import with_key_hash
+    from parity.operators.chunks import checksum_sum, hash_halves
+
+    cmp = comparison(spark, folder)
+    index = cmp.chunk_of_key
+    timed = {}
+    for side_name, side in (("src", cmp.source), ("tgt", cmp.target)):
+        started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        clock = _time.monotonic()
+        fp = with_key_hash(fingerprint(side, KEYS), KEYS)
+        hi, lo = hash_halves("full_hash")
+        sums = (fp.join(index, KEYS).groupBy("chunk_idx")
+                .agg(F.count(F.lit(1)).alias(f"n_{side_name}"), F.sum(hi).alias("_h"), F.sum(lo).alias("_l"))
+                .select("chunk_idx", f"n_{side_name}", checksum_sum("_h", "_l").cast("string").alias(f"sum_{side_name}")))
+        sums = sums.persist()
+        sums.count()
+        timed[side_name] = (sums, started, int((_time.monotonic() - clock) * 1000))
+    (src_sums, src_start, src_ms), (tgt_sums, tgt_start, tgt_ms) = timed["src"], timed["tgt"]
+    chunks = (cmp.plan.select("chunk_idx").join(src_sums, "chunk_idx", "left").join(tgt_sums, "chunk_idx", "left")
+              .select(F.col("chunk_idx").alias("chunkidx"),
+                      F.coalesce("n_src", F.lit(0)).cast("long").alias("rowcntsrc"),
+                      F.coalesce("n_tgt", F.lit(0)).cast("long").alias("rowcnttgt"),
+                      F.coalesce("sum_src", F.lit("0")).alias("hashsrc"), F.coalesce("sum_tgt", F.lit("0")).alias("hashtgt"))
+              .withColumn("match", (F.col("rowcntsrc") == F.col("rowcnttgt")) & (F.col("hashsrc") == F.col("hashtgt")))
+              .withColumn("timestampsrc", F.lit(src_start.isoformat(sep=" ")).cast("timestamp_ntz"))
+              .withColumn("timestamptgt", F.lit(tgt_start.isoformat(sep=" ")).cast("timestamp_ntz"))
+              .withColumn("elapsedmssrc", F.lit(src_ms).cast("long"))
+              .withColumn("elapsedmstgt", F.lit(tgt_ms).cast("long")))
+    path = reports.write_json_lines(chunks, f"{outputs(spark, 'chunk_timing_report')}/chunk_report")
+    return spark.read.schema(chunks.schema).json(path)

@@ -125,3 +125,13 @@ def test_catalog_pairs_equal_single_jobs(spark, sf0001):
         assert (got[name]["n_insert"], got[name]["n_update"], got[name]["n_delete"]) == \
             (counts.get("insert", 0), counts.get("update", 0), counts.get("delete", 0))
     assert got["staff"]["n_src"] == con.sql("SELECT count(*) FROM staff_src").fetchall()[0][0]
+
+
+def test_chunk_timing_report_agrees_with_the_checksums(spark, sf0001):
+    timed = {r["chunkidx"]: r for r in staff.chunk_timing_report(spark, sf0001).collect()}
+    compared = {r["chunk_idx"]: r for r in staff.compare_chunks(spark, sf0001).collect()}
+    assert set(timed) == set(compared)
+    for idx, row in timed.items():
+        assert (row["rowcntsrc"], row["rowcnttgt"], row["match"]) == \
+            (compared[idx]["n_src"], compared[idx]["n_tgt"], compared[idx]["is_match"])
+        assert row["elapsedmssrc"] >= 0 and row["timestampsrc"] is not None
