@@ -22,6 +22,8 @@ from parity.session import shuffle_partitions
 RANGE = "_range"
 #: Rows the driver may receive to place cut points: a bound set by parameter, not by data.
 MAX_SAMPLE_ROWS = 200_000
+#: Default sizing: about this many rows per key range, and no more ranges than shuffle partitions.
+ROWS_PER_RANGE = 1_000_000
 
 
 def _sort_key(row: Sequence[Any]):
@@ -29,13 +31,21 @@ def _sort_key(row: Sequence[Any]):
     return tuple((v is not None, v) for v in row)
 
 
-def cut_points(df: DataFrame, order_cols: Sequence[str], n_ranges: int, seed: int = 17) -> list[tuple]:
-    """Up to ``n_ranges - 1`` distinct cut tuples from a bounded sample of the keys."""
-    if n_ranges <= 1:
+def cut_points(df: DataFrame, order_cols: Sequence[str], n_ranges: int | None = None, seed: int = 17) -> list[tuple]:
+    """Up to ``n_ranges - 1`` distinct cut tuples from a bounded sample of the keys.
+
+    Without ``n_ranges`` the number of ranges follows the row count (about
+    ``ROWS_PER_RANGE`` rows each), capped by the session's shuffle partitions.
+    """
+    if n_ranges is not None and n_ranges <= 1:
         return []
     total = df.count()
     if total == 0:
         return []
+    if n_ranges is None:
+        n_ranges = min(shuffle_partitions(df.sparkSession), -(-total // ROWS_PER_RANGE))
+        if n_ranges <= 1:
+            return []
     wanted = min(MAX_SAMPLE_ROWS, 64 * n_ranges)
     fraction = min(1.0, wanted / total)
     sample = df.select(*order_cols).sample(False, fraction, seed).limit(MAX_SAMPLE_ROWS).collect()
@@ -67,8 +77,7 @@ def range_of(df: DataFrame, order_cols: Sequence[str], cuts: Sequence[tuple]) ->
 
 
 def with_ranges(df: DataFrame, order_cols: Sequence[str], n_ranges: int | None = None) -> DataFrame:
-    n = n_ranges or shuffle_partitions(df.sparkSession)
-    cuts = cut_points(df, order_cols, n)
+    cuts = cut_points(df, order_cols, n_ranges)
     return df.withColumn(RANGE, range_of(df, order_cols, cuts))
 
 
