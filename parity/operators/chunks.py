@@ -115,7 +115,8 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
             .join(F.broadcast(offsets), RANGE, "left")
             .select((F.col("_n") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias("chunk_idx"),
                     *prefix, "_bucket", f"lo_{last}", f"hi_{last}", "n_rows"))
-    plan = materialize(plan)
+    # The plan and the assignment read checkpointed rows, so their lineage is short: caching suffices.
+    plan = plan.persist()
 
     # AQE broadcasts the plan at run time when its shuffle output is small; larger plans are
     # joined by sort-merge.
@@ -128,7 +129,7 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
                 .withColumn("chunk_idx", F.coalesce(F.col("chunk_idx"), F.lit(1).cast("long")))
                 .drop(*anchor_fields, *[f"_k{f}" for f in anchor_fields],
                       "_anchor", "_bucket", "_before", "_seg_start", RANGE))
-    assigned = materialize(assigned)
+    assigned = assigned.persist()
     return assigned, plan.drop("_bucket")
 
 

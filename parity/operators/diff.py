@@ -217,7 +217,7 @@ class Comparison:
             F.coalesce(ch.checksum_sum("sh_tgt", "sl_tgt"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_tgt"),
             F.coalesce("n_multi", F.lit(0)).cast("long").alias("n_multi_row_keys"),
         ).withColumn("is_match", (F.col("n_src") == F.col("n_tgt")) & (F.col("sum_src") == F.col("sum_tgt")))
-        return materialize(result)
+        return result.persist()
 
     def diff_in_chunks(self) -> DataFrame:
         """The row diff with ``chunk_idx``, the chunk each key falls in."""
