@@ -66,14 +66,40 @@ def typed_tuple(texts: Sequence[str], dtypes: Sequence[T.DataType]) -> list[Any]
     return [parse_text_value(t, d) for t, d in zip(texts, dtypes)]
 
 
-def sql_literal(c: Column, dtype: T.DataType) -> Column:
+# Characters MySQL reads as escapes inside a quoted string, and how each is written.
+MYSQL_STRING_ESCAPES = [("\\", "\\\\"), ("'", "\\'"), ("\u0000", "\\0"), ("\n", "\\n"),
+                        ("\r", "\\r"), ("\u001a", "\\Z")]
+
+
+def _mysql_string(c: Column) -> Column:
+    text = c
+    for raw, escaped in MYSQL_STRING_ESCAPES:
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    return F.concat(F.lit("'"), text, F.lit("'"))
+
+
+def sql_literal(c: Column, dtype: T.DataType, dialect: str = "ansi") -> Column:
     """SQL literal text of a value, NULL as ``NULL``.
 
-    Strings use standard SQL quoting (a quote is doubled; backslashes, newlines,
-    tabs and any Unicode are kept as they are inside the quotes). Dates,
-    microsecond timestamps and decimals keep their exact value. Arrays render as
-    ``ARRAY[...]`` and structs as ``{'field': value, ...}`` literals.
+    ``ansi``: strings use standard SQL quoting (a quote is doubled; backslashes,
+    newlines, tabs and any Unicode are kept as they are inside the quotes);
+    arrays render as ``ARRAY[...]`` and structs as ``{'field': value, ...}``.
+    ``mysql``: strings escape backslash, quote, NUL, newline, carriage return
+    and Ctrl-Z with backslashes; arrays, structs and maps are written as JSON
+    text. Dates, microsecond timestamps and decimals keep their exact value.
     """
+    if dialect not in ("ansi", "mysql"):
+        raise ValueError(f"unknown SQL dialect {dialect!r}")
+    if dialect == "mysql":
+        if isinstance(dtype, T.StringType):
+            return F.when(c.isNull(), F.lit("NULL")).otherwise(_mysql_string(c))
+        if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
+            return F.when(c.isNull(), F.lit("NULL")).otherwise(
+                _mysql_string(F.to_json(c, {"ignoreNullFields": "false"})))
+        if isinstance(dtype, (T.FloatType, T.DoubleType)):
+            return F.when(c.isNull() | F.isnan(c), F.lit("NULL")).otherwise(c.cast("string"))
+        if isinstance(dtype, T.BinaryType):
+            return F.when(c.isNull(), F.lit("NULL")).otherwise(F.concat(F.lit("X'"), F.hex(c), F.lit("'")))
     if isinstance(dtype, T.StringType):
         text = F.concat(F.lit("'"), F.replace(c, F.lit("'"), F.lit("''")), F.lit("'"))
     elif isinstance(dtype, T.DateType):

@@ -96,24 +96,27 @@ def with_repeats_collapsed(cmp, changes: DataFrame) -> DataFrame:
     return changes.unionByName(stage(cmp.source, repeats, cmp.keys))
 
 
-def _quote_ident(name: str) -> str:
+def _quote_ident(name: str, dialect: str = "ansi") -> str:
+    if dialect == "mysql":
+        return "`" + name.replace("`", "``") + "`"
     return '"' + name.replace('"', '""') + '"'
 
 
-def _key_match(keys: Sequence[str], types: dict) -> F.Column:
+def _key_match(keys: Sequence[str], types: dict, dialect: str = "ansi") -> F.Column:
     """``(k1 = v1 AND k2 = v2)`` for one row, NULL key parts as ``IS NULL``."""
     parts = []
     for i, k in enumerate(keys):
         if i:
             parts.append(F.lit(" AND "))
-        lit = sql_literal(F.col(k), types[k])
-        parts.append(F.when(F.col(k).isNull(), F.lit(f"{_quote_ident(k)} IS NULL"))
-                     .otherwise(F.concat(F.lit(f"{_quote_ident(k)} = "), lit)))
+        lit = sql_literal(F.col(k), types[k], dialect)
+        name = _quote_ident(k, dialect)
+        parts.append(F.when(F.col(k).isNull(), F.lit(f"{name} IS NULL"))
+                     .otherwise(F.concat(F.lit(f"{name} = "), lit)))
     return F.concat(F.lit("("), *parts, F.lit(")"))
 
 
 def repair_statements(changes: DataFrame, table: str, keys: Sequence[str], batch: int = 1000,
-                      n_ranges: int | None = None) -> DataFrame:
+                      n_ranges: int | None = None, dialect: str = "ansi") -> DataFrame:
     """``(op, batch, n_keys, sql)``: the change set as SQL, in batches of ``batch`` keys.
 
     Within each operation keys in ascending order are cut into batches numbered
@@ -121,7 +124,8 @@ def repair_statements(changes: DataFrame, table: str, keys: Sequence[str], batch
     inlined as a literal: ``DELETE`` for deletes; ``DELETE`` then ``INSERT`` for
     inserts (so a key never appears twice) and for updates (so every copy of
     the key is replaced by one row with all source columns). Run all deletes,
-    then inserts, then updates. No changes give no rows.
+    then inserts, then updates. No changes give no rows. ``dialect`` is
+    ``ansi`` (standard quoting) or ``mysql`` (backslash escapes, backticks).
 
     Batch numbers come from a distributed rank, and a batch holds at most
     ``batch`` rows, so no task ever gathers more than one batch.
@@ -134,14 +138,15 @@ def repair_statements(changes: DataFrame, table: str, keys: Sequence[str], batch
     starts = ranked.groupBy("op").agg(F.min("_before").alias("_op_start"))
     ranked = ranked.join(F.broadcast(starts), "op")
     ranked = ranked.withColumn("batch", (F.floor((F.col("_before") - F.col("_op_start")) / batch) + 1).cast("long"))
-    row_values = F.concat(F.lit("("), F.concat_ws(", ", *[sql_literal(F.col(c), types[c]) for c in columns]), F.lit(")"))
+    row_values = F.concat(F.lit("("), F.concat_ws(", ", *[sql_literal(F.col(c), types[c], dialect) for c in columns]),
+                          F.lit(")"))
     rendered = ranked.select("op", "batch", F.struct(*[F.col(k) for k in keys]).alias("_k"),
-                             _key_match(keys, types).alias("_match"), row_values.alias("_values"))
+                             _key_match(keys, types, dialect).alias("_match"), row_values.alias("_values"))
     grouped = rendered.groupBy("op", "batch").agg(
         F.count(F.lit(1)).cast("long").alias("n_keys"),
         F.array_sort(F.collect_list(F.struct("_k", "_match", "_values"))).alias("_rows"))
-    target = _quote_ident(table)
-    col_list = ", ".join(_quote_ident(c) for c in columns)
+    target = _quote_ident(table, dialect)
+    col_list = ", ".join(_quote_ident(c, dialect) for c in columns)
     delete = F.concat(F.lit(f"DELETE FROM {target} WHERE "),
                       F.array_join(F.transform("_rows", lambda r: r["_match"]), "\n   OR "), F.lit(";"))
     insert = F.concat(F.lit(f"INSERT INTO {target} ({col_list}) VALUES\n"),

@@ -87,3 +87,42 @@ def test_batches_hold_at_most_the_batch_size(spark):
     changes = repair.stage(src, row_diff(src, tgt, ["k"]).withColumn("row_hash", src.k), ["k"])
     rows = repair.repair_statements(changes, "t", ["k"], batch=10, n_ranges=3).orderBy("batch").collect()
     assert [(r["batch"], r["n_keys"]) for r in rows] == [(1, 10), (2, 10), (3, 5)]
+
+
+def _mysql_unquote(text: str) -> str:
+    """Reads one MySQL single-quoted string literal back (the escapes MySQL defines)."""
+    assert text[0] == "'" and text[-1] == "'"
+    out, i, body = [], 0, text[1:-1]
+    table = {"0": "\0", "n": "\n", "r": "\r", "Z": "\x1a", "\\": "\\", "'": "'", "t": "\t"}
+    while i < len(body):
+        ch = body[i]
+        if ch == "\\":
+            out.append(table[body[i + 1]])
+            i += 2
+        else:
+            assert ch != "'", "unescaped quote"
+            out.append(ch)
+            i += 1
+    return "".join(out)
+
+
+def test_mysql_literals_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from parity.functions.literals import sql_literal
+
+    # Made-up strings for the test, holding every character MySQL escapes.
+    values = ["O'Brien", "back\\slash", "line\nbreak\r", "nul\0byte", "ctrl\x1az", "tab\t#", "Zoë 漢字 🙂", ""]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    rendered = [r[0] for r in df.select(sql_literal(F.col("s"), df.schema["s"].dataType, "mysql")).collect()]
+    assert [_mysql_unquote(t) for t in rendered] == values
+    nested = spark.createDataFrame([(["a'", None],)], "tags array<string>")
+    text = nested.select(sql_literal(F.col("tags"), nested.schema["tags"].dataType, "mysql")).collect()[0][0]
+    assert _mysql_unquote(text) == '["a\'",null]'
+
+
+def test_mysql_statements_use_backticks(spark):
+    src = frame(spark, [(1, "x'y", "b")])
+    changes = repair.stage(src, row_diff(src, frame(spark, []), ["k"]).withColumn("row_hash", src.k), ["k"])
+    sql = repair.repair_statements(changes, "t", ["k"], dialect="mysql").collect()[0]["sql"]
+    assert sql.startswith("DELETE FROM `t` WHERE (`k` = 1);") and "'x\\'y'" in sql
