@@ -8,8 +8,9 @@ range unchanged, so it counts once. No watermark is set, so late rows
 (recorded long after they were posted) are never dropped.
 
 After each micro-batch the current change set (the static source against all
-target keys seen so far) is written to its own folder named by batch id, so a
-replayed batch rewrites nothing twice; readers take the newest batch.
+target keys seen so far) is written to its own folder named by batch id and
+built from the previous batch's set, so a replayed batch rebuilds the same
+set; readers take the newest batch.
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ def start(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequen
     ``target_path`` is a folder or glob of files appended by the copy job
     (see :func:`file_glob` for a single file). Change sets go to
     ``<out>/batch=<id>``.
+
+    The aggregation runs in ``update`` mode: each micro-batch receives only the
+    keys whose target aggregate changed. The new change set is the previous one
+    without those keys plus their fresh classification, so a batch costs the
+    size of the change set and of its own keys, not of the whole state. Before
+    the first batch every source key is an insert.
     """
     keys = list(keys)
     schema = spark.read.format(fmt).load(target_path).schema
@@ -48,15 +55,39 @@ def start(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequen
                       F.max("row_hash").alias("tgt_hi")))
     src_keys = _source_per_key(source, keys, ignore).persist()
 
-    def write_batch(seen: DataFrame, batch_id: int) -> None:
-        per_key = src_keys.join(seen, keys, "full").fillna(0, ["n_src", "n_tgt"])
-        changes = classify(per_key, keys).select(*keys, "op")
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        previous = _batch_before(spark, out, batch_id)
+        if previous is None:
+            before = src_keys.select(*keys, F.lit("insert").alias("op"))
+        else:
+            before = spark.read.parquet(previous)
+        touched = updated.select(*keys)
+        per_key = src_keys.join(updated, keys, "right").fillna(0, ["n_src"])
+        fresh = classify(per_key, keys).select(*keys, "op")
+        changes = before.join(touched, keys, "left_anti").unionByName(fresh)
         publish(changes.write, f"{out}/batch={batch_id:012d}", "parquet")
 
-    return (tgt_state.writeStream.outputMode("complete").foreachBatch(write_batch)
+    return (tgt_state.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _batch_before(spark: SparkSession, out: str, batch_id: int) -> str | None:
+    """The newest completed change set written by a batch before ``batch_id``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
+                    if s.getPath().getName().startswith("batch=")
+                    and int(s.getPath().getName()[len("batch="):]) < batch_id), reverse=True)
+    for name in names:
+        version = latest_version(spark, f"{out}/{name}")
+        if version:
+            return version
+    return None
+
+
 def file_glob(path: str) -> str:
     """A glob that matches exactly one file, so the file source lists it from its folder."""
     head, _, name = path.rstrip("/").rpartition("/")
