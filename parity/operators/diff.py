@@ -252,6 +252,16 @@ class Comparison:
         """``chunk_idx`` of chunks that can hold differences: checksums differ or a key has several rows."""
         return self.chunks.where(~F.col("is_match") | (F.col("n_multi_row_keys") > 0)).select("chunk_idx")
 
+    def release(self) -> None:
+        """Drops the cached tables of this comparison once its results have been consumed."""
+        cached = [self.__dict__.get("chunks")]
+        layout_parts = self.__dict__.get("_layout")
+        if layout_parts:
+            cached += list(layout_parts)
+        for df in cached:
+            if df is not None:
+                df.unpersist()
+
     # totals -------------------------------------------------------------
     def summary(self) -> DataFrame:
         """One row: chunk counts, row counts and changes per operation, and the overall match flag."""

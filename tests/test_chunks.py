@@ -67,3 +67,11 @@ def test_checksums_do_not_depend_on_order_or_partitioning(spark):
     assert a.chunks.where(~F.col("is_match")).count() == 0
     b = Comparison(frame(spark, rows), frame(spark, rows + [rows[3]]), ["k"], chunk_size=10)
     assert b.chunks.where(~F.col("is_match")).select("chunk_idx").collect()[0][0] == 1
+
+
+def test_release_drops_cached_tables(spark):
+    src = frame(spark, [(k, "a", "b") for k in range(30)])
+    cmp = Comparison(src, src, ["k"], chunk_size=7)
+    assert cmp.chunks.count() == 5
+    cmp.release()
+    assert not cmp.plan.is_cached and not cmp.chunks.is_cached
