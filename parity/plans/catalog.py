@@ -71,7 +71,7 @@ def _run_pair(spark: SparkSession, folder: str, entry, out: str):
     return tuple(row.collect()[0])
 
 
-def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 3) -> DataFrame:
+def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> DataFrame:
     """Per catalog pair: scoped row counts and changes per operation.
 
     Writes a chunk report and a row report per pair, and a list of pairs that
