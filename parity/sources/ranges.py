@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from parity.functions.literals import typed_lit
 
 
 def range_predicates(column: str, cuts: Sequence, quote=repr) -> list[str]:
@@ -27,11 +32,12 @@ def range_predicates(column: str, cuts: Sequence, quote=repr) -> list[str]:
     return preds
 
 
-def range_index(column: str, cuts: Sequence) -> Column:
+def range_index(column: str, cuts: Sequence, dtype: T.DataType | None = None) -> Column:
     """1-based number of the range holding each row (NULLs in range 1)."""
     idx = F.lit(1)
     for cut in cuts:
-        idx = idx + F.when(F.col(column) >= F.lit(cut), 1).otherwise(0)
+        lit = typed_lit(cut, dtype) if dtype is not None else F.lit(cut)
+        idx = idx + F.when(F.col(column) >= lit, 1).otherwise(0)
     return idx.cast("long")
 
 
@@ -49,13 +55,37 @@ def read_ranges(spark: SparkSession, source, column: str, cuts: Sequence,
         df = spark.read.jdbc(url, source, predicates=range_predicates(column, cuts), properties=options)
     else:
         df = source
-    return df.withColumn("range_idx", range_index(column, cuts))
+    return df.withColumn("range_idx", range_index(column, cuts, df.schema[column].dataType))
+
 
+def equal_width_cuts(df: DataFrame, column: str, n_ranges: int) -> list:
+    """``n_ranges - 1`` cut points evenly spaced between the column's min and max.
 
-def equal_width_cuts(df: DataFrame, column: str, n_ranges: int) -> list[int]:
-    """``n_ranges - 1`` integer cut points evenly spaced between the column's min and max."""
+    Works for integer and time columns; the cuts are exact values of the column's type.
+    """
     lo, hi = df.agg(F.min(column), F.max(column)).collect()[0]
     if lo is None or hi == lo:
         return []
+    if isinstance(lo, _dt.datetime):
+        step = (hi - lo) / n_ranges
+        return sorted({lo + i * step for i in range(1, n_ranges)}) if step else []
+    if isinstance(lo, _dt.date):
+        days = (hi - lo).days // n_ranges
+        return sorted({lo + _dt.timedelta(days=i * days) for i in range(1, n_ranges)}) if days else []
     step = (hi - lo) // n_ranges
     return sorted({lo + i * step for i in range(1, n_ranges)}) if step else []
+
+
+def ranges_from_plan(plan: DataFrame, column: str, max_ranges: int) -> list:
+    """Cut points from a chunk plan: the lower bounds of every k-th chunk, at most ``max_ranges`` ranges.
+
+    Adjacent chunks are merged so the number of range queries (and tasks) stays
+    capped; the first and last ranges are open, so rows outside the plan's
+    extent are still read. Only the chosen bounds reach the driver.
+    """
+    n_chunks = plan.count()
+    if n_chunks <= 1 or max_ranges <= 1:
+        return []
+    every = -(-n_chunks // max_ranges)
+    chosen = plan.where(((F.col("chunk_idx") - 1) % every == 0) & (F.col("chunk_idx") > 1))
+    return sorted(r[0] for r in chosen.select(f"lo_{column}").collect())
