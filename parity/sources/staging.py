@@ -17,7 +17,9 @@ def transfer(changes: DataFrame, base: str, fmt: str = "parquet", options: dict
     as a new version under ``base`` (files), which readers take in place of
     earlier copies. Nothing already stored is dropped. The
     copy is read back and compared with the staged rows, every column and NULL
-    included; any difference raises.
+    included; any difference raises. For CSV pass a NULL marker other than the
+    empty string (``nullValue='\\N'``) and a timestamp format with six fraction
+    digits, or empty strings and microseconds do not survive.
     """
     spark = changes.sparkSession
     if jdbc is not None:
