@@ -135,3 +135,12 @@ def test_chunk_timing_report_agrees_with_the_checksums(spark, sf0001):
         assert (row["rowcntsrc"], row["rowcnttgt"], row["match"]) == \
             (compared[idx]["n_src"], compared[idx]["n_tgt"], compared[idx]["is_match"])
         assert row["elapsedmssrc"] >= 0 and row["timestampsrc"] is not None
+
+
+def test_brute_force_checks_on_tables_with_nulls_and_repeats(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    test_crc_compat_diff_equals_brute_force(spark, odd)
+    test_crc_row_fingerprint_equals_zlib(spark, odd)
+    test_row_report_holds_every_changed_key_once(spark, odd)
+    test_chunk_results_agree(spark, odd)
+    test_repair_script_run_in_duckdb_gives_apply_changes(spark, odd)
