@@ -21,6 +21,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parity.functions.fingerprint import fingerprint, with_key_hash
 from parity.operators import chunks as ch
@@ -31,7 +32,8 @@ from parity.sources.pair import align_to_source
 OPS = ("insert", "update", "delete")
 
 
-def _side_aggregates(is_src: Column, with_sums: bool) -> list[Column]:
+def side_aggregates(is_src: Column, with_sums: bool) -> list[Column]:
+    """Per-key aggregates over a union of both sides' fingerprints, told apart by ``is_src``."""
     aggs = [
         F.count_if(is_src).alias("n_src"),
         F.count_if(~is_src).alias("n_tgt"),
@@ -118,7 +120,7 @@ class Comparison:
         Persisted, since the plan, the checksums and the diff all read it.
         """
         self._per_key_ready = True
-        return materialize(self._union().groupBy(*self.keys).agg(*_side_aggregates(F.col("_is_src"), True)))
+        return materialize(self._union().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), True)))
 
     def exact_diff(self) -> DataFrame:
         """The row diff by full values instead of fingerprints.
@@ -133,7 +135,6 @@ class Comparison:
         types = {f.name: f.dataType for f in self.source.schema.fields}
 
         def comparable(c):
-            from pyspark.sql import types as T
             if isinstance(types[c], T.MapType):
                 return F.array_sort(F.map_entries(F.col(c))).alias(c)
             return F.col(c)
@@ -156,7 +157,7 @@ class Comparison:
         The diff reports nothing for them; a sync replaces the copies by one row.
         """
         pk = self.per_key if getattr(self, "_per_key_ready", False) else (
-            self._union().groupBy(*self.keys).agg(*_side_aggregates(F.col("_is_src"), False)))
+            self._union().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), False)))
         same = ((F.col("src_lo") == F.col("src_hi")) & (F.col("tgt_lo") == F.col("tgt_hi"))
                 & (F.col("src_lo") == F.col("tgt_lo")))
         return pk.where((F.col("n_src") > 0) & (F.col("n_tgt") > 1) & same).select(*self.keys)
@@ -170,7 +171,7 @@ class Comparison:
         if getattr(self, "_per_key_ready", False):
             return classify(self.per_key, self.keys)
         union = self._union()
-        per_key = union.groupBy(*self.keys).agg(*_side_aggregates(F.col("_is_src"), False))
+        per_key = union.groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), False))
         return classify(per_key, self.keys)
 
     # chunks -------------------------------------------------------------
@@ -245,7 +246,7 @@ class Comparison:
                     .withColumn("_is_src", F.lit(is_src)))
 
         union = restrict(self.source, True).unionByName(restrict(self.target, False))
-        per_key = union.groupBy(*self.keys, "chunk_idx").agg(*_side_aggregates(F.col("_is_src"), False))
+        per_key = union.groupBy(*self.keys, "chunk_idx").agg(*side_aggregates(F.col("_is_src"), False))
         return classify(per_key, [*self.keys, "chunk_idx"])
 
     def chunks_to_compare(self) -> DataFrame:

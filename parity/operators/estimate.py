@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.operators.diff import OPS, Comparison, _side_aggregates, classify
+from parity.operators.diff import OPS, Comparison, side_aggregates, classify
 
 _BUCKETS = 1 << 20
 
@@ -26,7 +26,7 @@ def _sampled_counts(cmp: Comparison, fraction: float) -> dict:
     sides = []
     for side, is_src in ((cmp.source, True), (cmp.target, False)):
         sides.append(cmp.fingerprints(side.where(keep) if fraction < 1 else side).withColumn("_is_src", F.lit(is_src)))
-    per_key = sides[0].unionByName(sides[1]).groupBy(*cmp.keys).agg(*_side_aggregates(F.col("_is_src"), False))
+    per_key = sides[0].unionByName(sides[1]).groupBy(*cmp.keys).agg(*side_aggregates(F.col("_is_src"), False))
     row = classify(per_key, cmp.keys).agg(*[F.count_if(F.col("op") == op).alias(op) for op in OPS]).collect()[0]
     return {op: row[op] for op in OPS}
 

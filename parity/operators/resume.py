@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import chunks as ch
-from parity.operators.diff import Comparison, _side_aggregates, classify
+from parity.operators.diff import Comparison, side_aggregates, classify
 from parity.sources.publish import latest_version, publish
 
 
@@ -46,7 +46,7 @@ def resumable_diff(cmp: Comparison, state: str, n_groups: int = 8, stop_after: i
         if stop_after is not None and done >= stop_after:
             break
         part = spark.read.parquet(snapshot).where(F.col("_group") == g)
-        per_key = part.groupBy(*cmp.keys, "chunk_idx").agg(*_side_aggregates(F.col("_is_src"), False))
+        per_key = part.groupBy(*cmp.keys, "chunk_idx").agg(*side_aggregates(F.col("_is_src"), False))
         publish(classify(per_key, [*cmp.keys, "chunk_idx"]).write, out, "parquet")
         done += 1
     finished = [v for v in (latest_version(spark, f"{state}/groups/g={g}") for g in range(n_groups)) if v]
