@@ -55,13 +55,18 @@ def _segment_start(rt: DataFrame, chunk_cols: Sequence[str]) -> DataFrame:
             .drop("_seg_local", "_seg_carry"))
 
 
-def _anchor(rt: DataFrame, chunk_cols: Sequence[str]) -> DataFrame:
-    """Adds ``_anchor``: (prefix, bucket) of the last source chunk key at or before the row."""
+def _anchor_local(df: DataFrame, chunk_cols: Sequence[str]) -> DataFrame:
+    """Adds ``_own`` and ``_anchor_local``: the (prefix, bucket) of the last source chunk key
+    at or before the row within its key range."""
     prefix = list(chunk_cols[:-1])
     own = F.when(F.col("n_src") > 0, F.struct(*[F.col(p).alias(f"_a{i}") for i, p in enumerate(prefix)],
                                                F.col("_bucket").alias("_ab")))
     upto = Window.partitionBy(RANGE).orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, 0)
-    rt = rt.withColumn("_own", own).withColumn("_anchor_local", F.max("_own").over(upto))
+    return df.withColumn("_own", own).withColumn("_anchor_local", F.max("_own").over(upto))
+
+
+def _anchor(rt: DataFrame) -> DataFrame:
+    """Adds ``_anchor``: the local anchor, or the last anchor of earlier ranges (one row per range)."""
     last = rt.groupBy(RANGE).agg(F.max("_own").alias("_last"))
     earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carry = last.select(RANGE, F.max("_last").over(earlier).alias("_anchor_carry"))
@@ -89,18 +94,19 @@ def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int
         raise ValueError("chunk size must be at least 1")
     chunk_cols = list(chunk_cols)
     prefix, last = chunk_cols[:-1], chunk_cols[-1]
-    # Each windowed stage is read by the next one twice (its rows and a one-row-per-range
-    # summary), so it is stored once instead of being recomputed, which also keeps the
-    # plans of later stages short.
+    # Windowed stages are stored once (each is read twice: its rows and a one-row-per-range
+    # summary), which also keeps later plans short. With a one-column chunk key the
+    # bucket needs no prefix start, so the running total and the anchor window share
+    # one stage partitioned by key range.
+    bucket = F.when(F.col("n_src") > 0, F.floor((F.col("_before") - F.col("_seg_start")) / F.lit(size)).cast("long"))
     totals = running_total(keyed, chunk_cols, "n_src", n_ranges=n_ranges)
     if prefix:
         # Same partitioning as the running total (by range), so no further shuffle.
         totals = totals.withColumn("_seg_local", F.min("_before").over(Window.partitionBy(RANGE, *prefix)))
-    totals = materialize(totals)
-    segments = _segment_start(totals, chunk_cols) if prefix else totals.withColumn("_seg_start", F.lit(0).cast("long"))
-    segments = segments.withColumn("_bucket", F.when(F.col("n_src") > 0, F.floor(
-        (F.col("_before") - F.col("_seg_start")) / F.lit(size)).cast("long")))
-    rt = materialize(_anchor(segments, chunk_cols))
+        segments = _segment_start(materialize(totals), chunk_cols)
+    else:
+        segments = totals.withColumn("_seg_start", F.lit(0).cast("long"))
+    rt = _anchor(materialize(_anchor_local(segments.withColumn("_bucket", bucket), chunk_cols)))
 
     # A bucket's keys are contiguous in key order, so buckets ordered by the key range of
     # their first key are in (prefix, bucket) order; they are numbered inside each range
