@@ -265,16 +265,20 @@ class Comparison:
 
     # totals -------------------------------------------------------------
     def summary(self) -> DataFrame:
-        """One row: chunk counts, row counts and changes per operation, and the overall match flag."""
+        """One row: chunk counts, row counts and changes per operation, and the overall match flag.
+
+        Both parts are one-row aggregates, read on the driver and put together there.
+        """
         c = self.chunks.agg(F.count(F.lit(1)).alias("n_chunks"),
                             F.count_if(~F.col("is_match")).alias("n_bad_chunks"),
                             F.coalesce(F.sum("n_src"), F.lit(0)).cast("long").alias("n_src"),
-                            F.coalesce(F.sum("n_tgt"), F.lit(0)).cast("long").alias("n_tgt"))
-        d = self.diff.agg(*[F.count_if(F.col("op") == op).alias(f"n_{op}") for op in OPS])
-        # Both sides are single-row aggregates.
-        one = F.lit(1).alias("_one")
-        return c.select("*", one).join(d.select("*", one), "_one").drop("_one").withColumn(
-            "is_match", (F.col("n_insert") + F.col("n_update") + F.col("n_delete")) == 0)
+                            F.coalesce(F.sum("n_tgt"), F.lit(0)).cast("long").alias("n_tgt")).collect()[0]
+        d = op_counts(self.diff).collect()[0]
+        row = (c["n_chunks"], c["n_bad_chunks"], c["n_src"], c["n_tgt"], d["n_insert"], d["n_update"], d["n_delete"],
+               d["n_insert"] + d["n_update"] + d["n_delete"] == 0)
+        return self.source.sparkSession.createDataFrame(
+            [row], "n_chunks long, n_bad_chunks long, n_src long, n_tgt long, n_insert long, n_update long, "
+                   "n_delete long, is_match boolean")
 
 
 def row_diff(source: DataFrame, target: DataFrame, keys: Sequence[str], **kwargs) -> DataFrame:

@@ -64,11 +64,9 @@ def _run_pair(spark: SparkSession, folder: str, entry, out: str):
     reports.write_chunk_report(cmp, f"{out}/{name}/chunk_report", entry["source_table"], entry["target_table"])
     reports.write_row_report(cmp, f"{out}/{name}/row_report", entry["source_table"], entry["target_table"])
     counts = cmp.chunks.agg(F.coalesce(F.sum("n_src"), F.lit(0)).cast("long").alias("n_src"),
-                            F.coalesce(F.sum("n_tgt"), F.lit(0)).cast("long").alias("n_tgt"))
-    one = F.lit(1).alias("_one")
-    row = (counts.select("*", one).join(op_counts(cmp.diff).select("*", one), "_one")
-           .select(F.lit(name).alias("pair_name"), "n_src", "n_tgt", "n_insert", "n_update", "n_delete"))
-    return tuple(row.collect()[0])
+                            F.coalesce(F.sum("n_tgt"), F.lit(0)).cast("long").alias("n_tgt")).collect()[0]
+    ops = op_counts(cmp.diff).collect()[0]
+    return (name, counts["n_src"], counts["n_tgt"], ops["n_insert"], ops["n_update"], ops["n_delete"])
 
 
 def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> DataFrame:

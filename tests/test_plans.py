@@ -26,3 +26,23 @@ def test_chunk_windows_are_partitioned(spark):
     for line in text.splitlines():
         if "Window [" in line and "windowspecdefinition(k" in line:
             raise AssertionError(f"window over table rows without a partition: {line}")
+
+
+BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def test_chunked_path_plans_have_no_python_or_cartesian_steps(spark):
+    from parity.operators import repair
+    from parity.sources import reports
+
+    src = frame(spark, [(k, "a", str(k)) for k in range(60)])
+    tgt = frame(spark, [(k, "a", str(k) if k % 7 else "x") for k in range(5, 70)])
+    cmp = Comparison(src, tgt, ["k"], chunk_size=7, n_ranges=3)
+    changes = repair.stage(src, cmp.diff, ["k"])
+    frames = [cmp.plan, cmp.chunks, cmp.chunked_diff(), cmp.diff_in_chunks(), reports.row_records(cmp, "s", "t"),
+              repair.apply_changes(tgt, changes, ["k"]), repair.repair_statements(changes, "t", ["k"], n_ranges=3),
+              cmp.summary()]
+    for df in frames:
+        text = plan_text(df)
+        for banned in BANNED:
+            assert banned not in text, banned
