@@ -24,7 +24,9 @@ from parity.llm import packed, text as t
 
 SEED_BYTES = 20
 BLOCK_SEGMENTS = 1 << 18
-BATCH_SEGMENTS = 1 << 13
+BATCH_SEGMENTS = 1 << 12
+_PLACES = 256
+_SUFFIX = np.dtype({"names": ["symbol", "common", "place"], "formats": [np.uint8, np.uint8, np.int32], "offsets": [0, 1, 4], "itemsize": 8})
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
                    ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept", pa.binary())])
 
@@ -32,40 +34,39 @@ _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
 def suffix_order(symbols: np.ndarray, sizes: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of many short strings in order: string, offset, common prefix with the one before.
 
-    ``symbols``: one row of values 1 to 255 for each string, of which the first ``sizes`` count;
+    ``symbols``: one row of values 1 to 255 for each string, of which the first ``sizes`` (255 at most) count;
     common prefixes are told up to ``cap``, 254 at most.
     """
     n = len(symbols)
-    preceding = np.zeros(n, np.uint8)  # the transform; 0 where a string has no symbol yet
-    common = np.zeros(n, np.uint8)
-    owner, offset = np.arange(n, dtype=np.int32), sizes.astype(np.int32)
+    # For each suffix in order: the symbol in front of it (the transform; 0: none yet), the common prefix, its place.
+    state = np.zeros(n, _SUFFIX)
+    state["place"] = np.arange(n) * _PLACES + sizes
     at = np.arange(n)  # of each string's longest suffix so far
     for column in range(1, int(sizes.max(initial=0)) + 1):
         active = np.flatnonzero(sizes >= column)
-        preceding[at[active]] = symbols[active, sizes[active] - column]
+        state["symbol"][at[active]] = symbols[active, sizes[active] - column]
+        preceding, common = np.ascontiguousarray(state["symbol"]), np.ascontiguousarray(state["common"])
         order = np.argsort(preceding, kind="stable")
-        order = order[np.count_nonzero(preceding == 0):]  # suffixes that have a symbol in front, by the new order
-        place = np.empty(len(preceding), np.int64)
-        place[order] = np.arange(len(order))
+        order = order[len(order) - np.count_nonzero(preceding):]  # suffixes with a symbol in front, by the new order
+        order = order.astype(np.int32)
+        place = np.empty(len(preceding), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
         new = place[at[active]]
-        size = n + len(order)
-        old = np.ones(size, bool)
+        old = np.ones(n + len(order), bool)
         old[n + new] = False
-        grown = [np.empty(size, a.dtype) for a in (preceding, common, owner, offset)]
-        for to, of in zip(grown, (preceding, common, owner, offset)):
-            to[old] = of
-        grown[0][n + new], grown[2][n + new], grown[3][n + new] = 0, active, sizes[active] - column
+        grown = np.zeros(n + len(order), _SUFFIX)
+        grown.view(np.uint64)[old] = state.view(np.uint64)
+        grown["place"][n + new] = active * _PLACES + sizes[active] - column
         changed = np.concatenate([new, new + 1])  # the new suffixes and those behind them
-        changed = changed[(changed < len(order))]
+        changed = changed[changed < len(order)]
         before = np.maximum(changed - 1, 0)
         same = (changed > 0) & (preceding[order[changed]] == preceding[order[before]])
-        low, high = order[before[same]] + 1, order[changed[same]]
         value = np.zeros(len(changed), np.uint8)
-        value[same] = np.minimum(_smallest(common, low, high), cap - 1) + 1
-        grown[1][n + changed] = value
-        preceding, common, owner, offset = grown
+        value[same] = np.minimum(_smallest(common, order[before[same]] + 1, order[changed[same]]), cap - 1) + 1
+        grown["common"][n + changed] = value
+        state = grown
         at[active] = n + new
-    return owner, offset, common
+    return state["place"] // _PLACES, state["place"] % _PLACES, state["common"]
 
 
 def _smallest(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

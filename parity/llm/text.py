@@ -1,7 +1,7 @@
 """Words, hashes and windows of many texts at once, as numpy arrays over Arrow batches.
 
 A word is a longest run of bytes outside ASCII white space (0x20, 0x09 to 0x0D). Every
-helper works on pieces of a few megabytes, so that memory does not follow the batch size;
+helper works on pieces that fit a cache, so that memory does not follow the batch size;
 one text is never cut.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 18
 NO_ID = 2**63 - 1
 
 IS_SPACE = np.zeros(256, bool)
