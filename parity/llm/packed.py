@@ -38,6 +38,11 @@ def scatter(records: np.ndarray, keys: np.ndarray, bits: int) -> pa.RecordBatch:
         [pa.array(used, pa.int32()), pa.array([data[cuts[i] * width:cuts[i + 1] * width] for i in used], pa.binary())], schema=_ARROW)
 
 
+def tagged(batch: pa.RecordBatch, kind: int) -> pa.RecordBatch:
+    """Tells two kinds of records apart that one pass makes."""
+    return batch.append_column("kind", pa.array(np.full(len(batch), kind), pa.int32()))
+
+
 def gather(group: pa.Table, kind) -> np.ndarray:
     return np.frombuffer(b"".join(group.column("records").to_pylist()), kind)
 
@@ -173,8 +178,8 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
     def local(batches):
         for (places,) in blocks(((p,) for p in places_of(batches)), size):
             marks, rest = settle(places)
-            for part, batch in enumerate((scatter(rest, rest["key"], bits), by_row(marks))):
-                yield batch.append_column("kind", pa.array(np.full(len(batch), part), pa.int32()))
+            yield tagged(scatter(rest, rest["key"], bits), 0)
+            yield tagged(by_row(marks), 1)
 
     def meet(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([by_row((settle_last or settle)(gather(group, kind))[0])])

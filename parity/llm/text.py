@@ -138,10 +138,15 @@ def remainder(doc_id: str | Column, modulus: int) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % modulus
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of id and text: only equal rows share it."""
+    return F.xxhash64(docs["doc_id"], F.coalesce(docs["text"], F.lit("")))
+
+
 def ranked(docs: DataFrame) -> DataFrame:
     """Texts with ``rank``, the id or the largest number for null, and ``row``, which only equal rows share."""
-    return texts(docs).select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("rank"),
-                              F.xxhash64("doc_id", "text").alias("row"), "text")
+    return docs.select(docs["doc_id"], F.coalesce(docs["doc_id"], F.lit(NO_ID)).cast("long").alias("rank"),
+                       row_key(docs).alias("row"), F.coalesce(docs["text"], F.lit("")).alias("text"))
 
 
 def with_spans(docs: DataFrame, marks: DataFrame) -> DataFrame:
