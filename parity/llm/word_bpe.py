@@ -18,7 +18,6 @@ import heapq
 import json
 import os
 import unicodedata
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +47,14 @@ class Vocabulary:
         # White space there is Unicode's, which leaves out the separators 0x1C to 0x1F.
         self.pattern = regex.compile(pattern.replace(r"^\s", r"^\t-\r \x85\p{Z}"))
         self.between = regex.compile("(" + "|".join(map(regex.escape, self.marks)) + ")")
-        self.merges, self.pairs = {}, {}
-        for rank, (left, right) in enumerate(model["merges"]):
-            a, b = ids[left], ids[right]
-            self.merges[a << 32 | b] = rank
-            self.pairs[rank] = a, b, ids[left + right]
+        self.pairs = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
+        keys = np.array([a << 32 | b for a, b, _ in self.pairs])
+        self.pair_ranks = np.argsort(keys)
+        self.pair_keys = keys[self.pair_ranks]
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # these bytes stand for themselves, the others for 256 and up
         letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*shown}))}
-        self.inner = [ids[letters[b]] for b in range(256)]
-        self.last = [ids[letters[b] + self.word_end] for b in range(256)]
+        self.inner = np.array([ids[letters[b]] for b in range(256)])
+        self.last = np.array([ids[letters[b] + self.word_end] for b in range(256)])
 
     def pieces(self, text: str) -> list[str]:
         """The word pieces and marks of a text, in order."""
@@ -67,41 +65,60 @@ class Vocabulary:
             out += [part] if i % 2 else self.pattern.findall(_plain(part))
         return out
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
+    def encode(self, pieces: list[str]) -> list[np.ndarray]:
         """Ids of distinct pieces, by an index of pair positions over all of them."""
-        symbols: list[int] = []
-        starts = []
-        for piece in pieces:
-            data = piece.encode()
-            starts.append(len(symbols))
-            symbols += [self.inner[b] for b in data[:-1]]
-            symbols += [self.last[data[-1]], -1]
-        following = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = defaultdict(list)
-        merges = self.merges
-        for i, (a, b) in enumerate(zip(symbols, symbols[1:])):
-            if b >= 0 and (rank := merges.get(a << 32 | b)) is not None:
-                places[rank].append(i)
-        active = list(places)
-        heapq.heapify(active)
+        data = np.frombuffer("\n".join([*pieces, ""]).encode(), np.uint8)
+        ends = np.flatnonzero(data == 10)  # no piece has white space
+        symbols = self.inner[data]
+        symbols[ends - 1] = self.last[data[ends - 1]]
+        symbols[ends] = -1
+        following = np.arange(1, len(data) + 1)
+        before = np.arange(-1, len(data) - 1)
+        places: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def index(at, left, right):
+            """Adds the pairs (left, right) at positions ``at`` to the lists of their ranks."""
+            keys = left << 32 | right
+            found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+            known = np.flatnonzero((self.pair_keys[found] == keys) & (left >= 0) & (right >= 0))
+            ranks = self.pair_ranks[found[known]]
+            order = np.argsort(ranks, kind="stable")
+            ranks, at = ranks[order], at[known[order]]
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            low = 0
+            for high in [*cuts.tolist(), len(ranks)] if len(ranks) else ():
+                rank = int(ranks[low])
+                if rank not in places:
+                    places[rank] = []
+                    heapq.heappush(active, rank)
+                places[rank].append(at[low:high])
+                low = high
+
+        index(np.arange(len(data) - 1), symbols[:-1], symbols[1:])
         while active:
             rank = heapq.heappop(active)
             a, b, token = self.pairs[rank]
-            for i in sorted(places.pop(rank)):
-                j = following[i]
-                if symbols[i] != a or symbols[j] != b:
-                    continue
-                symbols[i], symbols[j] = token, -2
-                after, first = following[j], before[i]
-                following[i], before[after] = after, i
-                for at, pair in ((i, token << 32 | symbols[after] if symbols[after] >= 0 else -1),
-                                 (first, symbols[first] << 32 | token if first >= 0 and symbols[first] >= 0 else -1)):
-                    if (new := merges.get(pair)) is not None:
-                        if new not in places:
-                            heapq.heappush(active, new)
-                        places[new].append(at)
-        return [[s for s in symbols[a:b] if s >= 0] for a, b in zip(starts, [*starts[1:], len(symbols)])]
+            at = places.pop(rank)
+            at = np.unique(np.concatenate(at)) if len(at) > 1 else at[0]
+            at = at[(symbols[at] == a) & (symbols[following[at]] == b)]
+            if a == b and len(at) > 1:  # of three or more in a row, the first two merge
+                taken, free = [], -1
+                for i in at.tolist():
+                    if i != free:
+                        taken.append(i)
+                        free = int(following[i])
+                    else:
+                        free = -1
+                at = np.array(taken)
+            gone = following[at]
+            after = following[gone]
+            symbols[at], symbols[gone], following[at], before[after] = token, -2, after, at
+            first = before[at]
+            new = np.full(len(at), token)
+            index(np.concatenate([at, first]), np.concatenate([new, np.where(first >= 0, symbols[first], -1)]), np.concatenate([symbols[after], new]))
+        ids = symbols[symbols != -2]
+        return np.split(ids[ids >= 0].astype(np.int32), np.flatnonzero(ids < 0)[:-1] - np.arange(len(ends) - 1)) if pieces else []
 
 
 def _plain(text: str) -> str:
@@ -126,7 +143,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
             if len(known) > REMEMBERED:
                 known = {mark: known[mark] for mark in vocabulary.marks}
             new = list(set().union(*split).difference(known))
-            known.update((p, np.array(ids, np.int32).tobytes()) for p, ids in zip(new, vocabulary.encode(new)))
+            known.update((p, ids.tobytes()) for p, ids in zip(new, vocabulary.encode(new)))
             data = [b"".join([known[p] for p in parts]) for parts in split]
             ends = np.cumsum([0, *map(len, data)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(data), np.int32)))
