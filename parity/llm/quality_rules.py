@@ -95,11 +95,17 @@ def _grow(values: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
                         best = gain, Condition(name, above, float(threshold))
         if best[1] is None:
             break
-        rule += best[1],
+        rule += _centred(best[1], values[best[1].feature][covered]),
         covered = _covers(rule, values, len(bad))
     return rule
 
 
+def _centred(condition: Condition, value: np.ndarray) -> Condition:
+    """The same cut, halfway between the values on its two sides."""
+    high, low = value[value > condition.threshold], value[value <= condition.threshold]
+    return Condition(condition.feature, condition.above, float(low.max() + high.min()) / 2) if len(high) and len(low) else condition
+
+
 def learn(values: dict[str, np.ndarray], bad: np.ndarray) -> list[Rule]:
     """Rules for low quality, most telling first; every third row prunes and judges, the others grow."""
     rules, left = [], np.ones(len(bad), bool)

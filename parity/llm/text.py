@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 1 << 18
 NO_ID = 2**63 - 1
 
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_WORD = np.ones(256, np.uint8)
+IS_WORD[[0x20, *range(0x09, 0x0E)]] = 0
+#: Letters, digits and whatever is not ASCII: 1; white space: 0; other signs: 2.
+WORD_CLASSES = np.array([0 if not IS_WORD[b] else 1 if b >= 128 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -69,16 +71,20 @@ class Piece:
     def __init__(self, batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray):
         self.batch, self.data, self.bounds = batch, data, bounds
 
-    def find_words(self) -> Piece:
-        """Sets ``starts`` and ``ends`` of words, and ``first``: each text's first word, and the end."""
-        space = IS_SPACE[self.data]
-        begins, stops = ~space, ~space
-        if len(space):
-            begins[1:] &= space[:-1]
-            stops[:-1] &= space[1:]
-            edges = self.bounds[(self.bounds > 0) & (self.bounds < len(space))]
-            begins[edges] = ~space[edges]
-            stops[edges - 1] = ~space[edges - 1]
+    def find_words(self, classes: np.ndarray = IS_WORD) -> Piece:
+        """Sets ``starts`` and ``ends`` of words, and ``first``: each text's first word, and the end.
+
+        A word is a longest run of bytes of one class; ``classes`` has each byte's, 0 for none.
+        """
+        kind = classes[self.data]
+        begins, stops = kind > 0, kind > 0
+        if len(kind):
+            differs = kind[1:] != kind[:-1]
+            begins[1:] &= differs
+            stops[:-1] &= differs
+            edges = self.bounds[(self.bounds > 0) & (self.bounds < len(kind))]
+            begins[edges] = kind[edges] > 0
+            stops[edges - 1] = kind[edges - 1] > 0
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, self.bounds)
         return self
