@@ -69,7 +69,7 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
                     out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=_KEPT)
 
-    return t.with_spans(rows, repeated_windows(rows.select("rank", "row", "text"), length)).mapInArrow(
+    return t.with_spans(rows.select("doc_id", "row", "text"), repeated_windows(rows.select("rank", "row", "text"), length)).mapInArrow(
         kept, "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, text string")
 
 

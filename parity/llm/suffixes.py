@@ -207,7 +207,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                     out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=_KEPT)
 
-    return t.with_spans(rows, repeated_strings(rows.select("rank", "row", "text"), length)).mapInArrow(
+    return t.with_spans(rows.select("doc_id", "row", "text"), repeated_strings(rows.select("rank", "row", "text"), length)).mapInArrow(
         kept, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
 
 

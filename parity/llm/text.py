@@ -156,7 +156,7 @@ def ranked(docs: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """``doc_id, text, spans`` of all rows: ``spans`` from ``marks``, by ``row``, or null.
+    """All rows and columns of ``docs`` but ``row``, and ``spans`` from ``marks`` of the same ``row``, or null.
 
     Only texts that may have marks are shuffled: a filter of fixed size, a bit for each of
     ``2**24`` row ranges, tells which.
@@ -175,7 +175,7 @@ def with_spans(docs: DataFrame, marks: DataFrame) -> DataFrame:
                 slots = batch.column("row").to_numpy().view(np.uint64) >> np.uint64(40)
                 found = (filled.value[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
                 yield batch.filter(pa.array(found == marked))
-        return docs.select("doc_id", "row", "text").mapInArrow(pick, docs.select("doc_id", "row", "text").schema)
+        return docs.mapInArrow(pick, docs.schema)
 
-    plain = chosen(False).select("doc_id", "text", F.lit(None).cast(marks.schema["spans"].dataType).alias("spans"))
-    return chosen(True).join(marks, "row", "left").select("doc_id", "text", "spans").unionByName(plain)
+    plain = chosen(False).withColumn("spans", F.lit(None).cast(marks.schema["spans"].dataType))
+    return chosen(True).join(marks, "row", "left").select(*plain.columns).unionByName(plain).drop("row")
