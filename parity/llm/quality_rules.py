@@ -37,7 +37,11 @@ FEATURES = {
 
 
 def statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``STATISTICS`` and ``n_capitals``, all of its column ``text``, which must not be null."""
+    """``docs`` with ``STATISTICS`` and ``n_capitals``, all of its column ``text``, which must not be null.
+
+    They come out of a generator, through which the optimizer moves no filter: it would write the
+    nested expressions out again for each use.
+    """
     blank = " " * len(SPACES)
     return (docs
             .withColumn("_words", F.filter(F.split(F.translate("text", SPACES, blank), " "), lambda w: w != ""))
@@ -47,13 +51,13 @@ def statistics(docs: DataFrame) -> DataFrame:
             .withColumn("_again", F.expr("size(_windows) > size(array_distinct(_windows))"))
             .withColumn("_sorted", F.expr("if(_again, sort_array(transform(_windows, (h, i) -> struct(h, i))), null)"))
             .withColumn("_at", F.expr("sort_array(transform(filter(_sorted, (x, j) -> x.h <=> get(_sorted, j - 1).h or x.h <=> get(_sorted, j + 1).h), x -> x.i))"))
-            .select(*docs.columns,
-                    F.size("_words").cast("long").alias("n_words"),
-                    F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
-                    (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-                    (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                    F.expr("coalesce(aggregate(_at, (-3L, 0L), (s, i) -> (cast(i as long), s.col2 + least(3L, i - s.col1))).col2, 0L)").alias("n_repeat_words"),
-                    F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals")))
+            .select(*docs.columns, F.inline_outer(F.array(F.struct(
+                F.size("_words").cast("long").alias("n_words"),
+                F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
+                (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+                (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+                F.expr("coalesce(aggregate(_at, (-3L, 0L), (s, i) -> (cast(i as long), s.col2 + least(3L, i - s.col1))).col2, 0L)").alias("n_repeat_words"),
+                F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"))))))
 
 
 @dataclass(frozen=True)
