@@ -7,8 +7,8 @@ Three encodings are offered:
     Spark's ``xxhash64`` skips NULL arguments, so without the bitmap
     ``('a', NULL)`` and ``(NULL, 'a')`` would collide. Values are hashed one by
     one (never concatenated), so ``('a#b', 'c')`` and ``('a', 'b#c')`` differ.
-    Arrays and structs are hashed through JSON that keeps inner NULLs; maps
-    through their entries sorted by key.
+    Arrays, structs and maps are hashed value by value too, with their sizes and
+    with a flag for each NULL inside; maps in the order of their keys.
 
 ``md5``
     The first 15 hex digits of MD5 over ``length:text`` per value (``N`` for
@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 
 ALGORITHMS = ("xxhash64", "md5", "crc32")
 
-_JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
+_JSON_KEEP_NULLS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _field_types(df: DataFrame, cols: Sequence[str]) -> list[T.DataType]:
@@ -45,9 +46,18 @@ def _nested_json(c: Column, dtype: T.DataType) -> Column:
     return F.to_json(c, _JSON_KEEP_NULLS)
 
 
+def _flagged(c: Column, dtype: T.DataType) -> Column:
+    return F.struct(c.isNull().alias("null"), _hashable(c, dtype).alias("value"))
+
+
 def _hashable(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
-        return _nested_json(c, dtype)
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_flagged(c.getField(f.name), f.dataType).alias(f"f{i}") for i, f in enumerate(dtype.fields)])
+    if isinstance(dtype, T.ArrayType):
+        return F.struct(F.size(c).alias("size"), F.transform(c, lambda x: _flagged(x, dtype.elementType)).alias("items"))
+    if isinstance(dtype, T.MapType):
+        return F.struct(F.size(c).alias("size"), F.transform(F.array_sort(F.map_keys(c)), lambda k: F.struct(
+            _hashable(k, dtype.keyType).alias("key"), _flagged(c[k], dtype.valueType).alias("item"))).alias("items"))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         # -0.0 and 0.0 are the same value; NaN is hashed by its canonical bits.
         return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)

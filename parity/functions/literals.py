@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def literal_text(value: Any) -> str:
+    """A Python value as a standard SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return str(value).upper()
+    if isinstance(value, _dt.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, _dt.date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
 def typed_lit(value: Any, dtype: T.DataType) -> Column:
     """A literal of exactly ``dtype``; times go through ISO text so no time zone applies."""
     if value is None:

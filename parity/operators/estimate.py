@@ -5,8 +5,7 @@ sides and classified exactly as the full comparison would. Each count is a
 thinned binomial: the estimate ``c / p`` has variance ``N (1 - p) / p``. A
 small pilot sample gives rough counts; the fraction is then chosen so that
 ``z`` standard deviations stay within the tolerance (a relative share, or an
-absolute count for small diffs). When that fraction is large the comparison is
-simply run in full, which is exact.
+absolute count for small diffs), whatever the size of the tables.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ def required_fraction(count_upper: float, rel: float, absolute: float, z: float)
 
 
 def estimate_changes(cmp: Comparison, pilot: float = 0.01, rel: float = 0.05, absolute: float = 20.0,
-                     z: float = 2.5, exact_above: float = 0.5) -> DataFrame:
+                     z: float = 2.5) -> DataFrame:
     """One row: ``est_insert``, ``est_update``, ``est_delete`` and ``est_changed`` (doubles, never negative)."""
     counts = _sampled_counts(cmp, pilot)
     needed = 0.0
@@ -47,7 +46,7 @@ def estimate_changes(cmp: Comparison, pilot: float = 0.01, rel: float = 0.05, ab
         est = counts[op] / pilot
         upper = est + z * math.sqrt(max(est, 1.0) / pilot) + 1.0
         needed = max(needed, required_fraction(upper, rel, absolute, z))
-    fraction = 1.0 if needed > exact_above else max(needed, pilot)
+    fraction = max(needed, pilot)
     final = counts if fraction == pilot else _sampled_counts(cmp, fraction)
     est = {op: float(final[op]) / fraction for op in OPS}
     spark = cmp.source.sparkSession

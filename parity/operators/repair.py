@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parity.functions.fingerprint import row_hash
 from parity.functions.literals import sql_literal
 from parity.operators.ordering import running_total
 
@@ -44,7 +45,8 @@ def stage(source: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
     staged = (upserts.join(src, _null_safe_on(upserts, src, keys), "left")
               .select(*[F.col(f"d.{k}").alias(k) for k in keys], F.col("d.op").alias("op"),
                       *[F.col(f"s.`{c}`").alias(c) for c in values])
-              .dropDuplicates())
+              .withColumn("_row", row_hash(source, values))
+              .dropDuplicates([*keys, "op", "_row"]).drop("_row"))  # by hash, since maps cannot be compared
     types = {f.name: f.dataType for f in source.schema.fields}
     deletes = changes.where(F.col("op") == "delete").select(
         *keys, "op", *[F.lit(None).cast(types[c]).alias(c) for c in values])

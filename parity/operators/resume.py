@@ -9,7 +9,9 @@ folder, so every pass (and every restart) reads the same snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parity.operators import chunks as ch
@@ -17,15 +19,28 @@ from parity.operators.diff import Comparison, side_aggregates, classify
 from parity.sources.publish import latest_version, publish
 
 
+def _settings(cmp: Comparison) -> str:
+    """Names what is compared and how: other bounds, or changed input files, start a state of their own."""
+    spark = cmp.source.sparkSession
+    parts = [cmp.keys, cmp.chunk_by, cmp.chunk_size, sorted(cmp.ignore), str(cmp.where), cmp.lower, cmp.upper, cmp.algo]
+    for name in sorted({*cmp.source.inputFiles(), *cmp.target.inputFiles()}):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        parts.append((name, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
 def resumable_diff(cmp: Comparison, state: str, n_groups: int = 8, stop_after: int | None = None) -> DataFrame:
     """The comparison's ``(keys…, op, chunk_idx)``, computed group by group with durable progress.
 
-    ``state`` is a folder kept for this comparison across restarts. ``stop_after``
+    ``state`` is a folder kept across restarts; in it, each comparison (its settings and the
+    state of its input files) has a folder of its own. ``stop_after``
     stops after that many new groups (as an interruption would); calling again
     with the same state continues. Returns the differences of all finished
     groups, read back from the state folder.
     """
     spark = cmp.source.sparkSession
+    state = f"{state}/{_settings(cmp)}"
     snapshot = latest_version(spark, f"{state}/snapshot")
     if snapshot is None:
         bad = cmp.chunks_to_compare()
@@ -37,7 +52,8 @@ def resumable_diff(cmp: Comparison, state: str, n_groups: int = 8, stop_after: i
             sides.append(fp.join(bad_keys, ch._eq_null_safe(cmp.chunk_by, names), "inner").drop(*names)
                          .withColumn("_is_src", F.lit(is_src)))
         rows = sides[0].unionByName(sides[1]).withColumn("_group", F.pmod(F.col("chunk_idx"), F.lit(n_groups)))
-        snapshot = publish(rows.write.partitionBy("_group"), f"{state}/snapshot", "parquet")
+        # Ordered by group, so that reading one group skips the others' row groups.
+        snapshot = publish(rows.repartitionByRange("_group", "chunk_idx", *cmp.keys).write, f"{state}/snapshot", "parquet")
     done = 0
     for g in range(n_groups):
         out = f"{state}/groups/g={g}"
@@ -55,5 +71,6 @@ def resumable_diff(cmp: Comparison, state: str, n_groups: int = 8, stop_after: i
     return spark.read.parquet(*finished)
 
 
-def is_complete(spark: SparkSession, state: str, n_groups: int = 8) -> bool:
+def is_complete(cmp: Comparison, state: str, n_groups: int = 8) -> bool:
+    spark, state = cmp.source.sparkSession, f"{state}/{_settings(cmp)}"
     return all(latest_version(spark, f"{state}/groups/g={g}") for g in range(n_groups))

@@ -77,7 +77,7 @@ def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> Da
     pairs are submitted at once from separate threads, so the cluster works on
     several comparisons while the driver plans the next stages.
     """
-    out = outputs(spark, "reconcile_catalog")
+    out = outputs(spark, "reconcile_catalog", folder)
     entries = catalog_rows(spark, folder)
     results, failures = {}, []
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parity.session import run_folder
+from parity.session import checkpoint_dir
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def outputs(spark: SparkSession, job: str) -> str:
-    """A fresh folder for this run's reports and tables."""
-    return run_folder(spark, job)
+def outputs(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` over the tables in ``folder`` keeps its reports and tables: the same place in each run.
+
+    Below it every output has versions, of which readers take the newest.
+    """
+    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/parity/{job}/{tag}"
 
 
 def _q(name: str) -> str:

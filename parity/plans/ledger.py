@@ -9,7 +9,6 @@ one task. Account numbers above 2^53 and microsecond times stay exact.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from parity.operators.resume import resumable_diff
 from parity.plans.chunk_sql import chunk_of_sql, chunk_plan_sql
 from parity.plans.common import keyed_diff_sql, load, outputs
 from parity.plans.staff import key_profile_sql, write_repeated_keys
-from parity.session import checkpoint_dir
+from parity.session import run_folder
 from parity.sources import reports
 from parity.sources.pair import align_to_source
 from parity.sources.ranges import equal_width_cuts, read_ranges
@@ -54,7 +53,7 @@ LEDGER_DIFF_SQL = keyed_diff_sql("ledger_src", "ledger_tgt", KEYS, VALUES)
 def diff_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger comparison, writing repeated keys, chunk report and row report."""
     cmp = comparison(spark, folder)
-    out = outputs(spark, "diff_ledger")
+    out = outputs(spark, "diff_ledger", folder)
     write_repeated_keys(spark, cmp.source, cmp.target, KEYS, f"{out}/repeated_keys")
     reports.write_chunk_report(cmp, f"{out}/chunk_report", SOURCE, TARGET)
     reports.write_row_report(cmp, f"{out}/row_report", SOURCE, TARGET)
@@ -115,7 +114,7 @@ FROM c JOIN plan ON plan.chunk_idx = c.chunk_idx GROUP BY ALL"""
 def report_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the ledger row report and reads its keys back, exactly."""
     cmp = comparison(spark, folder)
-    base = f"{outputs(spark, 'report_round_trip')}/row_report"
+    base = f"{outputs(spark, 'report_round_trip', folder)}/row_report"
     reports.write_row_report(cmp, base, SOURCE, TARGET)
     back = reports.read_row_report(spark, base, KEY_SCHEMA)
     return back.select(*KEYS, "op")
@@ -125,13 +124,12 @@ def resume_ledger_diff(spark: SparkSession, folder: str, lower=None, stop_after:
                        state: str | None = None) -> DataFrame:
     """The ledger comparison with durable progress: rerun with the same state to continue.
 
-    The state folder defaults to one named after the input folder and the
-    bounds, under the checkpoint folder, so a restart of the same comparison
-    finds it. ``lower`` is an inclusive lower bound on (account_no, posted_at).
+    The state folder defaults to one named after the input folder, under the
+    checkpoint folder, so a restart of the same comparison finds it; changed tables or other
+    bounds are compared afresh. ``lower`` is an inclusive lower bound on (account_no, posted_at).
     """
     if state is None:
-        tag = hashlib.sha256(f"{folder}|{lower}".encode()).hexdigest()[:16]
-        state = f"{checkpoint_dir(spark)}/parity/resume_ledger_diff/state-{tag}"
+        state = f"{outputs(spark, 'resume_ledger_diff', folder)}/state"
     cmp = comparison(spark, folder, lower=lower)
     result = resumable_diff(cmp, state, stop_after=stop_after)
     if result is None:
@@ -171,7 +169,7 @@ def ledger_stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     Progress and per-key state live in the query's checkpoint folder; the
     change set after each batch is written to its own folder.
     """
-    out = outputs(spark, "ledger_stream_reconcile")
+    out = run_folder(spark, "ledger_stream_reconcile")
     src = load(spark, folder, SOURCE)
     target = reconcile.file_glob(f"{folder.rstrip('/')}/{TARGET}.parquet")
     query = reconcile.start(spark, src, target, KEYS, f"{out}/changes", f"{out}/checkpoint")

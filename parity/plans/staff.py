@@ -84,7 +84,7 @@ def diff_staff(spark: SparkSession, folder: str) -> DataFrame:
     returns ``(staff_no, op)``.
     """
     cmp = comparison(spark, folder)
-    out = outputs(spark, "diff_staff")
+    out = outputs(spark, "diff_staff", folder)
     write_repeated_keys(spark, cmp.source, cmp.target, KEYS, f"{out}/repeated_keys")
     reports.write_chunk_report(cmp, f"{out}/chunk_report", SOURCE, TARGET)
     reports.write_row_report(cmp, f"{out}/row_report", SOURCE, TARGET)
@@ -158,7 +158,7 @@ def key_duplicates_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     tgt = load(spark, folder, TARGET)
     dups = key_duplicates(tgt, KEYS).persist()
     conflicts = dups.where("conflict").select(*KEYS)
-    publish_df(tgt.join(conflicts, KEYS, "left_semi"), f"{outputs(spark, 'key_duplicates_quarantine')}/quarantine")
+    publish_df(tgt.join(conflicts, KEYS, "left_semi"), f"{outputs(spark, 'key_duplicates_quarantine', folder)}/quarantine")
     return dups
 
 
@@ -225,7 +225,7 @@ STAFF_CHUNK_MATCH_SQL = _chunk_match_sql()
 def chunk_report(spark: SparkSession, folder: str) -> DataFrame:
     """Writes one JSON line per staff chunk and returns the lines as read back."""
     cmp = comparison(spark, folder)
-    path = reports.write_chunk_report(cmp, f"{outputs(spark, 'chunk_report')}/chunk_report", SOURCE, TARGET)
+    path = reports.write_chunk_report(cmp, f"{outputs(spark, 'chunk_report', folder)}/chunk_report", SOURCE, TARGET)
     back = spark.read.schema(reports.CHUNK_REPORT_SCHEMA).json(path)
     return back.select("chunkidx", "rowcntsrc", "rowcnttgt", "hashsrc", "hashtgt", "match", "tablesrc",
                        "tabletgt", "pkcolumnnames", "lowerboundary")
@@ -321,7 +321,7 @@ def repair_script(spark: SparkSession, folder: str) -> DataFrame:
     _, changes = staged(spark, folder)
     statements = repair.repair_statements(changes, TARGET, KEYS, batch=1000).persist()
     script = repair.ordered_script(statements).select("sql")
-    publish_df(script, f"{outputs(spark, 'repair_script')}/script", fmt="text")
+    publish_df(script, f"{outputs(spark, 'repair_script', folder)}/script", fmt="text")
     return statements
 
 
@@ -332,7 +332,7 @@ def sync(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFra
     comparison reads what was stored; a non-empty second comparison raises.
     """
     src, tgt = pair(spark, folder)
-    stored, counts = sync_pair(src, tgt, KEYS, f"{outputs(spark, job)}/repaired")
+    stored, counts = sync_pair(src, tgt, KEYS, f"{outputs(spark, job, folder)}/repaired")
     totals = spark.createDataFrame([(counts["n_insert"], counts["n_update"], counts["n_delete"], counts["n_residual"])],
                                    "n_insert long, n_update long, n_delete long, n_residual long")
     return stored, totals
@@ -357,7 +357,7 @@ STAFF_SYNCED_SQL = f"SELECT DISTINCT {', '.join(COLUMNS)} FROM staff_src"
 def transfer_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Copies the staged changes to a staging area and counts what arrived per operation."""
     _, changes = staged(spark, folder)
-    return transfer(changes, f"{outputs(spark, 'transfer_staging')}/staging")
+    return transfer(changes, f"{outputs(spark, 'transfer_staging', folder)}/staging")
 
 
 STAFF_TRANSFER_COUNTS_SQL = f"SELECT op, count(*) AS n_rows FROM ({STAFF_DIFF_SQL}) AS d GROUP BY op"
@@ -396,5 +396,5 @@ def chunk_timing_report(spark: SparkSession, folder: str) -> DataFrame:
               .withColumn("timestamptgt", F.lit(tgt_start.isoformat(sep=" ")).cast("timestamp_ntz"))
               .withColumn("elapsedmssrc", F.lit(src_ms).cast("long"))
               .withColumn("elapsedmstgt", F.lit(tgt_ms).cast("long")))
-    path = reports.write_json_lines(chunks, f"{outputs(spark, 'chunk_timing_report')}/chunk_report")
+    path = reports.write_json_lines(chunks, f"{outputs(spark, 'chunk_timing_report', folder)}/chunk_report")
     return spark.read.schema(chunks.schema).json(path)

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.literals import typed_lit
+from parity.functions.literals import literal_text, typed_lit
 
 
-def range_predicates(column: str, cuts: Sequence, quote=repr) -> list[str]:
+def range_predicates(column: str, cuts: Sequence, quote=literal_text) -> list[str]:
     """SQL ``WHERE`` clauses, one per range, for ``spark.read.jdbc(predicates=...)``."""
     cuts = list(cuts)
     if not cuts:

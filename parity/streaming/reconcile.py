@@ -16,6 +16,8 @@ set; readers take the newest batch.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +57,9 @@ def start(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequen
                       F.max("row_hash").alias("tgt_hi")))
     src_keys = _source_per_key(source, keys, ignore).persist()
 
+    def same_key(left: str, right: str):
+        return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])  # key parts may be NULL
+
     def write_batch(updated: DataFrame, batch_id: int) -> None:
         previous = _batch_before(spark, out, batch_id)
         if previous is None:
@@ -62,9 +67,11 @@ def start(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequen
         else:
             before = spark.read.parquet(previous)
         touched = updated.select(*keys)
-        per_key = src_keys.join(updated, keys, "right").fillna(0, ["n_src"])
+        per_key = (updated.alias("t").join(src_keys.alias("s"), same_key("t", "s"), "left")
+                   .select(*[F.col(f"t.{k}") for k in keys], *[F.col(f"t.{c}") for c in updated.columns if c not in keys],
+                           *[F.col(f"s.{c}") for c in src_keys.columns if c not in keys]).fillna(0, ["n_src"]))
         fresh = classify(per_key, keys).select(*keys, "op")
-        changes = before.join(touched, keys, "left_anti").unionByName(fresh)
+        changes = before.alias("b").join(touched.alias("t"), same_key("b", "t"), "left_anti").unionByName(fresh)
         publish(changes.write, f"{out}/batch={batch_id:012d}", "parquet")
 
     return (tgt_state.writeStream.outputMode("update").foreachBatch(write_batch)

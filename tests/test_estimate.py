@@ -15,7 +15,7 @@ def test_sampled_estimate_is_close(spark):
     tgt = frame(spark, [(k, "a", "b" if k % 10 else "c") for k in range(n // 4, n + 2000)])
     cmp = Comparison(src, tgt, ["k"])
     exact = op_counts(cmp.diff).collect()[0]
-    est = estimate_changes(cmp, pilot=0.05, rel=0.05, absolute=20, exact_above=1.01).collect()[0]
+    est = estimate_changes(cmp, pilot=0.05, rel=0.05, absolute=20).collect()[0]
     for op in ("insert", "update", "delete"):
         assert abs(est[f"est_{op}"] - exact[f"n_{op}"]) <= max(0.05 * exact[f"n_{op}"], 20)
     assert est["est_changed"] == est["est_insert"] + est["est_update"] + est["est_delete"]

@@ -57,3 +57,20 @@ def test_equal_rows_equal_hashes_across_types(spark):
     assert fingerprint(a, ["k"]).collect() == fingerprint(b, ["k"]).collect()
     zero = spark.createDataFrame([(1, 0.0), (2, -0.0)], "k long, v double")
     assert len({r["row_hash"] for r in fingerprint(zero, ["k"]).collect()}) == 1
+
+
+def test_nested_values_are_hashed_exactly(spark):
+    """Each pair of made-up values is equal or not by full comparison, and by hash alike."""
+    from parity.operators.diff import Comparison
+    from parity.operators.repair import stage
+
+    time = "timestamp_ntz'2024-01-01 00:00:00.00000{}'"
+    pairs = [(f"struct({time.format(1)} AS t)", f"struct({time.format(2)} AS t)", True), ("array(0.0D)", "array(-0.0D)", False),
+             ("array(1, null)", "array(null, 1)", True), ("map('a', 1, 'b', 2)", "map('b', 2, 'a', 1)", False), ("map('a', 1)", "map('a', 2)", True),
+             ("array(array(1), array(2))", "array(array(1, 2))", True)]
+    for left, right, differs in pairs:
+        src, tgt = (spark.range(1).selectExpr("id AS k", f"{x} AS v") for x in (left, right))
+        for exact in (False, True) if "0.0D" not in left else (False,):
+            cmp = Comparison(src, tgt, ["k"], exact=exact)
+            assert cmp.diff.count() == differs, (left, right, exact)
+        assert stage(src, Comparison(src, tgt, ["k"]).diff, ["k"]).count() == differs

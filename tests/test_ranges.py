@@ -34,3 +34,9 @@ def test_time_cuts(spark):
     cuts = equal_width_cuts(df, "t", 4)
     assert len(cuts) == 3
     assert read_ranges(spark, df, "t", cuts).groupBy("range_idx").count().count() == 4
+
+
+def test_predicates_on_times_and_quoted_text():
+    assert range_predicates("t", [dt.datetime(2024, 1, 1)])[1] == "t >= TIMESTAMP '2024-01-01 00:00:00'"
+    assert range_predicates("t", [dt.date(2024, 1, 1)])[1] == "t >= DATE '2024-01-01'"
+    assert range_predicates("s", ["O'Hara"])[1] == "s >= 'O''Hara'"

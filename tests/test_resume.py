@@ -9,11 +9,11 @@ def test_stopped_and_restarted_run_equals_one_run(spark, tmp_path):
     state = str(tmp_path / "state")
     cmp = Comparison(src, tgt, ["k"], chunk_size=20)
     partial = resumable_diff(cmp, state, n_groups=4, stop_after=2)
-    assert not is_complete(spark, state, 4)
+    assert not is_complete(cmp, state, 4)
     assert partial.count() < cmp.diff.count()
     again = Comparison(src, tgt, ["k"], chunk_size=20)
     final = resumable_diff(again, state, n_groups=4)
-    assert is_complete(spark, state, 4)
+    assert is_complete(cmp, state, 4)
     assert final.count() == final.select("k").distinct().count()
     assert ops(final) == ops(cmp.diff)
 
@@ -24,3 +24,17 @@ def test_lower_bound_on_restart(spark, tmp_path):
     cmp = Comparison(src, tgt, ["k"], chunk_size=10, lower=[50])
     got = resumable_diff(cmp, str(tmp_path / "s"), n_groups=3)
     assert {k for k, _ in ops(got)} == {50, 60, 70, 80, 90}
+
+
+def test_other_bounds_and_changed_tables_start_afresh(spark, tmp_path):
+    state, where = str(tmp_path / "s"), str(tmp_path / "tgt")
+    src = frame(spark, [(k, "a", "b") for k in range(60)])
+    frame(spark, [(k, "a", "c" if k % 10 == 0 else "b") for k in range(60)]).write.parquet(where)
+
+    def run(**bounds):
+        return {k for k, _ in ops(resumable_diff(Comparison(src, spark.read.parquet(where), ["k"], chunk_size=10, **bounds), state))}
+
+    assert run() == {0, 10, 20, 30, 40, 50}
+    assert run(lower=[25]) == {30, 40, 50}
+    src.write.mode("overwrite").parquet(where)
+    assert run() == set()
