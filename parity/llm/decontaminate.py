@@ -5,8 +5,9 @@ few edits apart soon fall into step again, so their walks agree in most places.
 windows of the items' sizes; a window and an item that agree in a few sampled places of one of many
 walks become a pair, which an exact edit distance then confirms.
 
-A text within the distance keeps some run of an item's words unchanged, at least as long as
-``(words - edits) / (edits + 1)``. Windows without such a run are passed over, which loses nothing.
+Each edit spoils at most ``SEED_WORDS`` of an item's runs of so many words. Windows that hold fewer runs
+than any copy within the distance must keep are passed over, which loses nothing; so are pairs that
+share too few words.
 
 Items are sent to the documents in blocks of bounded size, so documents are never shuffled and a
 passage that very many of them share costs each only its own check.
@@ -89,6 +90,7 @@ class Items:
         by_size: dict[int, list[int]] = {}
         seeds: dict[tuple[int, int], list[np.ndarray]] = {}
         self.longest: dict[int, int] = {}
+        self.least: dict[int, int] = {}  # runs that any copy keeps
         for piece in t.pieces(iter(table.combine_chunks().to_batches())):
             hashes = _words(piece)
             for item_id, low, high in zip(piece.batch.column("item_id").to_pylist(), piece.first, piece.first[1:]):
@@ -99,6 +101,7 @@ class Items:
                     by_size.setdefault(size, []).append(len(self.ids))
                     seeds.setdefault((size, run), []).append(t.run_hashes(hashes[low:high], run))
                     self.longest[size] = max(self.longest.get(size, 0), n + edits)
+                    self.least[size] = min(self.least.get(size, n), max(1, n - run + 1 - run * edits))
                     self.ids.append(item_id)
                     self.words.append(hashes[low:high])
                     self.edits.append(edits)
@@ -122,7 +125,7 @@ class Items:
                     hit = np.flatnonzero(_among(runs[run], seeds))
                     np.add.at(wanted, np.maximum(hit - self.longest[size], 0), 1)
                     np.subtract.at(wanted, hit + 1, 1)
-            start = np.flatnonzero(np.cumsum(wanted[:-1]) > 0)
+            start = np.flatnonzero(np.cumsum(wanted[:-1]) >= self.least[size])
             start = start[start + size * 4 // 5 <= piece.first[np.searchsorted(piece.first, start, "right")]]  # a text may end within its copy
             for low in range(0, len(start), 1 << 14):
                 part = start[low:low + (1 << 14)]
@@ -150,10 +153,11 @@ class Items:
             i, row, edits = int(item[low]), int(text[low]), self.edits[item[low]]
             begin = max(int(start[low]) - edits, piece.first[row])
             end = min(int(start[high - 1]) + sizes[i] + edits, piece.first[row + 1])
-            distance, a, b = closest(self.words[i], hashes[begin:end])
-            if distance <= edits:
-                yield row, i, int(begin + a - piece.first[row]), int(begin + b - piece.first[row]), distance
             low = high
+            if np.isin(self.words[i], hashes[begin:end]).sum() >= sizes[i] - edits:
+                distance, a, b = closest(self.words[i], hashes[begin:end])
+                if distance <= edits:
+                    yield row, i, int(begin + a - piece.first[row]), int(begin + b - piece.first[row]), distance
 
 
 def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
