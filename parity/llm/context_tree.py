@@ -229,7 +229,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     def sum_words(group: pa.Table) -> pa.Table:
         found = packed.gather(group, COUNT)
         keys, n = add_up(found["key"], found["n"])
-        return pa.table({"bucket": group.column("bucket")[:1], "records": pa.array([_packed(COUNT, keys, n).tobytes()]),
+        return pa.table({"bucket": group.column("bucket")[:1], "records": pa.array([packed.pack(_packed(COUNT, keys, n).tobytes())]),
                          "n": pa.array([int(n.sum())]), "distinct": pa.array([len(n)])})
 
     counts = corpus.mapInArrow(count_words, packed.SCHEMA).groupBy("bucket").applyInArrow(sum_words, packed.SCHEMA + ", n long, distinct long").checkpoint()

@@ -27,6 +27,15 @@ def bucket_bits(spark: SparkSession) -> int:
     return max(4, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
 
 
+def pack(data: bytes) -> bytes:
+    """Compressed, since blocks wait on disk between tasks; the size comes first."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def scatter(records: np.ndarray, keys: np.ndarray, bits: int) -> pa.RecordBatch:
     """``records`` by the leading ``bits`` of their keys."""
     bucket = (keys >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
@@ -35,7 +44,7 @@ def scatter(records: np.ndarray, keys: np.ndarray, bits: int) -> pa.RecordBatch:
     used = np.flatnonzero(np.diff(cuts))
     data, width = records[order].tobytes(), records.dtype.itemsize
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), pa.array([data[cuts[i] * width:cuts[i + 1] * width] for i in used], pa.binary())], schema=_ARROW)
+        [pa.array(used, pa.int32()), pa.array([pack(data[cuts[i] * width:cuts[i + 1] * width]) for i in used], pa.binary())], schema=_ARROW)
 
 
 def tagged(batch: pa.RecordBatch, kind: int) -> pa.RecordBatch:
@@ -44,7 +53,7 @@ def tagged(batch: pa.RecordBatch, kind: int) -> pa.RecordBatch:
 
 
 def gather(group: pa.Table, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(group.column("records").to_pylist()), kind)
+    return np.frombuffer(b"".join(map(unpack, group.column("records").to_pylist())), kind)
 
 
 def blocks(parts: Iterator[tuple[np.ndarray, ...]], size: int = BLOCK_RECORDS) -> Iterator[tuple[np.ndarray, ...]]:
