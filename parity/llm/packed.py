@@ -184,11 +184,12 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
     def by_row(marks):
         return scatter(marks, np.ascontiguousarray(marks["row"]).view(np.uint64), bits)
 
-    def local(batches):
-        for (places,) in blocks(((p,) for p in places_of(batches)), size):
-            marks, rest = settle(places)
-            yield tagged(scatter(rest, rest["key"], bits), 0)
-            yield tagged(by_row(marks), 1)
+    def local(marks_only):
+        def settled(batches):
+            for (places,) in blocks(((p,) for p in places_of(batches)), size):
+                marks, rest = settle(places)
+                yield by_row(marks) if marks_only else scatter(rest, rest["key"], bits)
+        return docs.mapInArrow(settled, SCHEMA)
 
     def meet(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([by_row((settle_last or settle)(gather(group, kind))[0])])
@@ -201,7 +202,6 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
         return pa.table({"row": pa.array(marks["row"][first]),
                          "spans": pa.ListArray.from_arrays(pa.array(np.append(first, len(marks)), pa.int32()), spans)})
 
-    sent = docs.mapInArrow(local, SCHEMA + ", kind int").checkpoint()
-    far = sent.where("kind = 0").select("bucket", "records").groupBy("bucket").applyInArrow(meet, SCHEMA)
-    near = sent.where("kind = 1").select("bucket", "records")
-    return near.unionByName(far).groupBy("bucket").applyInArrow(joined, "row long, spans array<struct<start:int,end:int>>")
+    # Texts are read once for each of the two: that costs less than to keep the records on disk.
+    far = local(marks_only=False).groupBy("bucket").applyInArrow(meet, SCHEMA)
+    return local(marks_only=True).unionByName(far).groupBy("bucket").applyInArrow(joined, "row long, spans array<struct<start:int,end:int>>")
