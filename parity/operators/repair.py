@@ -44,9 +44,11 @@ def stage(source: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
     src = source.alias("s")
     staged = (upserts.join(src, _null_safe_on(upserts, src, keys), "left")
               .select(*[F.col(f"d.{k}").alias(k) for k in keys], F.col("d.op").alias("op"),
-                      *[F.col(f"s.`{c}`").alias(c) for c in values])
-              .withColumn("_row", row_hash(source, values))
-              .dropDuplicates([*keys, "op", "_row"]).drop("_row"))  # by hash, since maps cannot be compared
+                      *[F.col(f"s.`{c}`").alias(c) for c in values]))
+    if any("map<" in f.dataType.simpleString() for f in source.schema.fields):  # maps cannot be compared, their hashes can
+        staged = staged.withColumn("_row", row_hash(source, values)).dropDuplicates([*keys, "op", "_row"]).drop("_row")
+    else:
+        staged = staged.dropDuplicates()
     types = {f.name: f.dataType for f in source.schema.fields}
     deletes = changes.where(F.col("op") == "delete").select(
         *keys, "op", *[F.lit(None).cast(types[c]).alias(c) for c in values])
