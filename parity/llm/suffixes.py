@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from parity.llm import packed, text as t
 
 SEED_BYTES = 20
-BLOCK_SEGMENTS = 1 << 18
+BLOCK_SEGMENTS = 1 << 17
 BATCH_SEGMENTS = 1 << 12
 _PLACES = 256
 _SUFFIX = np.dtype({"names": ["symbol", "common", "place"], "formats": [np.uint8, np.uint8, np.int32], "offsets": [0, 1, 4], "itemsize": 8})
