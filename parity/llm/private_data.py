@@ -151,5 +151,5 @@ def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))))
 
-    return found.select("doc_id", *(F.size(F.filter("base", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+    return found.select("doc_id", *(F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS),
                         F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "learnt")).alias("spans"))

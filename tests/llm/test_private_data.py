@@ -1,5 +1,6 @@
 """Personal data in made-up texts: every address, number and token here is invented."""
 
+import hashlib
 import random
 import re
 
@@ -42,3 +43,12 @@ def test_contexts_find_values_without_a_form(spark):
     got = {r.doc_id: r.text for r in masked.collect()}
     assert got[100] == 'the passkey = "[context]" and note: tomorrow' and got[None] == "write to [email] now" and got[101] is None and got[201] == "note: ordinary1"
     assert masked.count() == len(rows) and p.mask(docs.where("false")).count() == 0
+
+
+def test_every_document_gets_its_counts_and_spans(spark, tmp_path):
+    rows = [(1, "ask a@b.co or c@d.org at 10.0.0.1"), (2, "card 4111 1111 1111 1111, call +1 555 010 9999"), (3, None), (4, "nothing here")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in p.document_private_data(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in got.items()} == {1: (2, 1, 0, 0), 2: (0, 0, 1, 1), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+    assert got[1].spans == "email:4:10,email:14:21,ip:25:33" and got[2].spans == "card:5:24,phone:31:46" and got[3].spans == ""
+    assert got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
