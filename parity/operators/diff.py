@@ -53,17 +53,25 @@ def side_aggregates(is_src: Column, with_sums: bool) -> list[Column]:
     return aggs
 
 
+def _one_equal_row() -> Column:
+    """Whether both sides hold one distinct row, the same; NULL where a side holds none."""
+    return ((F.col("src_lo") == F.col("src_hi")) & (F.col("tgt_lo") == F.col("tgt_hi"))
+            & (F.col("src_lo") == F.col("tgt_lo")))
+
+
+def outcome() -> Column:
+    """What a key's aggregates ask for: ``insert``, ``delete``, ``update``, or NULL for an equal key."""
+    return (F.when(F.col("n_tgt") == 0, F.lit("insert"))
+            .when(F.col("n_src") == 0, F.lit("delete"))
+            .when(~_one_equal_row(), F.lit("update")))
+
+
 def classify(per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys…, op, row_hash)`` for the keys that differ; equal keys give nothing.
 
     Insert and update carry the source hash, delete the target's.
     """
-    same = ((F.col("src_lo") == F.col("src_hi")) & (F.col("tgt_lo") == F.col("tgt_hi"))
-            & (F.col("src_lo") == F.col("tgt_lo")))
-    op = (F.when(F.col("n_tgt") == 0, F.lit("insert"))
-          .when(F.col("n_src") == 0, F.lit("delete"))
-          .when(~same, F.lit("update")))
-    return (per_key.select(*keys, op.alias("op"),
+    return (per_key.select(*keys, outcome().alias("op"),
                            F.when(F.col("n_src") == 0, F.col("tgt_lo")).otherwise(F.col("src_lo")).alias("row_hash"))
             .where(F.col("op").isNotNull()))
 
@@ -100,6 +108,7 @@ class Comparison:
         self.n_ranges = n_ranges
         self.where = where
         self.lower, self.upper = lower, upper
+        self._open_keys: DataFrame | None = None
         aligned = align_to_source(source, target)
         self.source = scope(source, self.chunk_by, where, lower, upper)
         self.target = scope(aligned, self.chunk_by, where, lower, upper)
@@ -156,11 +165,26 @@ class Comparison:
 
         The diff reports nothing for them; a sync replaces the copies by one row.
         """
-        pk = self.per_key if getattr(self, "_per_key_ready", False) else (
-            self._union().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), False)))
-        same = ((F.col("src_lo") == F.col("src_hi")) & (F.col("tgt_lo") == F.col("tgt_hi"))
-                & (F.col("src_lo") == F.col("tgt_lo")))
-        return pk.where((F.col("n_src") > 0) & (F.col("n_tgt") > 1) & same).select(*self.keys)
+        return self._per_key_rows().where((F.col("n_tgt") > 1) & _one_equal_row()).select(*self.keys)
+
+    def _per_key_rows(self) -> DataFrame:
+        """The per-key aggregate: stored rows where there are any, else computed anew by each use."""
+        if self._open_keys is not None:
+            return self._open_keys
+        if getattr(self, "_per_key_ready", False):
+            return self.per_key
+        return self._union().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), False))
+
+    def store_open_keys(self) -> None:
+        """Finds the keys that a repair touches in one pass over both tables, and stores them.
+
+        :attr:`diff` and :meth:`repeated_equal_keys` read the stored rows from then on. Keys
+        with one equal row on each side are left out, so little is stored.
+        """
+        settled = F.coalesce(_one_equal_row(), F.lit(False)) & (F.col("n_tgt") == 1)
+        self._open_keys = materialize(self._per_key_rows().where(~settled))
+        if self.exact:
+            self.diff = materialize(self.exact_diff())
 
     # row diff -----------------------------------------------------------
     @cached_property
@@ -168,11 +192,7 @@ class Comparison:
         """``(keys…, op, row_hash)``: the keys to insert, update or delete."""
         if self.exact:
             return self.exact_diff()
-        if getattr(self, "_per_key_ready", False):
-            return classify(self.per_key, self.keys)
-        union = self._union()
-        per_key = union.groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), False))
-        return classify(per_key, self.keys)
+        return classify(self._per_key_rows(), self.keys)
 
     # chunks -------------------------------------------------------------
     @cached_property
@@ -229,24 +249,19 @@ class Comparison:
         return (d.join(index, ch._eq_null_safe(self.chunk_by, names), "inner").drop(*names))
 
     def chunked_diff(self) -> DataFrame:
-        """The keyed comparison run only on rows of chunks whose counts or checksums differ.
+        """The keyed comparison run only on keys of chunks whose counts or checksums differ.
 
         Chunks holding a key with several distinct rows on a side are compared
         too: such a key is an update even when both sides hold the same rows.
-        Both sides' rows are restricted to the chunk keys of those chunks before
-        the row comparison; the result equals :attr:`diff` plus ``chunk_idx``.
+        The checksums and this comparison share the stored per-key rows, so each
+        table is read once; the result equals :attr:`diff` plus ``chunk_idx``.
         """
         bad = self.chunks_to_compare()
-        bad_keys = self.chunk_of_key.join(bad, "chunk_idx", "left_semi")
-        bad_keys, names = ch._renamed(bad_keys, self.chunk_by, "c")
-
-        def restrict(side: DataFrame, is_src: bool) -> DataFrame:
-            fp = self.fingerprints(side)
-            return (fp.join(bad_keys, ch._eq_null_safe(self.chunk_by, names), "inner").drop(*names)
-                    .withColumn("_is_src", F.lit(is_src)))
-
-        union = restrict(self.source, True).unionByName(restrict(self.target, False))
-        per_key = union.groupBy(*self.keys, "chunk_idx").agg(*side_aggregates(F.col("_is_src"), False))
+        if self.chunk_by == self.keys:
+            per_key = self._layout[0].join(bad, "chunk_idx", "left_semi")
+        else:
+            bad_keys, names = ch._renamed(self.chunk_of_key.join(bad, "chunk_idx", "left_semi"), self.chunk_by, "c")
+            per_key = self.per_key.join(bad_keys, ch._eq_null_safe(self.chunk_by, names), "inner").drop(*names)
         return classify(per_key, [*self.keys, "chunk_idx"])
 
     def chunks_to_compare(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from parity.functions.fingerprint import row_hash
 from parity.functions.literals import sql_literal
 from parity.operators.ordering import running_total
+from parity.session import materialize
 
 APPLY_ORDER = ("delete", "insert", "update")
 
@@ -137,7 +138,8 @@ def repair_statements(changes: DataFrame, table: str, keys: Sequence[str], batch
     keys = list(keys)
     types = {f.name: f.dataType for f in changes.schema.fields}
     columns = [c for c in changes.columns if c != "op"]
-    ranked = running_total(changes.withColumn("_one", F.lit(1)), ["op", *keys], "_one", n_ranges=n_ranges)
+    # Ranking reads its input several times, so the change set is computed once and stored.
+    ranked = running_total(materialize(changes).withColumn("_one", F.lit(1)), ["op", *keys], "_one", n_ranges=n_ranges)
     # The running total is global; subtract each operation's start to rank within it.
     starts = ranked.groupBy("op").agg(F.min("_before").alias("_op_start"))
     ranked = ranked.join(F.broadcast(starts), "op")

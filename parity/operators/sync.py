@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from parity.operators import repair
 from parity.operators.diff import Comparison, op_counts
+from parity.session import materialize
 from parity.sources.pair import align_to_source
 from parity.sources.publish import publish_df
 
@@ -28,10 +29,11 @@ def sync_pair(source: DataFrame, target: DataFrame, keys: Sequence[str], base: s
     counts of the first comparison (plus ``n_residual``).
     """
     cmp = Comparison(source, target, keys, **kwargs)
+    cmp.store_open_keys()
     counts = op_counts(cmp.diff).collect()[0].asDict()
-    changes = repair.stage(cmp.source, cmp.diff, cmp.keys)
+    changes = materialize(repair.with_repeats_collapsed(cmp, repair.stage(cmp.source, cmp.diff, cmp.keys)))
     # A filter or bounds narrow what is compared; the rest of the table stays as it is.
-    repaired = repair.apply_changes(align_to_source(source, target), repair.with_repeats_collapsed(cmp, changes), cmp.keys)
+    repaired = repair.apply_changes(align_to_source(source, target), changes, cmp.keys)
     stored = source.sparkSession.read.parquet(publish_df(repaired, base))
     kwargs.pop("chunk_size", None)
     residual = Comparison(cmp.source, stored, keys, **kwargs).diff.count()

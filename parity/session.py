@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,14 +28,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their reports, staged changes and repaired tables below it, so the
-    files outlive any single executor.
+    files outlive any single executor. A session without the setting is refused: a folder
+    of this machine alone would not be seen by the others.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        # Only a single-machine session lacks the setting; a cluster names a shared folder.
-        path = tempfile.mkdtemp(prefix="parity-")
-        logging.getLogger(__name__).warning("%s is not set; using %s on this machine", CHECKPOINT_CONF, path)
-        spark.conf.set(CHECKPOINT_CONF, path)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines share when the session is built")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -7,10 +7,9 @@ neither losing nor repeating a row. A row that arrives twice leaves the hash
 range unchanged, so it counts once. No watermark is set, so late rows
 (recorded long after they were posted) are never dropped.
 
-After each micro-batch the current change set (the static source against all
-target keys seen so far) is written to its own folder named by batch id and
-built from the previous batch's set, so a replayed batch rebuilds the same
-set; readers take the newest batch.
+Each micro-batch writes only the keys it touched, with their outcome against
+the static source, to its own folder named by batch id; a replayed batch
+writes the same keys again. Readers take each key's newest outcome.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.functions.fingerprint import fingerprint
-from parity.operators.diff import classify
+from parity.operators.diff import outcome
 from parity.sources.publish import latest_version, publish
 
 
@@ -38,14 +37,12 @@ def start(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequen
     """Starts the streaming comparison; returns the running query (``availableNow`` trigger).
 
     ``target_path`` is a folder or glob of files appended by the copy job
-    (see :func:`file_glob` for a single file). Change sets go to
-    ``<out>/batch=<id>``.
+    (see :func:`file_glob` for a single file). Outcomes go to ``<out>/batch=<id>``;
+    ``<out>/source`` holds every source key as an insert, which is what it is
+    before the target has shown it.
 
     The aggregation runs in ``update`` mode: each micro-batch receives only the
-    keys whose target aggregate changed. The new change set is the previous one
-    without those keys plus their fresh classification, so a batch costs the
-    size of the change set and of its own keys, not of the whole state. Before
-    the first batch every source key is an insert.
+    keys whose target aggregate changed, and writes no others.
     """
     keys = list(keys)
     schema = spark.read.format(fmt).load(target_path).schema
@@ -56,43 +53,23 @@ def start(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequen
                  .agg(F.count(F.lit(1)).alias("n_tgt"), F.min("row_hash").alias("tgt_lo"),
                       F.max("row_hash").alias("tgt_hi")))
     src_keys = _source_per_key(source, keys, ignore).persist()
+    if latest_version(spark, f"{out}/source") is None:
+        _write(src_keys.select(*keys, F.lit("insert").alias("op")), -1, f"{out}/source")
 
-    def same_key(left: str, right: str):
-        return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])  # key parts may be NULL
+    same_key = reduce(and_, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])  # key parts may be NULL
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
-        previous = _batch_before(spark, out, batch_id)
-        if previous is None:
-            before = src_keys.select(*keys, F.lit("insert").alias("op"))
-        else:
-            before = spark.read.parquet(previous)
-        touched = updated.select(*keys)
-        per_key = (updated.alias("t").join(src_keys.alias("s"), same_key("t", "s"), "left")
+        per_key = (updated.alias("t").join(src_keys.alias("s"), same_key, "left")
                    .select(*[F.col(f"t.{k}") for k in keys], *[F.col(f"t.{c}") for c in updated.columns if c not in keys],
                            *[F.col(f"s.{c}") for c in src_keys.columns if c not in keys]).fillna(0, ["n_src"]))
-        fresh = classify(per_key, keys).select(*keys, "op")
-        changes = before.alias("b").join(touched.alias("t"), same_key("b", "t"), "left_anti").unionByName(fresh)
-        publish(changes.write, f"{out}/batch={batch_id:012d}", "parquet")
+        _write(per_key.select(*keys, outcome().alias("op")), batch_id, f"{out}/batch={batch_id:012d}")
 
     return (tgt_state.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _batch_before(spark: SparkSession, out: str, batch_id: int) -> str | None:
-    """The newest completed change set written by a batch before ``batch_id``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
-                    if s.getPath().getName().startswith("batch=")
-                    and int(s.getPath().getName()[len("batch="):]) < batch_id), reverse=True)
-    for name in names:
-        version = latest_version(spark, f"{out}/{name}")
-        if version:
-            return version
-    return None
+def _write(outcomes: DataFrame, batch_id: int, base: str) -> None:
+    publish(outcomes.withColumn("_batch", F.lit(batch_id).cast("long")).write, base, "parquet")
 
 
 def file_glob(path: str) -> str:
@@ -102,19 +79,12 @@ def file_glob(path: str) -> str:
 
 
 def current_changes(spark: SparkSession, out: str) -> DataFrame:
-    """The change set written after the newest completed batch."""
-    fs_path = latest_batch(spark, out)
-    return spark.read.parquet(fs_path)
-
-
-def latest_batch(spark: SparkSession, out: str) -> str:
+    """``(keys…, op)`` after the newest completed batch: each key's newest outcome, equal keys left out."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(out)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
-                    if s.getPath().getName().startswith("batch=")), reverse=True)
-    for name in names:
-        version = latest_version(spark, f"{out}/{name}")
-        if version:
-            return version
-    raise RuntimeError(f"no completed batch under {out}")
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    outcomes = spark.read.parquet(*filter(None, (latest_version(spark, f"{out}/{name}") for name in names)))
+    keys = [c for c in outcomes.columns if c not in ("op", "_batch")]
+    newest = outcomes.groupBy(*keys).agg(F.max(F.struct("_batch", "op")).alias("_newest"))
+    return newest.select(*keys, F.col("_newest.op").alias("op")).where(F.col("op").isNotNull())

@@ -46,3 +46,14 @@ def test_chunked_path_plans_have_no_python_or_cartesian_steps(spark):
         text = plan_text(df)
         for banned in BANNED:
             assert banned not in text, banned
+
+
+def test_a_repair_reads_each_table_once_for_its_keys(spark, tmp_path):
+    for side, rows in (("s", range(50)), ("t", [*range(3, 60), 7])):
+        frame(spark, [(k, "a", "b") for k in rows]).write.parquet(str(tmp_path / side))
+    cmp = Comparison(spark.read.parquet(str(tmp_path / "s")), spark.read.parquet(str(tmp_path / "t")), ["k"])
+    cmp.store_open_keys()
+    for df in (cmp.diff, cmp.repeated_equal_keys()):
+        assert "FileScan" not in plan_text(df)
+    assert [r.k for r in cmp.repeated_equal_keys().collect()] == [7]
+    assert {(r.k, r.op) for r in cmp.diff.collect()} == {(k, "insert") for k in range(3)} | {(k, "delete") for k in range(50, 60)}

@@ -30,3 +30,13 @@ def test_stream_result_equals_batch_and_survives_restart(spark, tmp_path):
     everything = spark.read.parquet(glob)
     assert ops(final) == ops(row_diff(src, everything, ["k"]))
     assert (3, "update") in ops(final) and (30, "delete") in ops(final)
+
+
+def test_a_batch_writes_only_the_keys_it_touches(spark, tmp_path):
+    schema, landing, out = "k long, part string, v string", tmp_path / "landing", str(tmp_path / "out")
+    src = spark.createDataFrame([(k, None, "v") for k in range(20)], schema)
+    spark.createDataFrame([(1, None, "v"), (2, None, "other"), (None, "x", "v")], schema).coalesce(1).write.parquet(str(landing / "part0"))
+    reconcile.start(spark, src, str(landing / "part*"), ["k", "part"], out, str(tmp_path / "cp")).awaitTermination()
+    assert spark.read.parquet(f"{out}/batch=000000000000/v=*").count() == 3
+    got = {(r.k, r.part, r.op) for r in reconcile.current_changes(spark, out).collect()}
+    assert got == {(k, None, "insert") for k in range(20) if k not in (1, 2)} | {(2, None, "update"), (None, "x", "delete")}
