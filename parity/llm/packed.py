@@ -192,7 +192,14 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
         return docs.mapInArrow(settled, SCHEMA)
 
     def meet(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([by_row((settle_last or settle)(gather(group, kind))[0])])
+        marks = (settle_last or settle)(gather(group, kind))[0]
+        return pa.table([pa.array([0], pa.int32()), pa.array([marks.tobytes()], pa.binary())], schema=_ARROW)
+
+    def sent_by_row(batches):
+        """Joins the marks of all key ranges of a task first: one block for each pair of ranges would be far too many."""
+        found = ((np.frombuffer(data, MARK),) for batch in batches for data in batch.column("records").to_pylist() if data)
+        for (marks,) in blocks(found):
+            yield by_row(marks)
 
     def joined(group: pa.Table) -> pa.Table:
         marks = gather(group, MARK)
@@ -203,5 +210,5 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
                          "spans": pa.ListArray.from_arrays(pa.array(np.append(first, len(marks)), pa.int32()), spans)})
 
     # Texts are read once for each of the two: that costs less than to keep the records on disk.
-    far = local(marks_only=False).groupBy("bucket").applyInArrow(meet, SCHEMA)
+    far = local(marks_only=False).groupBy("bucket").applyInArrow(meet, SCHEMA).mapInArrow(sent_by_row, SCHEMA)
     return local(marks_only=True).unionByName(far).groupBy("bucket").applyInArrow(joined, "row long, spans array<struct<start:int,end:int>>")
