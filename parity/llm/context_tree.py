@@ -5,10 +5,11 @@ to ``DEPTH`` preceding bytes, which counts zeros and ones. A node's Krichevsky-T
 mixed with what its longer contexts say, in the proportion in which both explained the corpus
 (context-tree weighting), so that all depths have a say.
 
-Spark counts runs of bytes over the whole corpus and sums them by context. Contexts rarer than one in
-``RESOLUTION`` bytes are left to the shorter context, which bounds the tree to ``RESOLUTION`` nodes for
-each depth and bit, whatever the corpus: it is sent to every task. Word counts, which only
-grow, stay distributed: words rarer than that share are looked up by a shuffle.
+Spark counts runs of bytes over the whole corpus and brings those together whose last context bytes are
+equal. There the tree of all longer contexts, even those seen once, is whole; only contexts of up to
+``TOP`` bytes are summed on the driver. The tree gives each run its probability. That table and the word
+counts grow with the corpus and stay distributed: tasks hold the runs and words above a fixed share
+of it, and look up the others by a shuffle.
 
 Defined results: a null text is empty and has one token, the end; a null ``doc_id`` counts as the
 empty text where ids are dealt out; without a corpus every bit is even; repeated rows get equal
@@ -26,8 +27,11 @@ from pyspark.sql import functions as F
 from parity.llm import packed, text as t
 
 DEPTH = 5
-RESOLUTION = 1 << 17
+TOP = 1
+#: Words and runs of bytes more frequent than one in so many are sent to every task.
+RESOLUTION, RUN_RESOLUTION = 1 << 17, 1 << 22
 HELD_GRAMS = 3 << 20
+HELD_RECORDS = 1 << 19
 MEMO_BITS = 21
 EDGE_BYTE = 0xFF  # before and after each text; never in UTF-8
 END_WORD = np.uint64(1)
@@ -36,6 +40,10 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 COUNT = np.dtype([("key", np.uint64), ("n", np.int64)])
 NODE = np.dtype([("key", np.uint64), ("zeros", np.int64), ("ones", np.int64)])
+PARENT = np.dtype([*NODE.descr, ("below", np.float64)])
+RUN = np.dtype([("key", np.uint64), ("n", np.int64), ("longer", np.float32, 8)])
+VALUE = np.dtype([("key", np.uint64), ("log2", np.float32)])
+ASKED_RUN = np.dtype([("key", np.uint64), ("text", np.uint64)])
 ASKED = np.dtype([("key", np.uint64), ("text", np.uint64), ("n", np.int64)])
 SCORED = np.dtype([("text", np.uint64), ("doc_id", np.int64), ("known_id", np.bool_), ("held_out", np.bool_), ("tokens", np.int64),
                    ("known", np.int64), ("base", np.float64), ("score", np.float64), ("bytes", np.int64)])
@@ -88,40 +96,6 @@ def _packed(kind, *columns) -> np.ndarray:
     return out
 
 
-def corpus_nodes(docs: DataFrame, least: int) -> np.ndarray:
-    """The tree's nodes that at least ``least`` bytes of the corpus passed, with their zeros and ones.
-
-    A node's key: a leading 1, its context's bytes, then a 1 and the bits decided before.
-    """
-    bits = packed.bucket_bits(docs.sparkSession)
-
-    def count(batches):
-        for keys, n in _counted(np.unique(grams(piece)[0], return_counts=True) for piece in t.pieces(batches)):
-            yield packed.scatter(_packed(COUNT, keys, n), t.mix(keys >> np.uint64(8) & np.uint64(0xFFFF)), bits)
-
-    def nodes(keys, n, depths):
-        symbol = keys & np.uint64(0xFF)
-        for depth in depths:
-            context = (keys >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1) | np.uint64(1 << 8 * depth)) << np.uint64(8)
-            for bit in range(8):
-                one = (symbol >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
-                yield add_up(context | np.uint64(1 << bit) | symbol >> np.uint64(8 - bit), n * (1 - one), n * one)
-
-    def by_context(group: pa.Table) -> pa.Table:
-        """A group has all runs whose last two context bytes are equal: longer contexts are whole here."""
-        found = packed.gather(group, COUNT)
-        keys, n = add_up(found["key"], found["n"])
-        deep = [_packed(NODE, *node) for node in nodes(keys, n, range(2, DEPTH + 1))]
-        deep = np.concatenate(deep)
-        flat = np.concatenate([_packed(NODE, *node) for node in nodes(keys, n, range(2))])
-        kept = np.concatenate([deep[deep["zeros"] + deep["ones"] >= least], flat])
-        return pa.table({name: np.ascontiguousarray(kept[name]).view(np.int64) for name in NODE.names})
-
-    table = (docs.mapInArrow(count, packed.SCHEMA).groupBy("bucket").applyInArrow(by_context, "key long, zeros long, ones long")
-             .groupBy("key").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).where(F.col("zeros") + F.col("ones") >= least).toArrow())
-    return np.sort(_packed(NODE, *(table.column(name).to_numpy() for name in NODE.names)), order="key")
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     y = x + 8
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - sum(np.log(x + i) for i in range(8))
@@ -132,71 +106,136 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
+def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The nodes above those of ``depth``."""
+    return keys & np.uint64((1 << 8 * depth) - 1) | np.uint64(1 << 8 * depth)
+
+
+def _node_keys(runs: np.ndarray, depth: int, bit: int) -> np.ndarray:
+    """A node's key: a leading 1, its context's bytes, then a 1 and the bits decided before."""
+    context = runs >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1) | np.uint64(1 << 8 * depth)
+    return context << np.uint64(8) | np.uint64(1 << bit) | (runs & np.uint64(0xFF)) >> np.uint64(8 - bit)
+
+
+def _is_set(runs: np.ndarray, bit: int) -> np.ndarray:
+    return runs >> np.uint64(7 - bit) & np.uint64(1) > 0
+
+
 class ContextTree:
-    """The weighted tree, ready to tell the probability of a byte after its context."""
+    """Weighted nodes of the depths from ``top`` on, sorted by key.
 
-    def __init__(self, nodes: np.ndarray):
-        self.key = nodes["key"]
+    ``below`` has for each node what longer contexts outside ``nodes`` make of its decisions, as a log.
+    """
+
+    def __init__(self, nodes: np.ndarray, top: int = 0, below: np.ndarray | None = None):
+        self.key, self.top = nodes["key"], top
         zeros, ones = nodes["zeros"].astype(float), nodes["ones"].astype(float)
-        depth = (np.frexp(np.maximum(self.key, 1).astype(float))[1] - 1) // 8 - 1
-        below, rest0, rest1 = np.zeros(len(nodes)), zeros.copy(), ones.copy()
-        own = np.ones(len(nodes))
+        self.depth = (np.frexp(np.maximum(self.key, 1).astype(float))[1] - 1) // 8 - 1
+        below = np.zeros(len(nodes)) if below is None else below.copy()
+        self.own = np.ones(len(nodes))
         estimate = _log_estimate(zeros, ones)
-        for d in range(DEPTH, -1, -1):
-            at = np.flatnonzero(depth == d)
-            weighted = estimate[at]
-            if d < DEPTH:  # what no kept longer context has counts as one more of them
-                longer = below[at] + _log_estimate(rest0[at], rest1[at])
-                weighted = np.logaddexp(estimate[at], longer) - np.log(2)
-                own[at] = np.exp(estimate[at] - np.log(2) - weighted)
-            if d:
-                shorter = self.key[at] & np.uint64((1 << 8 * d) - 1) | np.uint64(1 << 8 * d)
-                parent = np.searchsorted(self.key, shorter)
-                np.add.at(below, parent, weighted)
-                np.subtract.at(rest0, parent, zeros[at])
-                np.subtract.at(rest1, parent, ones[at])
-        self.own = own.astype(np.float32)
-        self.one = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-        self.rest = ((rest1 + 0.5) / (rest0 + rest1 + 1)).astype(np.float32)
-
-    def log2(self, runs: np.ndarray) -> np.ndarray:
+        self.weighted = estimate.copy()
+        for d in range(DEPTH, top - 1, -1):
+            at = np.flatnonzero(self.depth == d)
+            if d < DEPTH:
+                self.weighted[at] = np.logaddexp(estimate[at], below[at]) - np.log(2)
+                self.own[at] = np.exp(estimate[at] - np.log(2) - self.weighted[at])
+            if d > top:
+                np.add.at(below, np.searchsorted(self.key, _shorter(self.key[at], d)), self.weighted[at])
+        self.one = (ones + 0.5) / (zeros + ones + 1)
+
+    def chance(self, runs: np.ndarray, bit: int, longer: np.ndarray | float = 0.5) -> np.ndarray:
+        """Probability of one bit of each run's last byte; ``longer``: what contexts longer than the tree's say."""
+        path, active = [], np.arange(len(runs) if len(self.key) else 0)
+        for depth in range(self.top, DEPTH + 1):  # a context is there only if the shorter one is
+            keys = _node_keys(runs[active], depth, bit)
+            found = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
+            there = self.key[found] == keys
+            active = active[there]
+            path.append((active, found[there]))
+        chance, is_set = np.full(len(runs), longer, float), _is_set(runs, bit)
+        for at, node in reversed(path):
+            chance[at] = self.own[node] * np.where(is_set[at], self.one[node], 1 - self.one[node]) + (1 - self.own[node]) * chance[at]
+        return chance
+
+    def log2(self, runs: np.ndarray, longer: np.ndarray | None = None) -> np.ndarray:
         """Log2 probability of each run's last byte after the others."""
-        total = np.zeros(len(runs))
-        symbol = runs & np.uint64(0xFF)
-        for bit in range(8):
-            decided = np.uint64(1 << bit) | symbol >> np.uint64(8 - bit)
-            path = np.full((DEPTH + 1, len(runs)), -1)
-            active = np.arange(len(runs) if len(self.key) else 0)
-            for depth in range(DEPTH + 1):  # a context is there only if the shorter one is
-                keys = (runs[active] >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1) | np.uint64(1 << 8 * depth)) << np.uint64(8) | decided[active]
-                found = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
-                there = self.key[found] == keys
-                active = active[there]
-                path[depth, active] = found[there]
-            chance = np.full(len(runs), 0.5)
-            deepest = np.ones(len(runs), bool)
-            for nodes in path[::-1]:
-                at = np.flatnonzero(nodes >= 0)
-                node = nodes[at]
-                longer = np.where(deepest[at], self.rest[node], chance[at])
-                chance[at] = self.own[node] * self.one[node] + (1 - self.own[node]) * longer
-                deepest[at] = False
-            total += np.log2(np.where(symbol >> np.uint64(7 - bit) & np.uint64(1), chance, 1 - chance))
-        return total
+        return sum(np.log2(self.chance(runs, bit, 0.5 if longer is None else longer[:, bit])) for bit in range(8))
+
+
+def run_values(docs: DataFrame, often: int) -> tuple[DataFrame, np.ndarray]:
+    """The log2 probability of each run in ``docs(text, learnt)``, as the texts with ``learnt`` lead to expect.
+
+    Gives packed ``VALUE`` records by key range, and those of runs seen more than ``often`` times.
+    """
+    spark = docs.sparkSession
+    bits = packed.bucket_bits(spark)
+
+    def count(batches):
+        def parts():
+            for piece in t.pieces(batches):
+                runs, learnt = grams(piece)[0], np.repeat(piece.column("learnt"), np.diff(piece.bounds) + 1)
+                yield np.unique(runs[learnt], return_counts=True)
+                others = np.unique(runs[~learnt])  # they teach nothing, but their values will be asked for
+                yield others, np.zeros(len(others), np.int64)
+        for keys, n in _counted(parts()):
+            yield packed.scatter(_packed(COUNT, keys, n), t.mix(keys >> np.uint64(8) & np.uint64((1 << 8 * (TOP + 1)) - 1)), bits)
+
+    def by_context(group: pa.Table) -> pa.Table:
+        """A group has all runs whose last ``TOP + 1`` context bytes are equal: longer contexts are whole here."""
+        found = packed.gather(group, COUNT)
+        keys, n = add_up(found["key"], found["n"])
+        runs, parents = _packed(RUN, keys, n, np.zeros((len(keys), 8))), []
+        learnt, n = keys[n > 0], n[n > 0]
+        for bit in range(8):  # each has a tree of its own
+            one = n * _is_set(learnt, bit)
+            nodes = np.concatenate([_packed(NODE, *add_up(_node_keys(learnt, depth, bit), n - one, one)) for depth in range(TOP + 1, DEPTH + 1)])
+            tree = ContextTree(nodes, TOP + 1)
+            runs["longer"][:, bit] = tree.chance(keys, bit)
+            top = tree.depth == TOP + 1
+            parents.append(_packed(PARENT, *add_up(_shorter(nodes["key"][top], TOP + 1), nodes["zeros"][top], nodes["ones"][top], tree.weighted[top])))
+        return pa.table({"bucket": pa.array([0, 0], pa.int32()), "records": [packed.pack(runs.tobytes()), packed.pack(np.concatenate(parents).tobytes())],
+                         "kind": pa.array([0, 1], pa.int32())})
+
+    counted = docs.mapInArrow(count, packed.SCHEMA).groupBy("bucket").applyInArrow(by_context, packed.SCHEMA + ", kind int").checkpoint()
+    found = packed.gather(counted.where("kind = 1").select("records").toArrow(), PARENT)
+    levels = [_packed(PARENT, *add_up(*(found[name] for name in PARENT.names)))]
+    for depth in range(TOP, 0, -1):
+        last = levels[0]
+        levels.insert(0, _packed(PARENT, *add_up(_shorter(last["key"], depth), last["zeros"], last["ones"], np.zeros(len(last)))))
+    nodes = np.concatenate(levels)
+    top = spark.sparkContext.broadcast(ContextTree(nodes, 0, nodes["below"]))
+
+    def valued(batches):
+        parts = ((packed.gather(pa.Table.from_batches([batch.slice(i, 1)]), RUN),) for batch in batches for i in range(len(batch)))
+        for (runs,) in packed.blocks(parts, 1 << 18):
+            values = _packed(VALUE, runs["key"], top.value.log2(runs["key"], runs["longer"]))
+            yield packed.tagged(packed.scatter(values, t.mix(values["key"]), bits), 0)
+            frequent = values[runs["n"] > often]
+            yield packed.tagged(packed.scatter(frequent, np.zeros(len(frequent), np.uint64), bits), 1)
+
+    values = counted.where("kind = 0").select("records").mapInArrow(valued, packed.SCHEMA + ", kind int").checkpoint()
+    frequent = packed.gather(values.where("kind = 1").select("records").toArrow(), VALUE)
+    return values.where("kind = 0").select("bucket", "records"), frequent[np.argsort(frequent["key"])]
 
 
 class _Memo:
-    """Remembers the tree's answers for the runs seen last."""
+    """Finds the values of frequent runs, and remembers the answers for the runs seen last."""
 
-    def __init__(self, tree: ContextTree):
-        self.tree, self.runs, self.values = tree, np.zeros(1 << MEMO_BITS, np.uint64), np.zeros(1 << MEMO_BITS, np.float32)
+    def __init__(self, frequent: np.ndarray):
+        self.key, self.value = np.ascontiguousarray(frequent["key"]), np.ascontiguousarray(frequent["log2"])
+        self.runs, self.values = np.full(1 << MEMO_BITS, 2**64 - 1, np.uint64), np.zeros(1 << MEMO_BITS, np.float32)
 
     def log2(self, runs: np.ndarray) -> np.ndarray:
+        """NaN for runs that are not frequent."""
         slot = t.mix(runs) >> np.uint64(64 - MEMO_BITS)
         out = self.values[slot]
         missing = np.flatnonzero(self.runs[slot] != runs)
         new, back = np.unique(runs[missing], return_inverse=True)
-        values = self.tree.log2(new)
+        values = np.full(len(new), np.nan, np.float32)
+        if len(self.key):
+            found = np.minimum(np.searchsorted(self.key, new), len(self.key) - 1)
+            values = np.where(self.key[found] == new, self.value[found], values)
         out[missing] = values[back]
         slot = t.mix(new) >> np.uint64(64 - MEMO_BITS)
         self.runs[slot] = new  # of runs that share a slot the last stays, in both arrays
@@ -245,14 +284,17 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     table = counts.select("records").mapInArrow(frequent, "key long, n long").toArrow()
     common = np.sort(_packed(COUNT, table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()), order="key")
-    shared = spark.sparkContext.broadcast((common, ContextTree(corpus_nodes(corpus, max(2, size // RESOLUTION)))))
+    values, runs_held = run_values(rows.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("learnt")), size // RUN_RESOLUTION)
+    shared = spark.sparkContext.broadcast((common, runs_held))
 
     def score(batches):
-        common, tree = shared.value
-        memo, number = _Memo(tree), np.uint64(TaskContext.get().partitionId() << 40)
+        common, runs_held = shared.value
+        memo, number = _Memo(runs_held), np.uint64(TaskContext.get().partitionId() << 40)
         for piece in t.pieces(batches):
             runs, begins = grams(piece)
-            bits_of = np.add.reduceat(memo.log2(runs), begins, dtype=float)
+            values = memo.log2(runs)
+            rare = np.isnan(values)
+            bits_of = np.add.reduceat(np.where(rare, 0, values), begins, dtype=float)
             words = np.append(words_of(piece), np.full(len(piece.batch), END_WORD))
             text = np.append(np.repeat(np.arange(len(piece.batch)), piece.word_counts), np.arange(len(piece.batch)))
             found = np.minimum(np.searchsorted(common["key"], words), max(0, len(common) - 1))
@@ -261,13 +303,23 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
             texts = number + np.arange(n, dtype=np.uint64)
             number += np.uint64(n)
             ids = piece.batch.column("doc_id")
-            scored = _packed(SCORED, t.mix(texts), ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), piece.column("held_out"),
+            scored = _packed(SCORED, texts, ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), piece.column("held_out"),
                              piece.word_counts + 1, np.bincount(here, minlength=n),
-                             np.bincount(here, np.log10(common["n"][found[there]] + 1.0), n), bits_of * np.log10(2), np.diff(piece.bounds) + 1)
-            yield packed.tagged(packed.scatter(scored, scored["text"], bits), 1)
+                             np.bincount(here, np.log10(common["n"][found[there]] + 1.0), n), bits_of, np.diff(piece.bounds) + 1)
+            yield 1, scored, t.mix(texts)
             keys = words[~there]
-            asked = _packed(ASKED, keys, t.mix(texts)[text[~there]], np.ones(len(keys)))
-            yield packed.tagged(packed.scatter(asked, t.mix(keys), bits), 0)
+            yield 0, _packed(ASKED, keys, texts[text[~there]], np.ones(len(keys))), t.mix(keys)
+            yield 3, _packed(ASKED_RUN, runs[rare], np.repeat(texts, np.diff(piece.bounds) + 1)[rare]), t.mix(runs[rare])
+
+    def sent_together(batches):
+        """Joins the records of many texts first: a block for each key range and piece of text would be far too many."""
+        held = {}
+        for kind, records, keys in score(batches):
+            held.setdefault(kind, []).append((records, keys))
+            if sum(len(r) for r, _ in held[kind]) >= HELD_RECORDS:
+                yield packed.tagged(packed.scatter(*map(np.concatenate, zip(*held.pop(kind))), bits), kind)
+        for kind, parts in held.items():
+            yield packed.tagged(packed.scatter(*map(np.concatenate, zip(*parts)), bits), kind)
 
     def look_up(group: pa.Table) -> pa.Table:
         kind = group.column("kind").to_numpy()
@@ -278,22 +330,38 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         text, n, logs = add_up(asked["text"][there], asked["n"][there], np.log10(known["n"][found[there]] + 1.0))
         answer = np.zeros(len(text), SCORED)
         answer["text"], answer["known"], answer["base"] = text, n, logs
-        return pa.Table.from_batches([packed.scatter(answer, text, bits)])
+        return pa.table({"bucket": pa.array([0], pa.int32()), "records": [packed.pack(answer.tobytes())]})
+
+    def look_up_runs(group: pa.Table) -> pa.Table:
+        kind = group.column("kind").to_numpy()
+        asked = packed.gather(group.filter(pa.array(kind == 3)), ASKED_RUN)
+        known = packed.gather(group.filter(pa.array(kind == 4)), VALUE)
+        known = known[np.argsort(known["key"])]
+        text, score = add_up(asked["text"], known["log2"][np.searchsorted(known["key"], asked["key"])].astype(float))
+        answer = np.zeros(len(text), SCORED)
+        answer["text"], answer["score"] = text, score
+        return pa.table({"bucket": pa.array([0], pa.int32()), "records": [packed.pack(answer.tobytes())]})
+
+    def by_text(batches):
+        parts = ((packed.gather(pa.Table.from_batches([batch.slice(i, 1)]), SCORED),) for batch in batches for i in range(len(batch)))
+        for (answers,) in packed.blocks(parts, HELD_RECORDS):
+            yield packed.scatter(answers, t.mix(answers["text"]), bits)
 
     def finish(group: pa.Table) -> pa.Table:
         found = packed.gather(group, SCORED)
         found = found[np.lexsort((-found["tokens"], found["text"]))]  # a text's own record has tokens, answers have none
         first = np.flatnonzero(found["tokens"])
-        known, base = np.add.reduceat(found["known"], first), np.add.reduceat(found["base"], first)
+        known, base, score = (np.add.reduceat(found[name], first) for name in ("known", "base", "score"))
         own = found[first]
         return pa.table([pa.array(own["doc_id"], mask=~own["known_id"]), pa.array(own["held_out"]), pa.array(own["tokens"]), pa.array(known),
-                         pa.array(np.full(len(own), total)), pa.array(base - own["tokens"] * np.log10(total + distinct + 1)), pa.array(own["score"]),
-                         pa.array(-own["score"] / np.log10(2) / own["bytes"])], names=[c.split()[0] for c in _OUT.split(", ")])
+                         pa.array(np.full(len(own), total)), pa.array(base - own["tokens"] * np.log10(total + distinct + 1)), pa.array(score * np.log10(2)),
+                         pa.array(-score / own["bytes"])], names=[c.split()[0] for c in _OUT.split(", ")])
 
-    sent = rows.mapInArrow(score, packed.SCHEMA + ", kind int").checkpoint()
+    sent = rows.mapInArrow(sent_together, packed.SCHEMA + ", kind int").checkpoint()
     asked = sent.where("kind = 0").unionByName(counts.select("bucket", "records", F.lit(2).alias("kind")))
-    answers = asked.groupBy("bucket").applyInArrow(look_up, packed.SCHEMA)
-    return sent.where("kind = 1").select("bucket", "records").unionByName(answers).groupBy("bucket").applyInArrow(finish, _OUT)
+    asked_values = sent.where("kind = 3").unionByName(values.withColumn("kind", F.lit(4)))
+    answers = asked.groupBy("bucket").applyInArrow(look_up, packed.SCHEMA).unionByName(asked_values.groupBy("bucket").applyInArrow(look_up_runs, packed.SCHEMA))
+    return sent.where("kind = 1").select("bucket", "records").unionByName(answers.mapInArrow(by_text, packed.SCHEMA)).groupBy("bucket").applyInArrow(finish, _OUT)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

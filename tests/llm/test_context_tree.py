@@ -80,3 +80,28 @@ def test_tree_equals_recursion():
             one = Plain(seen).one(run[:-1]) if seen else .5
             want += math.log2(one if run[-1] >> (7 - bit) & 1 else 1 - one)
         assert value == pytest.approx(want, abs=1e-4)
+
+
+@pytest.mark.parametrize("resolution", [ct.RUN_RESOLUTION, 50])
+def test_contexts_seen_once_count(spark, monkeypatch, resolution):
+    monkeypatch.setattr(ct, "RUN_RESOLUTION", resolution)  # at 50 most runs are looked up by a shuffle
+    rng = random.Random(9)
+    corpus = ["".join(rng.choices("abcd ", k=rng.randint(0, 30))) for _ in range(20)]
+    texts = [*corpus, "abcabz", "zzz", "", "\0" * 9]
+    frame = spark.createDataFrame([(i, x, i >= len(corpus)) for i, x in enumerate(texts)], "doc_id long, text string, held_out boolean").repartition(3)
+
+    def runs(x):
+        padded = bytes([ct.EDGE_BYTE]) * ct.DEPTH + x.encode() + bytes([ct.EDGE_BYTE])
+        return [padded[i:i + ct.DEPTH + 1] for i in range(len(x) + 1)]
+
+    learnt, trees = [r for x in corpus for r in runs(x)], {}
+    for r in ct.score_texts(frame).collect():
+        want = 0
+        for run in runs(texts[r.doc_id]):
+            for bit in range(8):
+                decided = 1 << bit | run[-1] >> (8 - bit)
+                if decided not in trees:
+                    trees[decided] = Plain(seen) if (seen := [(s[:-1], s[-1] >> (7 - bit) & 1) for s in learnt if 1 << bit | s[-1] >> (8 - bit) == decided]) else None
+                one = trees[decided].one(run[:-1]) if trees[decided] else .5
+                want += math.log10(one if run[-1] >> (7 - bit) & 1 else 1 - one)
+        assert r.score == pytest.approx(want, rel=1e-5)
