@@ -6,10 +6,10 @@ that has it. Each dart belongs to one coordinate of the signature, where the low
 texts agree in a coordinate as often as their weighted Jaccard similarity says. Only columns that
 lie low need a look, so long texts cost little more than one pass.
 
-Texts that agree in a whole band of coordinates are compared by one byte of each coordinate; if
-these show the wanted similarity they are linked, and linked texts form a class. Within a block of
-texts a group of copies is settled at once and sends on one of them, so no frequent band meets in one
-task.
+Texts that agree in a whole band of coordinates are compared by one byte of each coordinate. Where
+these tell clearly whether the texts have the wanted similarity, that settles it; all other pairs are
+compared by their runs of words. Linked texts form a class. Of equal texts, a block of texts sends on
+one for all; every different text meets all others of its bands.
 
 Defined results: texts of fewer than ``words`` words are one run, those without words all equal; a
 null ``doc_id`` counts as the largest id; equal rows get equal classes; other columns are ignored.
@@ -27,11 +27,11 @@ from parity.llm.components import components
 
 BANDS, BAND_ROWS = 32, 5
 COORDINATES = BANDS * BAND_ROWS
-#: The estimate's standard error is about 0.03 at 0.8; links ask for this much less.
-SLACK = 0.03
+#: The estimate's standard error is about 0.03 at 0.8; only pairs this far from the wanted similarity are settled by it.
+DOUBT = 0.13
 BLOCK_PLACES = 1 << 18
 
-PLACE = np.dtype([("key", np.uint64), ("rank", np.int64), ("row", np.int64), ("seen", np.uint8, COORDINATES)])
+PLACE = np.dtype([("key", np.uint64), ("rank", np.int64), ("row", np.int64), ("text", np.int64), ("seen", np.uint8, COORDINATES)])
 EDGE = np.dtype([("rank", np.int64), ("row", np.int64), ("rank2", np.int64), ("row2", np.int64)])
 
 
@@ -62,21 +62,26 @@ def signatures(columns: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return lowest
 
 
+def _units(piece: t.Piece, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each unit of weight, and its text: a run of words and how often it stood before."""
+    hashes = piece.find_words().word_hashes()
+    at, text = piece.windows(words)
+    runs = t.run_hashes(hashes, words)[at]
+    short = np.flatnonzero(piece.word_counts < words)
+    whole = np.array([t.run_hashes(hashes[a:b], b - a)[0] if b > a else 1 for a, b in zip(piece.first[short], piece.first[short + 1])], np.uint64)
+    runs, text = np.concatenate([runs, whole]), np.concatenate([text, short])
+    order = np.lexsort((runs, text))
+    runs, text = runs[order], text[order]
+    new = np.append(True, (runs[1:] != runs[:-1]) | (text[1:] != text[:-1]))[:len(runs)]
+    start = np.flatnonzero(new)
+    occurrence = np.arange(len(runs)) - start[np.cumsum(new) - 1]
+    return t.mix(runs + occurrence.astype(np.uint64)), text
+
+
 def _signed(batches, words: int):
     """Pieces with their texts' signatures, as bits."""
     for piece in t.pieces(batches):
-        hashes = piece.find_words().word_hashes()
-        at, text = piece.windows(words)
-        runs = t.run_hashes(hashes, words)[at]
-        short = np.flatnonzero(piece.word_counts < words)
-        whole = np.array([t.run_hashes(hashes[a:b], b - a)[0] if b > a else 1 for a, b in zip(piece.first[short], piece.first[short + 1])], np.uint64)
-        runs, text = np.concatenate([runs, whole]), np.concatenate([text, short])
-        order = np.lexsort((runs, text))
-        runs, text = runs[order], text[order]
-        new = np.append(True, (runs[1:] != runs[:-1]) | (text[1:] != text[:-1]))[:len(runs)]
-        start = np.flatnonzero(new)
-        occurrence = np.arange(len(runs)) - start[np.cumsum(new) - 1]
-        yield piece, signatures(t.mix(runs + occurrence.astype(np.uint64)), text, len(piece.batch)).view(np.uint64)
+        yield piece, signatures(*_units(piece, words), len(piece.batch)).view(np.uint64)
 
 
 def _bands(signature: np.ndarray) -> np.ndarray:
@@ -86,38 +91,71 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return t.mix(keys + np.arange(BANDS, dtype=np.uint64))
 
 
-def _alike(seen: np.ndarray, one: np.ndarray, similarity: float) -> np.ndarray:
+def _estimate(seen: np.ndarray, one: np.ndarray) -> np.ndarray:
     share = np.count_nonzero(seen == one, axis=-1) / COORDINATES
-    return (share - 1 / 256) / (1 - 1 / 256) >= similarity - SLACK
+    return (share - 1 / 256) / (1 - 1 / 256)
+
+
+def _edges(places: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    edges = np.empty(len(a), EDGE)
+    edges["rank"], edges["row"], edges["rank2"], edges["row2"] = places["rank"][a], places["row"][a], places["rank"][b], places["row"][b]
+    return np.unique(edges)
+
+
+def _join_equal(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges between equal texts of one band, and the first of each, sorted by band."""
+    places = places[np.lexsort((places["row"], places["rank"], places["text"], places["key"]))]
+    new = np.append(True, (places["key"][1:] != places["key"][:-1]) | (places["text"][1:] != places["text"][:-1]))[:len(places)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return _edges(places, np.flatnonzero(~new), first[~new]), places[new]
 
 
 def _link(places: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Edges between texts of one band, and one text of each group that they connect."""
-    places = places[np.lexsort((places["row"], places["rank"], places["key"]))]
-    new = np.append(True, places["key"][1:] != places["key"][:-1])[:len(places)]
-    start = np.flatnonzero(new)
-    leader = start[np.cumsum(new) - 1]
-    near = np.ones(len(places), bool)
-    for low in range(0, len(places), 1 << 14):
-        part = slice(low, low + (1 << 14))
-        near[part] = _alike(places["seen"][part], places["seen"][leader[part]], similarity)
-    # Where all are like the first one, they are linked to it; other groups are walked from text to text.
-    for first in np.unique(leader[~near]):
-        last = start[np.searchsorted(start, first, "right")] if first < start[-1] else len(places)
-        seen, unseen = places["seen"], np.arange(first, last)
-        while len(unseen):
+    """Edges that connect what is clearly alike within each band, and the pairs in doubt between what they leave apart."""
+    equal, places = _join_equal(places)
+    cuts = np.flatnonzero(np.append(True, places["key"][1:] != places["key"][:-1])[:len(places)])
+    linked, doubtful = [np.zeros((2, 0), int)], [np.zeros((2, 0), int)]
+    for first, last in zip(cuts, np.append(cuts[1:], len(places))):
+        seen, unseen, group = places["seen"], np.arange(first, last), np.arange(first, last)
+        while len(unseen) > 1:
             head, unseen, waiting = unseen[0], unseen[1:], [unseen[0]]
-            leader[head] = head
             while waiting and len(unseen):
-                found = _alike(seen[unseen], seen[waiting.pop()], similarity)
-                leader[unseen[found]] = head
+                one = waiting.pop()
+                estimate = _estimate(seen[unseen], seen[one])
+                found = estimate >= similarity + DOUBT
+                group[unseen[found] - first] = head
+                linked.append(np.stack([unseen[found], np.full(np.count_nonzero(found), head)]))
                 waiting.extend(unseen[found])
+                doubt = unseen[~found & (estimate > similarity - DOUBT)]
+                if len(doubt):
+                    doubtful.append(np.stack([doubt, np.full(len(doubt), one)]))
                 unseen = unseen[~found]
-    own = leader == np.arange(len(places))
-    edges = np.empty(np.count_nonzero(~own), EDGE)
-    edges["rank"], edges["row"] = places["rank"][~own], places["row"][~own]
-    edges["rank2"], edges["row2"] = places["rank"][leader[~own]], places["row"][leader[~own]]
-    return np.unique(edges), places[own]
+        if len(doubtful) > 1:  # a later text may have connected the two
+            a, b = np.concatenate(doubtful[1:], axis=1)
+            own = a >= first
+            apart = ~own | (group[np.where(own, a - first, 0)] != group[np.where(own, b - first, 0)])
+            doubtful[1:] = [np.stack([a[apart], b[apart]])]
+    return np.concatenate([equal, _edges(places, *np.concatenate(linked, axis=1))]), _edges(places, *np.concatenate(doubtful, axis=1))
+
+
+def similarities(batch: pa.RecordBatch, words: int) -> np.ndarray:
+    """The exact weighted Jaccard similarity of ``text`` and ``text2`` in each row."""
+    sides, sizes = [], []
+    for name in ("text", "text2"):
+        units, row, low = [], [], 0
+        for piece in t.pieces([batch], name):
+            unit, text = _units(piece, words)
+            units.append(unit)
+            row.append(text + low)
+            low += len(piece.batch)
+        row = np.concatenate(row)
+        sides.append((np.concatenate(units), row))
+        sizes.append(np.bincount(row, minlength=len(batch)))
+    units, row = map(np.concatenate, zip(*sides))
+    order = np.lexsort((units, row))
+    units, row = units[order], row[order]
+    both = np.bincount(row[1:][(units[1:] == units[:-1]) & (row[1:] == row[:-1])], minlength=len(batch))
+    return both / (sizes[0] + sizes[1] - both)
 
 
 def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -137,25 +175,37 @@ def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame
             text, number = np.nonzero(shared.may_hold(band))
             out = np.empty(len(text), PLACE)
             out["key"], out["seen"] = band[text, number], (t.mix(signature) & np.uint64(255)).astype(np.uint8)[text]
-            out["rank"], out["row"] = piece.column("rank")[text], piece.column("row")[text]
+            out["rank"], out["row"], out["text"] = (piece.column(name)[text] for name in ("rank", "row", "content"))
             yield (out,)
 
     def local(batches):
         for (found,) in packed.blocks(places(batches), BLOCK_PLACES):
-            edges, rest = _link(found, similarity)
+            edges, rest = _join_equal(found)
             yield packed.tagged(packed.scatter(rest, rest["key"], bits), 0)
             yield packed.tagged(packed.scatter(edges, edges["row"].astype(np.uint64), 4), 1)
 
     def meet(group: pa.Table) -> pa.Table:
-        return _table(_link(packed.gather(group, PLACE), similarity)[0])
+        edges, doubtful = map(_table, _link(packed.gather(group, PLACE), similarity))
+        return pa.concat_tables([part.append_column("sure", pa.array(np.full(len(part), sure))) for part, sure in ((edges, True), (doubtful, False))])
 
     def unpacked(batches):
         for batch in batches:
             yield from _table(packed.gather(pa.Table.from_batches([batch]), EDGE)).to_batches()
 
-    sent = docs.mapInArrow(local, packed.SCHEMA + ", kind int").checkpoint()
-    across = sent.where("kind = 0").select("bucket", "records").groupBy("bucket").applyInArrow(meet, schema)
-    return across.unionByName(sent.where("kind = 1").select("records").mapInArrow(unpacked, schema))
+    def compared(batches):
+        for batch in batches:
+            if len(batch):
+                yield batch.filter(pa.array(similarities(batch, words) >= similarity)).select(EDGE.names)
+
+    sent = docs.withColumn("content", F.xxhash64("text")).mapInArrow(local, packed.SCHEMA + ", kind int").checkpoint()
+    across = sent.where("kind = 0").select("bucket", "records").groupBy("bucket").applyInArrow(meet, schema + ", sure boolean").checkpoint()
+    pair = F.struct(*EDGE.names).alias("pair")
+    ends = across.where("not sure").select(pair).distinct().select("pair", F.explode(F.array("pair.row", "pair.row2")).alias("row"))
+    marks = ends.groupBy("row").agg(F.collect_list("pair").alias("spans"))
+    texts = t.with_spans(docs.select("row", "text", F.col("row").alias("own")), marks).where("spans is not null").select("own", "text", F.explode("spans").alias("pair"))
+    pairs = texts.groupBy("pair").agg(*(F.max(F.when(F.col("own") == F.col(f"pair.{end}"), F.col("text"))).alias(name) for end, name in (("row", "text"), ("row2", "text2"))))
+    near = pairs.select("pair.*", "text", "text2").mapInArrow(compared, schema)
+    return across.where("sure").drop("sure").unionByName(near).unionByName(sent.where("kind = 1").select("records").mapInArrow(unpacked, schema))
 
 
 def _table(edges: np.ndarray) -> pa.Table:

@@ -77,3 +77,14 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 200), (300, 200), (400, 400)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {200: 100, 300: 100}
+
+
+def test_similarity_at_the_limit_is_exact(spark):
+    def edited(i, changed):  # 104 made-up words are 100 runs; a changed first part takes as many runs as it has words
+        return " ".join(f"new{i}x{k}" if k < changed else f"w{i}x{k}" for k in range(104))
+
+    rows = []
+    for i in range(150):  # 89 of 111 runs in common: 0.802; 88 of 112: 0.786
+        rows += [(4 * i, edited(i, 0)), (4 * i + 1, edited(i, 11)), (4 * i + 2, edited(i + 1000, 0)), (4 * i + 3, edited(i + 1000, 12))]
+    got = {r.doc.doc_id: r.class_id for r in near.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    assert got == {i: i - (i % 4 == 1) for i in range(600)}
