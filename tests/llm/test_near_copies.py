@@ -88,3 +88,11 @@ def test_similarity_at_the_limit_is_exact(spark):
         rows += [(4 * i, edited(i, 0)), (4 * i + 1, edited(i, 11)), (4 * i + 2, edited(i + 1000, 0)), (4 * i + 3, edited(i + 1000, 12))]
     got = {r.doc.doc_id: r.class_id for r in near.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
     assert got == {i: i - (i % 4 == 1) for i in range(600)}
+
+
+def test_only_equal_texts_stand_for_each_other():
+    places = np.zeros(4, near.PLACE)  # one band; the third text is like the first two, not equal
+    places["rank"], places["row"], places["text"] = range(4), range(10, 14), [7, 7, 8, 9]
+    places["seen"][3] = 1
+    edges, rest = near._join_equal(places)
+    assert edges.tolist() == [(1, 11, 0, 10)] and sorted(rest["text"]) == [7, 8, 9]
