@@ -30,7 +30,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # no later start in a run of digits can match where its first fails
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ANNOUNCED = re.compile(r"""(?<![^\W\d_])([^\W\d_]{2,24})( ?[:=#] ?["']?)([^\s"'<>|]{6,200})""")
+_ANNOUNCED = re.compile(r"""(?<![^\W\d_])([^\W\d_]{2,24})( ?[:=#] ?["']?)([^\s"'<>|]{6,}+)""")
 _RANDOM = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])(?:[0-9a-fA-F]{32,}|[A-Za-z0-9_-]{40,})")
 _SPAN = "struct<kind:string,start:int,end:int>"
 _FOUND = f"base array<{_SPAN}>, announced array<struct<context:string,value:long,seed:boolean,known:boolean,start:int,end:int>>"

@@ -45,6 +45,13 @@ def test_contexts_find_values_without_a_form(spark):
     assert masked.count() == len(rows) and p.mask(docs.where("false")).count() == 0
 
 
+def test_long_values_are_masked_to_their_end(spark):
+    rng = random.Random(3)
+    rows = [(i, f'passkey = "{"".join(rng.choices("0123456789abcdef", k=40))}"') for i in range(20)] + [(100, f'passkey = "{"open-sesame." * 50}end" after')]
+    got = {r.doc_id: r.text for r in p.mask(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100] == 'passkey = "[context]" after'
+
+
 def test_every_document_gets_its_counts_and_spans(spark, tmp_path):
     rows = [(1, "ask a@b.co or c@d.org at 10.0.0.1"), (2, "card 4111 1111 1111 1111, call +1 555 010 9999"), (3, None), (4, "nothing here")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
