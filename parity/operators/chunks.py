@@ -5,138 +5,149 @@ composite chunk key the rank restarts whenever the leading columns (the
 "prefix") change, so each chunk lies under one prefix. Rows that share a chunk
 key share a rank and therefore a chunk.
 
-Ranks are computed over one row per distinct chunk key (with its row count), so
-a chunk-key value held by many rows is a single row here; the running total is
-spread over key ranges (:mod:`parity.operators.ordering`).
+Spark sorts the keyed rows into ranges once. Each range is then read in order, twice: for how it
+ends, which tells the next range where it begins, and for the chunk of every row. Only three numbers of
+a row matter for that (hashes of prefix and chunk key, and its source rows), so both passes are running sums over
+Arrow batches, which Spark's own functions offer only behind another shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from parity.operators.ordering import RANGE, range_offsets, running_total
+from parity.functions.fingerprint import xxhash_row
+from parity.operators.ordering import RANGE, in_ranges, with_offsets
 from parity.session import materialize
 
-def _renamed(df: DataFrame, cols: Sequence[str], tag: str) -> tuple[DataFrame, list[str]]:
-    names = [f"_{tag}{i}" for i in range(len(cols))]
-    for c, n in zip(cols, names):
-        df = df.withColumnRenamed(c, n)
-    return df, names
 
+class End(NamedTuple):
+    """What comes before a row: the last prefix and chunk key, the prefix's source rows, and the last chunk."""
 
-def _eq_null_safe(left: Sequence[str], right: Sequence[str]):
-    cond = None
-    for a, b in zip(left, right):
-        c = F.col(a).eqNullSafe(F.col(b))
-        cond = c if cond is None else cond & c
-    return cond
+    prefix: int | None = None
+    key: int | None = None
+    rows: int = 0
+    chunk: tuple[int, int] | None = None
 
 
-def _segment_start(rt: DataFrame, chunk_cols: Sequence[str]) -> DataFrame:
-    """Adds ``_seg_start``: the running total at the first row of the row's prefix.
+def _changes(values: np.ndarray, before: int | None) -> np.ndarray:
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    new[0] = before is None or values[0] != before
+    return new
 
-    Expects ``_seg_local``, the smallest running total of the prefix within the
-    row's key range. A prefix that spans ranges is the last prefix of its first
-    range and the first prefix of the following ones; its start is the smallest
-    of those pieces, taken from at most two rows per range.
+
+def _rows_before(n: np.ndarray, new: np.ndarray, carried: int) -> np.ndarray:
+    """Source rows of the same prefix before each row; ``carried`` of them lie before the first one."""
+    before = np.cumsum(n) - n
+    start = np.maximum.accumulate(np.where(new, np.arange(len(n)), -1))
+    return before - np.where(start < 0, -carried, before[start])
+
+
+def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch.column(c).to_numpy() for c in ("_prefix", "_key", "n_src")]
+
+
+def _range_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a range: how it begins and ends, as if nothing came before it.
+
+    ``_head`` is the last row that may open a chunk: the first of its chunk key, with source rows.
     """
-    prefix = list(chunk_cols[:-1])
-    order = F.struct(*chunk_cols)
-    piece = F.struct(*prefix, "_seg_local")
-    ends = rt.groupBy(RANGE).agg(F.array(F.min_by(piece, order), F.max_by(piece, order)).alias("_ends"))
-    carry = (ends.select(F.explode("_ends").alias("e")).select("e.*")
-             .groupBy(*prefix).agg(F.min("_seg_local").alias("_seg_carry")))
-    carry, names = _renamed(carry, prefix, "p")
-    rt = rt.join(F.broadcast(carry), _eq_null_safe(prefix, names), "left").drop(*names)
-    return (rt.withColumn("_seg_start", F.least("_seg_local", F.coalesce("_seg_carry", "_seg_local")))
-            .drop("_seg_local", "_seg_carry"))
-
-
-def _anchor_local(df: DataFrame, chunk_cols: Sequence[str]) -> DataFrame:
-    """Adds ``_own`` and ``_anchor_local``: the (prefix, bucket) of the last source chunk key
-    at or before the row within its key range."""
-    prefix = list(chunk_cols[:-1])
-    own = F.when(F.col("n_src") > 0, F.struct(*[F.col(p).alias(f"_a{i}") for i, p in enumerate(prefix)],
-                                               F.col("_bucket").alias("_ab")))
-    upto = Window.partitionBy(RANGE).orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn("_own", own).withColumn("_anchor_local", F.max("_own").over(upto))
-
-
-def _anchor(rt: DataFrame) -> DataFrame:
-    """Adds ``_anchor``: the local anchor, or the last anchor of earlier ranges (one row per range)."""
-    last = rt.groupBy(RANGE).agg(F.max("_own").alias("_last"))
-    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(RANGE, F.max("_last").over(earlier).alias("_anchor_carry"))
-    return (rt.join(F.broadcast(carry), RANGE, "left")
-            .withColumn("_anchor", F.coalesce("_anchor_local", "_anchor_carry"))
-            .drop("_own", "_anchor_local", "_anchor_carry"))
-
-
-def layout(keyed: DataFrame, chunk_cols: Sequence[str], size: int, n_ranges: int | None = None):
-    """Chunks of a keyed table.
-
-    ``keyed`` holds one row per distinct chunk key with ``n_src``, the number of
-    source rows under it (0 for keys only the target holds), plus any other
-    columns, which are kept. Returns ``(keyed with chunk_idx, plan)``:
-
-    * every keyed row gets ``chunk_idx``, the chunk with the largest lower bound
-      at or below its chunk key, or chunk 1 when there is none, so target keys
-      outside the source's extent still land in a chunk;
-    * the plan has one row per chunk: ``chunk_idx``, the prefix columns,
-      ``lo_<c>`` and ``hi_<c>`` (first and last source value of the last chunk
-      column) and ``n_rows``. ``chunk_idx`` numbers the non-empty
-      ``(prefix, floor((rank - 1) / size))`` pairs from 1 in key order.
+    first, end, prefixes, keys, head = None, End(), 0, 0, (None, 0, False, False)
+    for batch in batches:
+        if not len(batch):
+            continue
+        prefix, key, n = _columns(batch)
+        new_prefix, new_key = _changes(prefix, end.prefix), _changes(key, end.key)
+        before = _rows_before(n, new_prefix, end.rows)
+        first = first or (batch.column(RANGE)[0].as_py(), int(prefix[0]), int(key[0]))
+        heads = np.flatnonzero(new_key & (n > 0))
+        if len(heads):
+            last = heads[-1]
+            head = (int(prefix[last]), int(before[last]), prefixes + int(new_prefix[:last + 1].sum()) == 1, keys + int(new_key[:last + 1].sum()) == 1)
+        prefixes, keys = prefixes + int(new_prefix.sum()), keys + int(new_key.sum())
+        end = End(int(prefix[-1]), int(key[-1]), int(before[-1] + n[-1]))
+    if first:
+        yield pa.RecordBatch.from_pylist([dict(zip(_END.names, (*first, end.prefix, end.key, end.rows, prefixes == 1, *head)))], schema=_END)
+
+
+_END = pa.schema([(RANGE, pa.int32()), ("first_prefix", pa.int64()), ("first_key", pa.int64()), ("last_prefix", pa.int64()), ("last_key", pa.int64()),
+                  ("rows", pa.int64()), ("one_prefix", pa.bool_()), ("head_prefix", pa.int64()), ("head_rows", pa.int64()),
+                  ("head_in_first_prefix", pa.bool_()), ("head_in_first_key", pa.bool_())])
+_END_SQL = (f"{RANGE} int, first_prefix long, first_key long, last_prefix long, last_key long, rows long, one_prefix boolean, "
+            "head_prefix long, head_rows long, head_in_first_prefix boolean, head_in_first_key boolean")
+
+
+def _range_starts(ranged: DataFrame, size: int) -> dict[int, End]:
+    """What comes before each range. The driver sees one row of numbers for each."""
+    starts, end = {}, End()
+    for r in sorted(ranged.select(RANGE, "_prefix", "_key", "n_src").mapInArrow(_range_end, _END_SQL).collect()):
+        starts[r[RANGE]] = end
+        carried = end.rows if end.prefix == r.first_prefix else 0
+        chunk = end.chunk
+        if r.head_prefix is not None and not (r.head_in_first_key and end.key == r.first_key):
+            chunk = (r.head_prefix, (r.head_rows + carried * r.head_in_first_prefix) // size)
+        end = End(r.last_prefix, r.last_key, r.rows + carried * r.one_prefix, chunk)
+    return starts
+
+
+def place(keyed: DataFrame, chunk_by: Sequence[str], size: int, n_ranges: int | None = None) -> DataFrame:
+    """``keyed`` with ``chunk_idx``, the chunk that each row falls in.
+
+    ``keyed`` is stored or cheap; it has the chunk key and ``n_src``, the number of source rows that each
+    row stands for (0 for keys that only the target holds). ``chunk_idx`` numbers the non-empty
+    ``(prefix, floor((rank - 1) / size))`` pairs from 1 in key order. A row belongs to the chunk
+    with the largest lower bound at or below its chunk key, or to chunk 1 when there is
+    none, so target keys outside the source's extent still land in a chunk.
     """
     if size < 1:
         raise ValueError("chunk size must be at least 1")
-    chunk_cols = list(chunk_cols)
-    prefix, last = chunk_cols[:-1], chunk_cols[-1]
-    # Windowed stages are stored once (each is read twice: its rows and a one-row-per-range
-    # summary), which also keeps later plans short. With a one-column chunk key the
-    # bucket needs no prefix start, so the running total and the anchor window share
-    # one stage partitioned by key range.
-    bucket = F.when(F.col("n_src") > 0, F.floor((F.col("_before") - F.col("_seg_start")) / F.lit(size)).cast("long"))
-    totals = running_total(keyed, chunk_cols, "n_src", n_ranges=n_ranges)
-    if prefix:
-        # Same partitioning as the running total (by range), so no further shuffle.
-        totals = totals.withColumn("_seg_local", F.min("_before").over(Window.partitionBy(RANGE, *prefix)))
-        segments = _segment_start(materialize(totals), chunk_cols)
-    else:
-        segments = totals.withColumn("_seg_start", F.lit(0).cast("long"))
-    rt = _anchor(materialize(_anchor_local(segments.withColumn("_bucket", bucket), chunk_cols)))
-
-    # A bucket's keys are contiguous in key order, so buckets ordered by the key range of
-    # their first key are in (prefix, bucket) order; they are numbered inside each range
-    # and offset by the number of buckets starting in earlier ranges (one row per range).
-    buckets = (rt.where(F.col("n_src") > 0).groupBy(*prefix, "_bucket")
-               .agg(F.min(RANGE).alias(RANGE), F.min(last).alias(f"lo_{last}"), F.max(last).alias(f"hi_{last}"),
-                    F.sum("n_src").cast("long").alias("n_rows"))
-               .withColumn("_one", F.lit(1)))
-    within = Window.partitionBy(RANGE).orderBy(*prefix, "_bucket")
-    offsets = range_offsets(buckets, "_one", "_offset")
-    plan = (buckets.withColumn("_n", F.row_number().over(within))
-            .join(F.broadcast(offsets), RANGE, "left")
-            .select((F.col("_n") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias("chunk_idx"),
-                    *prefix, "_bucket", f"lo_{last}", f"hi_{last}", "n_rows"))
-    # The plan and the assignment read checkpointed rows, so their lineage is short: caching suffices.
-    plan = plan.persist()
-
-    # AQE broadcasts the plan at run time when its shuffle output is small; larger plans are
-    # joined by sort-merge.
-    index = plan.select(*[F.col(p).alias(f"_a{i}") for i, p in enumerate(prefix)],
-                        F.col("_bucket").alias("_ab"), "chunk_idx")
-    anchor_fields = [f"_a{i}" for i in range(len(prefix))] + ["_ab"]
-    flat = rt.select("*", *[F.col(f"_anchor.{f}").alias(f"_k{f}") for f in anchor_fields])
-    cond = _eq_null_safe([f"_k{f}" for f in anchor_fields], anchor_fields)
-    assigned = (flat.join(index, cond, "left")
-                .withColumn("chunk_idx", F.coalesce(F.col("chunk_idx"), F.lit(1).cast("long")))
-                .drop(*anchor_fields, *[f"_k{f}" for f in anchor_fields],
-                      "_anchor", "_bucket", "_before", "_seg_start", RANGE))
-    assigned = assigned.persist()
-    return assigned, plan.drop("_bucket")
+    chunk_by = list(chunk_by)
+    hashes = {"_prefix": xxhash_row(keyed, chunk_by[:-1]) if chunk_by[:-1] else F.lit(0).cast("long"), "_key": xxhash_row(keyed, chunk_by)}
+    # Of a chunk key's rows one with source rows comes first, so it tells whether the key opens a chunk.
+    ranged = in_ranges(keyed.withColumns(hashes), [*chunk_by, F.col("n_src") == 0], n_ranges).drop("_at")
+    starts = _range_starts(ranged, size)
+
+    def placed(batches):
+        end, chunks = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            end = end or starts[batch.column(RANGE)[0].as_py()]
+            prefix, key, n = _columns(batch)
+            before = _rows_before(n, _changes(prefix, end.prefix), end.rows)
+            heads = np.flatnonzero(_changes(key, end.key) & (n > 0))
+            opens, chunk = np.zeros(len(n), np.int64), end.chunk
+            if len(heads):
+                owner, bucket = prefix[heads], before[heads] // size
+                opens[heads] = _changes(owner, chunk and chunk[0]) | _changes(bucket, chunk and chunk[1])
+                chunk = (int(owner[-1]), int(bucket[-1]))
+            yield batch.append_column("_chunk", pa.array(chunks + np.cumsum(opens)))
+            chunks += int(opens.sum())
+            end = End(int(prefix[-1]), int(key[-1]), int(before[-1] + n[-1]), chunk)
+
+    chunked = materialize(ranged.mapInArrow(placed, T.StructType([*ranged.schema.fields, T.StructField("_chunk", T.LongType())])))
+    numbered = with_offsets(chunked, F.max("_chunk"), "_earlier")
+    return numbered.select(*keyed.columns, F.greatest(F.col("_earlier") + F.col("_chunk"), F.lit(1)).alias("chunk_idx"))
+
+
+def per_chunk(placed: DataFrame, chunk_by: Sequence[str], *sums: Column) -> DataFrame:
+    """One row for each chunk: ``chunk_idx``, the prefix columns, ``lo_<c>`` and ``hi_<c>``, and ``sums``.
+
+    ``c`` is the last chunk column; bounds are those of the source rows.
+    """
+    chunk_by = list(chunk_by)
+    own = F.when(F.col("n_src") > 0, F.struct(*chunk_by))
+    *prefix, last = chunk_by
+    found = placed.groupBy("chunk_idx").agg(F.min(own).alias("_lo"), F.max(own).alias("_hi"), *sums)
+    return found.select("chunk_idx", *[F.col("_lo")[p].alias(p) for p in prefix], F.col("_lo")[last].alias(f"lo_{last}"),
+                        F.col("_hi")[last].alias(f"hi_{last}"), *found.columns[3:])
 
 
 def plan_chunks(df: DataFrame, chunk_by: Sequence[str], size: int = 1000, n_ranges: int | None = None) -> DataFrame:
@@ -144,8 +155,8 @@ def plan_chunks(df: DataFrame, chunk_by: Sequence[str], size: int = 1000, n_rang
 
     Counts add up to the table and ranges do not overlap.
     """
-    keyed = materialize(df.groupBy(*chunk_by).agg(F.count(F.lit(1)).alias("n_src")))
-    return layout(keyed, chunk_by, size, n_ranges)[1]
+    keyed = materialize(df.groupBy(*chunk_by).agg(F.count("*").alias("n_src")))
+    return per_chunk(place(keyed, chunk_by, size, n_ranges), chunk_by, F.sum("n_src").alias("n_rows"))
 
 
 def checksum_sum(hi: str, lo: str):

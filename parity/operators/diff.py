@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.fingerprint import fingerprint, with_key_hash
+from parity.functions.fingerprint import fingerprint, value_text, with_key_hash, xxhash_row
 from parity.operators import chunks as ch
-from parity.operators.scope import check_ignore, check_keys, scope
+from parity.operators.scope import check_ignore, check_keys, null_safe_on, scope
 from parity.session import materialize
 from parity.sources.pair import align_to_source
 
@@ -83,7 +83,8 @@ class Comparison:
     chunks of ``chunk_size`` source rows; ``ignore`` leaves columns out of the
     comparison; ``where`` is a SQL predicate applied to each side on its own
     values; ``lower`` and ``upper`` are inclusive bounds on the chunk key. The
-    target is aligned to the source by column name.
+    target is aligned to the source by column name. ``hashed`` gives both sides' fingerprints where
+    they are stored already (:mod:`parity.sources.fingerprint_store`).
 
     Results are lazy DataFrames. The row diff (:attr:`diff`) does not depend on
     chunking; chunk results (:attr:`plan`, :attr:`chunks`) and the chunked diff
@@ -93,7 +94,8 @@ class Comparison:
     def __init__(self, source: DataFrame, target: DataFrame, keys: Sequence[str],
                  chunk_by: Sequence[str] | None = None, chunk_size: int = 1000,
                  ignore: Sequence[str] | None = None, where=None, lower=None, upper=None,
-                 algo: str = "xxhash64", n_ranges: int | None = None, exact: bool = False):
+                 algo: str = "xxhash64", n_ranges: int | None = None, exact: bool = False,
+                 hashed: tuple[DataFrame, DataFrame] | None = None):
         self.keys = check_keys(source.columns, keys)
         self.ignore = check_ignore(source.columns, self.keys, ignore)
         self.chunk_by = list(chunk_by or self.keys)
@@ -108,19 +110,25 @@ class Comparison:
         self.n_ranges = n_ranges
         self.where = where
         self.lower, self.upper = lower, upper
+        self.hashed = hashed
         self._open_keys: DataFrame | None = None
         aligned = align_to_source(source, target)
         self.source = scope(source, self.chunk_by, where, lower, upper)
         self.target = scope(aligned, self.chunk_by, where, lower, upper)
 
+    def again(self, target: DataFrame) -> Comparison:
+        """The same part of the source against another target, such as a repaired one."""
+        return Comparison(self.source, target, self.keys, chunk_by=self.chunk_by, chunk_size=self.chunk_size, ignore=self.ignore,
+                          where=self.where, lower=self.lower, upper=self.upper, algo=self.algo, exact=self.exact)
+
     # fingerprints -------------------------------------------------------
     def fingerprints(self, side: DataFrame) -> DataFrame:
         return with_key_hash(fingerprint(side, self.keys, self.ignore, self.algo), self.keys)
 
-    def _union(self) -> DataFrame:
-        src = self.fingerprints(self.source).withColumn("_is_src", F.lit(True))
-        tgt = self.fingerprints(self.target).withColumn("_is_src", F.lit(False))
-        return src.unionByName(tgt)
+    def both_sides(self) -> DataFrame:
+        """Every row's key and fingerprints, source and target told apart by ``_is_src``."""
+        src, tgt = self.hashed or (self.fingerprints(self.source), self.fingerprints(self.target))
+        return src.withColumn("_is_src", F.lit(True)).unionByName(tgt.withColumn("_is_src", F.lit(False)))
 
     @cached_property
     def per_key(self) -> DataFrame:
@@ -129,7 +137,7 @@ class Comparison:
         Persisted, since the plan, the checksums and the diff all read it.
         """
         self._per_key_ready = True
-        return materialize(self._union().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), True)))
+        return materialize(self.both_sides().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), True)))
 
     def exact_diff(self) -> DataFrame:
         """The row diff by full values instead of fingerprints.
@@ -173,7 +181,7 @@ class Comparison:
             return self._open_keys
         if getattr(self, "_per_key_ready", False):
             return self.per_key
-        return self._union().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), False))
+        return self.both_sides().groupBy(*self.keys).agg(*side_aggregates(F.col("_is_src"), False))
 
     def store_open_keys(self) -> None:
         """Finds the keys that a repair touches in one pass over both tables, and stores them.
@@ -186,6 +194,24 @@ class Comparison:
         if self.exact:
             self.diff = materialize(self.exact_diff())
 
+    def explain_updates(self) -> DataFrame:
+        """``(keys…, column_name, source_value, target_value)``: in which columns the two sides of each update differ.
+
+        Rows of update keys alone are joined. With several differing target rows the smallest value is shown.
+        """
+        types = {f.name: f.dataType for f in self.source.schema.fields}
+        updates = self.diff.where("op = 'update'").select(*self.keys)
+        src, tgt = (side.join(updates, null_safe_on(side, updates, self.keys), "left_semi") for side in (self.source, self.target))
+        src, tgt = src.alias("s"), tgt.alias("t")
+        differing = [F.when(~F.equal_null(f"s.`{c}`", f"t.`{c}`"), F.struct(
+            F.lit(c).alias("column_name"), value_text(F.col(f"s.`{c}`"), types[c]).alias("source_value"),
+            value_text(F.col(f"t.`{c}`"), types[c]).alias("target_value")))
+            for c in self.source.columns if c not in self.keys and c not in self.ignore]
+        found = src.join(tgt, null_safe_on(src, tgt, self.keys)).select(
+            *[F.col(f"s.`{k}`").alias(k) for k in self.keys], F.explode(F.array_compact(F.array(*differing))).alias("found"))
+        return found.groupBy(*self.keys, F.col("found.column_name").alias("column_name")).agg(F.min("found").alias("found")).select(
+            *self.keys, "column_name", "found.source_value", "found.target_value")
+
     # row diff -----------------------------------------------------------
     @cached_property
     def diff(self) -> DataFrame:
@@ -196,26 +222,21 @@ class Comparison:
 
     # chunks -------------------------------------------------------------
     @cached_property
-    def _layout(self):
-        multi = ((F.col("src_lo") != F.col("src_hi")) | (F.col("tgt_lo") != F.col("tgt_hi"))).cast("long")
-        pk = self.per_key.withColumn("n_multi", F.coalesce(multi, F.lit(0).cast("long")))
-        sums = ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt", "n_multi"]
-        if self.chunk_by == self.keys:
-            # One row per key already: keep the hash ranges so chunked diffs need no join.
-            keyed = pk
-        else:
-            keyed = materialize(pk.groupBy(*self.chunk_by).agg(*[F.sum(c).cast("long").alias(c) for c in sums]))
-        return ch.layout(keyed, self.chunk_by, self.chunk_size, self.n_ranges)
+    def keys_in_chunks(self) -> DataFrame:
+        """:attr:`per_key` with ``chunk_idx``, the chunk each key falls in."""
+        return ch.place(self.per_key, self.chunk_by, self.chunk_size, self.n_ranges)
 
     @property
     def plan(self) -> DataFrame:
         """One row per chunk of the scoped source: ``chunk_idx``, bounds and ``n_rows``."""
-        return self._layout[1]
+        *prefix, last = self.chunk_by
+        return self.chunks.where("n_src > 0").select("chunk_idx", *prefix, f"lo_{last}", f"hi_{last}", F.col("n_src").alias("n_rows"))
 
     @property
     def chunk_of_key(self) -> DataFrame:
         """``(chunk_by…, chunk_idx)`` for every chunk key either side holds."""
-        return self._layout[0].select(*self.chunk_by, "chunk_idx")
+        found = self.keys_in_chunks.select(*self.chunk_by, "chunk_idx")
+        return found if len(self.chunk_by) == len(self.keys) else found.distinct()
 
     @cached_property
     def chunks(self) -> DataFrame:
@@ -225,28 +246,19 @@ class Comparison:
         fingerprints (key included), as decimal text. A chunk matches when both
         counts and both sums are equal.
         """
-        assigned = self._layout[0]
-        per_chunk = assigned.groupBy("chunk_idx").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt", "n_multi"]])
-        plan = self.plan
-        joined = plan.join(per_chunk, "chunk_idx", "full")
-        result = joined.select(
-            "chunk_idx", *[c for c in plan.columns if c not in ("chunk_idx", "n_rows")],
-            F.coalesce("n_src", F.lit(0)).cast("long").alias("n_src"),
-            F.coalesce("n_tgt", F.lit(0)).cast("long").alias("n_tgt"),
-            F.coalesce(ch.checksum_sum("sh_src", "sl_src"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_src"),
-            F.coalesce(ch.checksum_sum("sh_tgt", "sl_tgt"), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum_tgt"),
-            F.coalesce("n_multi", F.lit(0)).cast("long").alias("n_multi_row_keys"),
+        several = (F.col("src_lo") != F.col("src_hi")) | (F.col("tgt_lo") != F.col("tgt_hi"))
+        sums = ["n_src", "n_tgt", "sh_src", "sl_src", "sh_tgt", "sl_tgt"]
+        found = ch.per_chunk(self.keys_in_chunks, self.chunk_by, *[F.sum(c).alias(c) for c in sums], F.count_if(several).alias("n_multi_row_keys"))
+        result = found.select(
+            *found.columns[:-len(sums) - 1], "n_src", "n_tgt",
+            ch.checksum_sum("sh_src", "sl_src").cast("string").alias("sum_src"),
+            ch.checksum_sum("sh_tgt", "sl_tgt").cast("string").alias("sum_tgt"), "n_multi_row_keys",
         ).withColumn("is_match", (F.col("n_src") == F.col("n_tgt")) & (F.col("sum_src") == F.col("sum_tgt")))
-        return result.persist()
+        return materialize(result)
 
     def diff_in_chunks(self) -> DataFrame:
         """The row diff with ``chunk_idx``, the chunk each key falls in."""
-        if self.chunk_by == self.keys:
-            return classify(self._layout[0], [*self.keys, "chunk_idx"])
-        d = self.diff
-        index, names = ch._renamed(self.chunk_of_key, self.chunk_by, "c")
-        return (d.join(index, ch._eq_null_safe(self.chunk_by, names), "inner").drop(*names))
+        return classify(self.keys_in_chunks, [*self.keys, "chunk_idx"])
 
     def chunked_diff(self) -> DataFrame:
         """The keyed comparison run only on keys of chunks whose counts or checksums differ.
@@ -256,28 +268,12 @@ class Comparison:
         The checksums and this comparison share the stored per-key rows, so each
         table is read once; the result equals :attr:`diff` plus ``chunk_idx``.
         """
-        bad = self.chunks_to_compare()
-        if self.chunk_by == self.keys:
-            per_key = self._layout[0].join(bad, "chunk_idx", "left_semi")
-        else:
-            bad_keys, names = ch._renamed(self.chunk_of_key.join(bad, "chunk_idx", "left_semi"), self.chunk_by, "c")
-            per_key = self.per_key.join(bad_keys, ch._eq_null_safe(self.chunk_by, names), "inner").drop(*names)
-        return classify(per_key, [*self.keys, "chunk_idx"])
+        return classify(self.keys_in_chunks.join(self.chunks_to_compare(), "chunk_idx", "left_semi"), [*self.keys, "chunk_idx"])
 
     def chunks_to_compare(self) -> DataFrame:
         """``chunk_idx`` of chunks that can hold differences: checksums differ or a key has several rows."""
         return self.chunks.where(~F.col("is_match") | (F.col("n_multi_row_keys") > 0)).select("chunk_idx")
 
-    def release(self) -> None:
-        """Drops the cached tables of this comparison once its results have been consumed."""
-        cached = [self.__dict__.get("chunks")]
-        layout_parts = self.__dict__.get("_layout")
-        if layout_parts:
-            cached += list(layout_parts)
-        for df in cached:
-            if df is not None:
-                df.unpersist()
-
     # totals -------------------------------------------------------------
     def summary(self) -> DataFrame:
         """One row: chunk counts, row counts and changes per operation, and the overall match flag.
@@ -302,6 +298,17 @@ def row_diff(source: DataFrame, target: DataFrame, keys: Sequence[str], **kwargs
     return cmp.diff.select(*cmp.keys, "op")
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows, repeats included, by number and sum of 64-bit row hashes."""
+
+    def total(df: DataFrame):
+        high, low = ch.hash_halves("_row")
+        rows = df.select(xxhash_row(df, one.columns).alias("_row"))
+        return rows.agg(F.count("*"), F.sum(high), F.sum(low)).first()
+
+    return total(one) == total(other)
+
+
 def op_counts(diff: DataFrame) -> DataFrame:
     """One row with ``n_insert``, ``n_update`` and ``n_delete``."""
     return diff.agg(*[F.count_if(F.col("op") == op).alias(f"n_{op}") for op in OPS])

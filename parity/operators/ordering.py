@@ -1,105 +1,44 @@
-"""Running totals in a global key order without moving all rows to one task.
+"""Rows in key order, spread over Spark's range partitions.
 
-``Window.orderBy`` with no partition sends every row to a single task. Instead,
-the key space is cut into ranges at cut points sampled once and fixed as
-literals; each row's range is a deterministic expression of its key, so a lost
-executor recomputes the same ranges. Totals are taken inside each range with a
-window partitioned by range, and the totals of earlier ranges (one row per
-range, a bounded table) are broadcast and added.
+``Window.orderBy`` without a partition sends every row to one task. Here Spark deals sorted rows
+to ranges, whose number follows the row count, and stores them with the number of their range. A
+row's place is its place within the range plus the rows of earlier ranges: one number for each range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parity.functions.literals import typed_lit
-from parity.session import shuffle_partitions
+from parity.session import materialize
 
 RANGE = "_range"
-#: Rows the driver may receive to place cut points: a bound set by parameter, not by data.
-MAX_SAMPLE_ROWS = 200_000
-#: Default sizing: about this many rows per key range, and no more ranges than shuffle partitions.
-ROWS_PER_RANGE = 1_000_000
+#: About this many rows to a range. A range is sorted and streamed, never held in memory.
+ROWS_PER_RANGE = 2_000_000
+_ROW_BITS = (1 << 33) - 1  # monotonically_increasing_id counts a partition's rows in its low 33 bits
 
 
-def _sort_key(row: Sequence[Any]):
-    # Nulls first, then values; Python orders str by code point, which is UTF-8 byte order.
-    return tuple((v is not None, v) for v in row)
+def in_ranges(df: DataFrame, order: Sequence[str | Column], n_ranges: int | None = None) -> DataFrame:
+    """The rows of ``df``, sorted within ranges of ``order`` and stored, with ``_range`` and their place ``_at`` in it.
 
-
-def cut_points(df: DataFrame, order_cols: Sequence[str], n_ranges: int | None = None, seed: int = 17) -> list[tuple]:
-    """Up to ``n_ranges - 1`` distinct cut tuples from a bounded sample of the keys.
-
-    Without ``n_ranges`` the number of ranges follows the row count (about
-    ``ROWS_PER_RANGE`` rows each), capped by the session's shuffle partitions.
+    ``df`` is read three times, so callers pass stored or cheap rows.
     """
-    if n_ranges is not None and n_ranges <= 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    if n_ranges is None:
-        n_ranges = min(shuffle_partitions(df.sparkSession), -(-total // ROWS_PER_RANGE))
-        if n_ranges <= 1:
-            return []
-    wanted = min(MAX_SAMPLE_ROWS, 64 * n_ranges)
-    fraction = min(1.0, wanted / total)
-    sample = df.select(*order_cols).sample(False, fraction, seed).limit(MAX_SAMPLE_ROWS).collect()
-    keys = sorted({tuple(r) for r in sample}, key=_sort_key)
-    if len(keys) <= 1:
-        return []
-    step = len(keys) / n_ranges
-    cuts = []
-    for i in range(1, n_ranges):
-        k = keys[min(len(keys) - 1, int(i * step))]
-        if not cuts or cuts[-1] != k:
-            cuts.append(k)
-    return cuts
-
-
-def range_of(df: DataFrame, order_cols: Sequence[str], cuts: Sequence[tuple]) -> Column:
-    """Number of cut tuples at or below the row's key: a binary search of literal comparisons."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c) for c in order_cols])
-    lits = [F.struct(*[typed_lit(v, types[c]).alias(c) for v, c in zip(cut, order_cols)]) for cut in cuts]
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+    n_ranges = n_ranges or 1 + df.count() // ROWS_PER_RANGE
+    dealt = df.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+    return materialize(dealt.withColumns({RANGE: F.spark_partition_id(), "_at": F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))}))
 
-    return search(0, len(cuts))
 
-
-def with_ranges(df: DataFrame, order_cols: Sequence[str], n_ranges: int | None = None) -> DataFrame:
-    cuts = cut_points(df, order_cols, n_ranges)
-    return df.withColumn(RANGE, range_of(df, order_cols, cuts))
-
-
-def range_offsets(ranged: DataFrame, weight: str, name: str) -> DataFrame:
-    """``(_range, name)``: the total ``weight`` of all earlier ranges. At most one row per range."""
-    totals = ranged.groupBy(RANGE).agg(F.sum(weight).alias("_t"))
+def with_offsets(ranged: DataFrame, total: Column, name: str) -> DataFrame:
+    """Adds ``name``: the ``total`` of all earlier ranges together. One row for each range is broadcast."""
     earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(RANGE, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).cast("long").alias(name))
+    offsets = ranged.groupBy(RANGE).agg(total.alias("_total")).select(
+        RANGE, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("long").alias(name))
+    return ranged.join(F.broadcast(offsets), RANGE)
 
 
-def running_total(df: DataFrame, order_cols: Sequence[str], weight: str, out: str = "_before",
-                  n_ranges: int | None = None) -> DataFrame:
-    """Adds ``out``: the sum of ``weight`` over all rows strictly before the row in
-    ascending ``order_cols`` order (nulls first), and ``_range``.
-
-    ``order_cols`` must identify rows. The input is read several times, so
-    callers pass a persisted or cheap DataFrame.
-    """
-    ranged = with_ranges(df, order_cols, n_ranges)
-    before = Window.partitionBy(RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
-    offsets = range_offsets(ranged, weight, "_offset")
-    return (local.join(F.broadcast(offsets), RANGE, "left")
-            .withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
-            .drop("_local", "_offset"))
+def numbered(df: DataFrame, order: Sequence[str], name: str, n_ranges: int | None = None) -> DataFrame:
+    """``df`` with ``name``: how many rows come before each one in ascending ``order``, nulls first."""
+    ranged = with_offsets(in_ranges(df, order, n_ranges), F.count("*"), "_earlier")
+    return ranged.withColumn(name, F.col("_earlier") + F.col("_at")).drop(RANGE, "_at", "_earlier")

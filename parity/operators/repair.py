@@ -17,20 +17,13 @@ from pyspark.sql import types as T
 
 from parity.functions.fingerprint import row_hash
 from parity.functions.literals import sql_literal
-from parity.operators.ordering import running_total
+from parity.operators.ordering import numbered
+from parity.operators.scope import null_safe_on
 from parity.session import materialize
 
 APPLY_ORDER = ("delete", "insert", "update")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def stage(source: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys…, op, other source columns…)`` for every key of the diff.
 
@@ -43,7 +36,7 @@ def stage(source: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
     changes = diff.select(*keys, "op")
     upserts = changes.where(F.col("op") != "delete").alias("d")
     src = source.alias("s")
-    staged = (upserts.join(src, _null_safe_on(upserts, src, keys), "left")
+    staged = (upserts.join(src, null_safe_on(upserts, src, keys), "left")
               .select(*[F.col(f"d.{k}").alias(k) for k in keys], F.col("d.op").alias("op"),
                       *[F.col(f"s.`{c}`").alias(c) for c in values]))
     if any("map<" in f.dataType.simpleString() for f in source.schema.fields):  # maps cannot be compared, their hashes can
@@ -72,7 +65,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     chosen = changes.where(F.col("op").isin(ops))
     columns = list(target.columns)
     listed = chosen.select(*keys).distinct()
-    kept = target.join(listed, _null_safe_on(target, listed, keys), "left_anti").select(*columns)
+    kept = target.join(listed, null_safe_on(target, listed, keys), "left_anti").select(*columns)
     added = chosen.where(F.col("op") != "delete").select(*columns)
     return kept.unionByName(added)
 
@@ -91,6 +84,24 @@ def apply_updates(target, changes, keys):
     return apply_changes(target, changes, keys, ("update",))
 
 
+def undo_log(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What :func:`apply_changes` will take away, to be written before it runs: ``action`` and the target's columns.
+
+    ``restore`` rows are the target's rows of changed keys, all copies; ``remove`` rows are the bare keys to insert.
+    """
+    listed = changes.select(*keys, "op").distinct()
+    held = target.join(listed, null_safe_on(target, listed, keys), "left_semi").select(F.lit("restore").alias("action"), *target.columns)
+    added = listed.where("op = 'insert'")
+    return held.unionByName(added.select(F.lit("remove").alias("action"), *keys), allowMissingColumns=True)
+
+
+def undo(repaired: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table as it was before the repair: logged keys leave, and logged rows return."""
+    listed = log.select(*keys).distinct()
+    kept = repaired.join(listed, null_safe_on(repaired, listed, keys), "left_anti").select(*repaired.columns)
+    return kept.unionByName(log.where("action = 'restore'").select(*repaired.columns))
+
+
 def with_repeats_collapsed(cmp, changes: DataFrame) -> DataFrame:
     """The change set plus an update for each key whose target holds exact repeats of the source row.
 
@@ -139,8 +150,8 @@ def repair_statements(changes: DataFrame, table: str, keys: Sequence[str], batch
     types = {f.name: f.dataType for f in changes.schema.fields}
     columns = [c for c in changes.columns if c != "op"]
     # Ranking reads its input several times, so the change set is computed once and stored.
-    ranked = running_total(materialize(changes).withColumn("_one", F.lit(1)), ["op", *keys], "_one", n_ranges=n_ranges)
-    # The running total is global; subtract each operation's start to rank within it.
+    ranked = numbered(materialize(changes), ["op", *keys], "_before", n_ranges)
+    # The number is global; subtract each operation's start to rank within it.
     starts = ranked.groupBy("op").agg(F.min("_before").alias("_op_start"))
     ranked = ranked.join(F.broadcast(starts), "op")
     ranked = ranked.withColumn("batch", (F.floor((F.col("_before") - F.col("_op_start")) / batch) + 1).cast("long"))

@@ -1,76 +1,53 @@
 """A chunked comparison that records finished work and resumes after a stop.
 
-The mismatching chunks are split into groups of consecutive chunks. Each
-group's differences are written to its own folder, marked complete by Spark's
-``_SUCCESS`` file; on restart, complete groups are skipped, so no key is lost
-or written twice. Both sides' fingerprints are first written once to the state
-folder, so every pass (and every restart) reads the same snapshot.
+Progress is kept in three places, each written as a whole. First, fingerprints for each input file
+(:mod:`parity.sources.fingerprint_store`), some terabytes at a time. Then, the keys of chunks that can differ, in
+groups of consecutive chunks whose number follows the keys. Last, each group's
+differences. A restart skips what is there, so no key is lost or written twice, and files that
+changed meanwhile start a comparison of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.operators import chunks as ch
-from parity.operators.diff import Comparison, side_aggregates, classify
-from parity.sources.publish import latest_version, publish
+from parity.operators.diff import classify
+from parity.sources.fingerprint_store import STEP_BYTES, file_states, repeated_comparison
+from parity.sources.publish import child_folders, latest_version, publish
 
+#: Keys whose differences one job finds and records.
+GROUP_KEYS = 50_000_000
 
-def _settings(cmp: Comparison) -> str:
-    """Names what is compared and how: other bounds, or changed input files, start a state of their own."""
-    spark = cmp.source.sparkSession
-    parts = [cmp.keys, cmp.chunk_by, cmp.chunk_size, sorted(cmp.ignore), str(cmp.where), cmp.lower, cmp.upper, cmp.algo]
-    for name in sorted({*cmp.source.inputFiles(), *cmp.target.inputFiles()}):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-        parts.append((name, status.getLen(), status.getModificationTime()))
-    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
+def resumable_diff(source: DataFrame, target: DataFrame, keys: Sequence[str], state: str, stop_after: int | None = None,
+                   group_keys: int = GROUP_KEYS, step_bytes: int = STEP_BYTES, **settings) -> DataFrame | None:
+    """``(keys…, op, chunk_idx)`` of both tables, read from files, computed group by group with durable progress.
 
-def resumable_diff(cmp: Comparison, state: str, n_groups: int = 8, stop_after: int | None = None) -> DataFrame:
-    """The comparison's ``(keys…, op, chunk_idx)``, computed group by group with durable progress.
-
-    ``state`` is a folder kept across restarts; in it, each comparison (its settings and the
-    state of its input files) has a folder of its own. ``stop_after``
-    stops after that many new groups (as an interruption would); calling again
-    with the same state continues. Returns the differences of all finished
-    groups, read back from the state folder.
+    ``state`` is a folder kept across restarts. ``stop_after`` stops after that many new groups (as an interruption
+    would); calling again with the same state continues. Returns the differences of all finished
+    groups, read back from the state folder, or None where there is none.
     """
-    spark = cmp.source.sparkSession
-    state = f"{state}/{_settings(cmp)}"
-    snapshot = latest_version(spark, f"{state}/snapshot")
-    if snapshot is None:
-        bad = cmp.chunks_to_compare()
-        bad_keys = cmp.chunk_of_key.join(bad, "chunk_idx", "left_semi")
-        bad_keys, names = ch._renamed(bad_keys, cmp.chunk_by, "c")
-        sides = []
-        for side, is_src in ((cmp.source, True), (cmp.target, False)):
-            fp = cmp.fingerprints(side)
-            sides.append(fp.join(bad_keys, ch._eq_null_safe(cmp.chunk_by, names), "inner").drop(*names)
-                         .withColumn("_is_src", F.lit(is_src)))
-        rows = sides[0].unionByName(sides[1]).withColumn("_group", F.pmod(F.col("chunk_idx"), F.lit(n_groups)))
-        # Ordered by group, so that reading one group skips the others' row groups.
-        snapshot = publish(rows.repartitionByRange("_group", "chunk_idx", *cmp.keys).write, f"{state}/snapshot", "parquet")
-    done = 0
-    for g in range(n_groups):
-        out = f"{state}/groups/g={g}"
-        if latest_version(spark, out) is not None:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        part = spark.read.parquet(snapshot).where(F.col("_group") == g)
-        per_key = part.groupBy(*cmp.keys, "chunk_idx").agg(*side_aggregates(F.col("_is_src"), False))
-        publish(classify(per_key, [*cmp.keys, "chunk_idx"]).write, out, "parquet")
-        done += 1
-    finished = [v for v in (latest_version(spark, f"{state}/groups/g={g}") for g in range(n_groups)) if v]
-    if not finished:
-        return None
-    return spark.read.parquet(*finished)
-
-
-def is_complete(cmp: Comparison, state: str, n_groups: int = 8) -> bool:
-    spark, state = cmp.source.sparkSession, f"{state}/{_settings(cmp)}"
-    return all(latest_version(spark, f"{state}/groups/g={g}") for g in range(n_groups))
+    spark = source.sparkSession
+    cmp = repeated_comparison(source, target, keys, f"{state}/fingerprints", step_bytes, **settings)
+    compared = (cmp.keys, cmp.chunk_by, cmp.chunk_size, sorted(cmp.ignore), str(cmp.where), cmp.lower, cmp.upper, cmp.algo,
+                sorted(file_states(source).values()), sorted(file_states(target).values()))
+    state = f"{state}/{hashlib.sha256(repr(compared).encode()).hexdigest()[:16]}"
+    if latest_version(spark, f"{state}/keys") is None:
+        found = cmp.keys_in_chunks.join(cmp.chunks_to_compare(), "chunk_idx", "left_semi")
+        groups = 1 + cmp.per_key.count() // group_keys
+        last = F.lit(cmp.chunks.agg(F.max("chunk_idx")).first()[0] or 1)
+        group = F.floor((F.col("chunk_idx") - 1) * groups / last).alias("_group")
+        publish(found.select("*", group).write.partitionBy("_group"), f"{state}/keys", "parquet")
+    done, results = 0, []
+    for folder in child_folders(spark, latest_version(spark, f"{state}/keys"), "_group="):
+        out = f"{state}/groups/{folder.rsplit('/', 1)[1]}"
+        finished = latest_version(spark, out)
+        if finished is None and done != stop_after:
+            finished = publish(classify(spark.read.parquet(folder), [*cmp.keys, "chunk_idx"]).write, out, "parquet")
+            done += 1
+        results += [finished] if finished else []
+    return spark.read.parquet(*results) if results else None

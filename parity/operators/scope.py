@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,11 @@ def check_keys(columns: Sequence[str], keys: Sequence[str]) -> list[str]:
     return keys
 
 
+def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal keys of both sides, NULL parts equal to each other."""
+    return reduce(Column.__and__, (F.equal_null(left[k], right[k]) for k in keys))
+
+
 def row_filter(df: DataFrame, where: str | Column | None) -> DataFrame:
     """Keeps rows for which the SQL predicate is true; NULL counts as false.
 

@@ -17,27 +17,27 @@ class ResidualDifferences(RuntimeError):
     """A repair left differences behind."""
 
 
-def sync_pair(source: DataFrame, target: DataFrame, keys: Sequence[str], base: str,
-              **kwargs) -> tuple[DataFrame, dict]:
-    """Repairs ``target`` from ``source`` and verifies the stored result.
-
-    Deletes, inserts and updates are applied in one pass; keys whose target
-    copies are exact repeats of the source row are reduced to one row. The
-    repaired table is written as a new version under ``base`` and read back,
-    and a second comparison of the stored table must be empty, else
-    :class:`ResidualDifferences` is raised. Returns the stored table and the
-    counts of the first comparison (plus ``n_residual``).
+def repair_part(source: DataFrame, target: DataFrame, cmp: Comparison, base: str, collapse_repeats: bool = False) -> tuple[DataFrame, dict]:
+    """Repairs what ``cmp``, a comparison of ``source`` and ``target``, finds, and verifies the stored result.
+
+    ``target`` is the whole table: rows outside the comparison's filter and bounds stay as they are, unless their key is
+    repaired. Exact repeats of other keys stay too, or leave one row with ``collapse_repeats``. The repaired table is
+    written as a new version under ``base`` and read back; a second comparison of the same part must be empty, else
+    :class:`ResidualDifferences` is raised. Returns the stored table and the keys repaired by
+    operation (plus ``n_residual``).
     """
-    cmp = Comparison(source, target, keys, **kwargs)
     cmp.store_open_keys()
     counts = op_counts(cmp.diff).collect()[0].asDict()
-    changes = materialize(repair.with_repeats_collapsed(cmp, repair.stage(cmp.source, cmp.diff, cmp.keys)))
-    # A filter or bounds narrow what is compared; the rest of the table stays as it is.
-    repaired = repair.apply_changes(align_to_source(source, target), changes, cmp.keys)
-    stored = source.sparkSession.read.parquet(publish_df(repaired, base))
-    kwargs.pop("chunk_size", None)
-    residual = Comparison(cmp.source, stored, keys, **kwargs).diff.count()
-    if residual:
-        raise ResidualDifferences(f"{residual} differences remain after the repair")
-    counts["n_residual"] = residual
+    changes = repair.stage(cmp.source, cmp.diff, cmp.keys)
+    changes = materialize(repair.with_repeats_collapsed(cmp, changes) if collapse_repeats else changes)
+    stored = source.sparkSession.read.parquet(publish_df(repair.apply_changes(align_to_source(source, target), changes, cmp.keys), base))
+    counts["n_residual"] = cmp.again(stored).diff.count()
+    if counts["n_residual"]:
+        raise ResidualDifferences(f"{counts['n_residual']} differences remain after the repair")
     return stored, counts
+
+
+def sync_pair(source: DataFrame, target: DataFrame, keys: Sequence[str], base: str,
+              **settings) -> tuple[DataFrame, dict]:
+    """Brings ``target`` in line with ``source``; see :func:`repair_part`. No compared key keeps exact repeats."""
+    return repair_part(source, target, Comparison(source, target, keys, **settings), base, collapse_repeats=True)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from parity.functions.literals import typed_tuple
 from parity.operators.diff import Comparison, op_counts
+from parity.operators.sync import repair_part
 from parity.plans.common import load, outputs
 from parity.plans.scans import normalized
 from parity.sources import reports
@@ -69,35 +70,53 @@ def _run_pair(spark: SparkSession, folder: str, entry, out: str):
     return (name, counts["n_src"], counts["n_tgt"], ops["n_insert"], ops["n_update"], ops["n_delete"])
 
 
-def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> DataFrame:
-    """Per catalog pair: scoped row counts and changes per operation.
+def _each_pair(spark: SparkSession, folder: str, job, out: str, schema: str, parallel: int) -> DataFrame:
+    """``job`` for each catalog row, several at a time from threads, so the cluster works while the driver plans.
 
-    Writes a chunk report and a row report per pair, and a list of pairs that
-    failed with their error; failed pairs have NULL counts. Up to ``parallel``
-    pairs are submitted at once from separate threads, so the cluster works on
-    several comparisons while the driver plans the next stages.
+    A pair that fails has NULLs, and is listed with its error under ``failures``, which every run writes anew.
     """
-    out = outputs(spark, "reconcile_catalog", folder)
-    entries = catalog_rows(spark, folder)
-    results, failures = {}, []
+    entries, failures = catalog_rows(spark, folder), []
+    width = schema.count(",") + 1
 
     def run(entry):
         try:
-            return entry["pair_name"], _run_pair(spark, folder, entry, out), None
+            return job(spark, folder, entry, out)
         except Exception as err:  # a bad pair is reported, the rest still run
             log.warning("pair %s failed: %s", entry["pair_name"], err)
-            return entry["pair_name"], (entry["pair_name"], None, None, None, None, None), f"{type(err).__name__}: {err}"
+            failures.append((entry["pair_name"], f"{type(err).__name__}: {err}"))
+            return (entry["pair_name"], *[None] * (width - 1))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for name, row, error in pool.map(run, entries):
-            results[name] = row
-            if error:
-                failures.append((name, error))
-    if failures:
-        publish_df(spark.createDataFrame(failures, "pair_name string, error string"), f"{out}/failures", "json")
-    return spark.createDataFrame(
-        [results[e["pair_name"]] for e in entries],
-        "pair_name string, n_src long, n_tgt long, n_insert long, n_update long, n_delete long")
+        results = list(pool.map(run, entries))
+    publish_df(spark.createDataFrame(failures, "pair_name string, error string"), f"{out}/failures", "json")
+    return spark.createDataFrame(results, schema)
+
+
+def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> DataFrame:
+    """Per catalog pair: scoped row counts and changes per operation, with a chunk report and a row report for each."""
+    return _each_pair(spark, folder, _run_pair, outputs(spark, "reconcile_catalog", folder),
+                      "pair_name string, n_src long, n_tgt long, n_insert long, n_update long, n_delete long", parallel)
+
+
+def _sync_one(spark: SparkSession, folder: str, entry, out: str) -> tuple:
+    src, cmp = load(spark, folder, entry["source_table"]), pair_comparison(spark, folder, entry)
+    tgt, column = load(spark, folder, entry["target_table"]), TEXT_TIME_COLUMNS.get(entry["target_table"])
+    unread = 0
+    if column:
+        converted = normalized(tgt, column)
+        tgt, aside = converted.where("ok").drop("ok", "raw"), converted.where("not ok").drop("ok")
+        unread = spark.read.parquet(publish_df(aside, f"{out}/{entry['pair_name']}/unconverted")).count()
+    stored, counts = repair_part(src, tgt, cmp, f"{out}/{entry['pair_name']}/repaired")
+    return (entry["pair_name"], tgt.count() + unread, counts["n_insert"], counts["n_update"], counts["n_delete"], stored.count() + unread, counts["n_residual"])
+
+
+def sync_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> DataFrame:
+    """Repairs each catalog pair's target inside its filter and bounds, and counts rows before and after.
+
+    Each repaired table is written to a new place; rows whose text time does not convert stay as they are, beside it.
+    """
+    return _each_pair(spark, folder, _sync_one, outputs(spark, "sync_catalog", folder),
+                      "pair_name string, n_before long, n_insert long, n_update long, n_delete long, n_after long, n_residual long", parallel)
 
 
 def schema_alignment_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,21 +9,26 @@ one task. Account numbers above 2^53 and microsecond times stay exact.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.operators.diff import Comparison
+from parity.functions.fingerprint import xxhash_row
+from parity.functions.literals import typed_lit
+from parity.operators.chunks import plan_chunks
+from parity.operators.diff import Comparison, classify, side_aggregates
 from parity.operators.estimate import estimate_changes
 from parity.operators.profile import key_profile
 from parity.operators.resume import resumable_diff
+from parity.operators.summaries import sketch_diff, tree_diff
+from parity.operators.sync import repair_part
 from parity.plans.chunk_sql import chunk_of_sql, chunk_plan_sql
-from parity.plans.common import keyed_diff_sql, load, outputs
+from parity.plans.common import keyed_diff_sql, lex_range_sql, load, outputs
 from parity.plans.staff import key_profile_sql, write_repeated_keys
-from parity.session import run_folder
+from parity.session import materialize, run_folder
 from parity.sources import reports
 from parity.sources.pair import align_to_source
+from parity.sources.fingerprint_store import repeated_comparison
 from parity.sources.ranges import equal_width_cuts, read_ranges
 from parity.streaming import reconcile
 
@@ -60,6 +65,16 @@ def diff_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return cmp.diff.select(*KEYS, "op")
 
 
+def ledger_tree_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger comparison by a tree of checksums: only keys below differing sums are shuffled."""
+    return tree_diff(comparison(spark, folder)).select(*KEYS, "op")
+
+
+def ledger_sketch_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger comparison by invertible sketches, as for a replica in another place."""
+    return sketch_diff(comparison(spark, folder)).select(*KEYS, "op")
+
+
 def diff_filtered_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger comparison over rows whose currency is not 'JPY', each side filtered on its own values."""
     return comparison(spark, folder, where=NOT_YEN).diff.select(*KEYS, "op")
@@ -70,7 +85,7 @@ LEDGER_NOT_YEN_DIFF_SQL = keyed_diff_sql("ledger_src", "ledger_tgt", KEYS, VALUE
 
 def chunk_plan_composite(spark: SparkSession, folder: str) -> DataFrame:
     """The source cut into chunks of at most 5000 rows along (account_no, posted_at), one account per chunk."""
-    return comparison(spark, folder).plan
+    return plan_chunks(load(spark, folder, SOURCE), CHUNK_BY, CHUNK_SIZE)
 
 
 LEDGER_PLAN_SQL = chunk_plan_sql("ledger_src", CHUNK_BY, CHUNK_SIZE)
@@ -128,15 +143,19 @@ def resume_ledger_diff(spark: SparkSession, folder: str, lower=None, stop_after:
     checkpoint folder, so a restart of the same comparison finds it; changed tables or other
     bounds are compared afresh. ``lower`` is an inclusive lower bound on (account_no, posted_at).
     """
-    if state is None:
-        state = f"{outputs(spark, 'resume_ledger_diff', folder)}/state"
-    cmp = comparison(spark, folder, lower=lower)
-    result = resumable_diff(cmp, state, stop_after=stop_after)
+    state = state or f"{outputs(spark, 'resume_ledger_diff', folder)}/state"
+    result = resumable_diff(load(spark, folder, SOURCE), load(spark, folder, TARGET), KEYS, state, stop_after=stop_after,
+                            chunk_by=CHUNK_BY, chunk_size=CHUNK_SIZE, lower=lower)
     if result is None:
-        return spark.createDataFrame([], KEY_SCHEMA.add("op", T.StringType()))
+        return spark.createDataFrame([], T.StructType([*KEY_SCHEMA.fields, T.StructField("op", T.StringType())]))
     return result.select(*KEYS, "op")
 
 
+def repeated_diff(source: DataFrame, target: DataFrame, state: str) -> DataFrame:
+    """The ledger comparison of two tables read from files; fingerprints of files seen before come from ``state``."""
+    return repeated_comparison(source, target, KEYS, state).diff.select(*KEYS, "op")
+
+
 RANGES = 8
 
 
@@ -175,3 +194,41 @@ def ledger_stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     query = reconcile.start(spark, src, target, KEYS, f"{out}/changes", f"{out}/checkpoint")
     query.awaitTermination()
     return reconcile.current_changes(spark, f"{out}/changes").select(*KEYS, "op")
+
+
+PART_FROM = ["9007199254740993", "2025-01-01 00:00:00"]
+
+
+def sync_ledger_part(spark: SparkSession, folder: str) -> DataFrame:
+    """The replica after repairing only rows that are not in yen, from the clearing account's postings of 2025 on."""
+    cmp = comparison(spark, folder, where=NOT_YEN, lower=PART_FROM)
+    return repair_part(load(spark, folder, SOURCE), load(spark, folder, TARGET), cmp, f"{outputs(spark, 'sync_ledger_part', folder)}/repaired")[0]
+
+
+def _part_synced_sql() -> str:
+    part = f"{NOT_YEN} AND {lex_range_sql(CHUNK_BY, [PART_FROM[0], f"TIMESTAMP '{PART_FROM[1]}'"], None)}"
+    same = " AND ".join(f"d.{k} = r.{k}" for k in KEYS)
+    cols = ", ".join(COLUMNS)
+    return f"""WITH d AS ({keyed_diff_sql("ledger_src", "ledger_tgt", KEYS, VALUES, part, part)})
+SELECT {cols} FROM ledger_tgt AS r WHERE NOT EXISTS (SELECT 1 FROM d WHERE {same})
+UNION ALL SELECT {cols} FROM ledger_src AS r WHERE EXISTS (SELECT 1 FROM d WHERE {same} AND d.op <> 'delete')"""
+
+
+LEDGER_PART_SYNCED_SQL = _part_synced_sql()
+
+
+def ledger_pending_or_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger comparison, with inserts marked that were recorded after the replica's last load and so will still arrive."""
+    src, tgt = load(spark, folder, SOURCE), load(spark, folder, TARGET)
+    rows = [side.select(*KEYS, xxhash_row(side, VALUES).alias("row_hash"), "recorded_at", F.lit(is_src).alias("_is_src")) for side, is_src in ((src, True), (tgt, False))]
+    recorded = F.max(F.when(F.col("_is_src"), F.col("recorded_at"))).alias("recorded_at")
+    per_key = materialize(rows[0].unionByName(rows[1]).groupBy(*KEYS).agg(*side_aggregates(F.col("_is_src"), False), recorded))
+    last_load = per_key.where("n_src > 0 and n_tgt > 0").agg(F.max("recorded_at")).first()[0]
+    after = F.col("recorded_at") > typed_lit(last_load, T.TimestampNTZType())
+    return classify(per_key, [*KEYS, "recorded_at"]).select(*KEYS, "op", ((F.col("op") == "insert") & F.coalesce(after, F.lit(False))).alias("is_pending"))
+
+
+LEDGER_PENDING_SQL = f"""WITH d AS ({LEDGER_DIFF_SQL}),
+l AS (SELECT max(recorded_at) AS last_load FROM ledger_src SEMI JOIN ledger_tgt USING ({", ".join(KEYS)}))
+SELECT d.*, d.op = 'insert' AND coalesce(s.recorded_at > (SELECT last_load FROM l), FALSE) AS is_pending
+FROM d LEFT JOIN (SELECT DISTINCT {", ".join(KEYS)}, recorded_at FROM ledger_src) AS s USING ({", ".join(KEYS)})"""

@@ -12,14 +12,15 @@ import time as _time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.functions.fingerprint import fingerprint, with_key_hash
-from parity.operators.chunks import checksum_sum, hash_halves
+from parity.functions.fingerprint import crc_row, fingerprint, with_key_hash
+from parity.operators.chunks import checksum_sum, hash_halves, plan_chunks
 from parity.operators import repair
-from parity.operators.diff import Comparison
+from parity.operators.diff import Comparison, classify, same_rows, side_aggregates
 from parity.operators.profile import key_duplicates, key_profile, repeated_keys
 from parity.operators.sync import sync_pair
 from parity.plans.chunk_sql import chunk_of_sql, chunk_plan_sql
 from parity.plans.common import diff_counts_sql, keyed_diff_sql, load, outputs
+from parity.session import materialize
 from parity.sources import reports
 from parity.sources.pair import align_to_source, paired_rows
 from parity.sources.publish import publish_df
@@ -170,7 +171,7 @@ SELECT staff_no, n_rows, n_distinct, n_distinct > 1 AS conflict FROM n JOIN d US
 # chunks --------------------------------------------------------------------
 def chunk_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The staff source cut into ranges of 1000 rows by ``staff_no``."""
-    return comparison(spark, folder).plan
+    return plan_chunks(load(spark, folder, SOURCE), KEYS, CHUNK_SIZE)
 
 
 STAFF_PLAN_SQL = chunk_plan_sql("staff_src", KEYS, CHUNK_SIZE)
@@ -357,7 +358,7 @@ STAFF_SYNCED_SQL = f"SELECT DISTINCT {', '.join(COLUMNS)} FROM staff_src"
 def transfer_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Copies the staged changes to a staging area and counts what arrived per operation."""
     _, changes = staged(spark, folder)
-    return transfer(changes, f"{outputs(spark, 'transfer_staging', folder)}/staging")
+    return transfer(materialize(changes), f"{outputs(spark, 'transfer_staging', folder)}/staging")
 
 
 STAFF_TRANSFER_COUNTS_SQL = f"SELECT op, count(*) AS n_rows FROM ({STAFF_DIFF_SQL}) AS d GROUP BY op"
@@ -398,3 +399,42 @@ def chunk_timing_report(spark: SparkSession, folder: str) -> DataFrame:
               .withColumn("elapsedmstgt", F.lit(tgt_ms).cast("long")))
     path = reports.write_json_lines(chunks, f"{outputs(spark, 'chunk_timing_report', folder)}/chunk_report")
     return spark.read.schema(chunks.schema).json(path)
+
+
+# before and after a repair ---------------------------------------------------
+def explain_staff_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column in which a staff row to update differs from its source, with both values as text."""
+    return comparison(spark, folder).explain_updates()
+
+
+STAFF_UPDATES_EXPLAINED_SQL = " UNION ".join(
+    f"SELECT s.staff_no, '{c}' AS column_name FROM staff_src AS s JOIN staff_tgt AS t ON t.staff_no = s.staff_no WHERE s.{c} IS DISTINCT FROM t.{c}"
+    for c in VALUES)
+
+
+def staff_undo_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What the repair of the staff replica deletes and overwrites, written first; then the repair is undone from it to prove it whole."""
+    cmp, out = comparison(spark, folder), outputs(spark, "staff_undo_log", folder)
+    changes = materialize(repair.stage(cmp.source, cmp.diff, KEYS))
+    log = spark.read.parquet(publish_df(repair.undo_log(cmp.target, changes, KEYS), f"{out}/log"))
+    repaired = spark.read.parquet(publish_df(repair.apply_changes(cmp.target, changes, KEYS), f"{out}/repaired"))
+    if not same_rows(repair.undo(repaired, log, KEYS), cmp.target):
+        raise RuntimeError("the log does not give back the replica")
+    return log
+
+
+STAFF_UNDO_LOG_SQL = f"""WITH d AS ({STAFF_DIFF_SQL})
+SELECT 'restore' AS action, {", ".join(COLUMNS)} FROM staff_tgt WHERE staff_no IN (SELECT staff_no FROM d)
+UNION ALL SELECT 'remove', staff_no, {", ".join("NULL" for _ in VALUES)} FROM d WHERE op = 'insert'"""
+
+
+#: The columns that a row checksum covers, in their order.
+CHECKSUM_COLUMNS = ["staff_no", "birth_date", "first_name", "last_name", "gender", "hire_date", "salary", "email", "is_active", "notes", "updated_at"]
+
+
+def staff_diff_from_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff comparison against row checksums that the source database exported, without reading the source."""
+    tgt, sums = load(spark, folder, TARGET), load(spark, folder, "staff_checksums")
+    exported = sums.where("hi_staff_no is null").select(F.col("lo_staff_no").alias("staff_no"), F.col("crc").alias("row_hash"), F.lit(True).alias("_is_src"))
+    held = tgt.select("staff_no", crc_row(tgt, CHECKSUM_COLUMNS).alias("row_hash"), F.lit(False).alias("_is_src"))
+    return classify(exported.unionByName(held).groupBy("staff_no").agg(*side_aggregates(F.col("_is_src"), False)), KEYS).select("staff_no", "op")

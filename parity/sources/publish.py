@@ -16,24 +16,30 @@ def new_version(base: str) -> str:
     return f"{base.rstrip('/')}/v={new_run_id()}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path``, the path as it knows it, and its class of paths."""
+    kind = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    name = kind(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name, kind
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders in ``path`` whose name starts with ``prefix``; none where ``path`` does not exist."""
+    fs, root, _ = file_system(spark, path)
+    found = fs.listStatus(root) if fs.exists(root) else []
+    names = (status.getPath().getName() for status in found if status.isDirectory())
+    return sorted(f"{path.rstrip('/')}/{name}" for name in names if name.startswith(prefix))
+
+
+def versions(spark: SparkSession, base: str) -> list[str]:
+    """The complete version folders under ``base``, oldest first."""
+    fs, _, kind = file_system(spark, base)
+    return [folder for folder in child_folders(spark, base, "v=") if fs.exists(kind(f"{folder}/_SUCCESS"))]
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """The newest complete version folder under ``base``, or None."""
-    fs, root, jvm = _fs(spark, base)
-    if not fs.exists(root):
-        return None
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return f"{base.rstrip('/')}/{max(names)}" if names else None
+    return next(reversed(versions(spark, base)), None)
 
 
 def publish(writer: DataFrameWriter, base: str, fmt: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.literals import literal_text, typed_lit
+from parity.functions.literals import literal_text, sql_literal, typed_lit
 
 
 def range_predicates(column: str, cuts: Sequence, quote=literal_text) -> list[str]:
@@ -32,6 +32,30 @@ def range_predicates(column: str, cuts: Sequence, quote=literal_text) -> list[st
     return preds
 
 
+def _beyond(columns: Sequence[str], values: Sequence[Column], sign: str, last: str) -> Column:
+    """SQL text: ``columns`` lie beyond ``values`` lexicographically; ``last`` compares the last column."""
+    if len(columns) == 1:
+        return F.concat(F.lit(f"{columns[0]} {last} "), values[0])
+    return F.concat(F.lit(f"({columns[0]} {sign} "), values[0], F.lit(f" OR ({columns[0]} = "), values[0], F.lit(" AND "),
+                    _beyond(columns[1:], values[1:], sign, last), F.lit("))"))
+
+
+def plan_predicates(plan: DataFrame, chunk_by: Sequence[str], dialect: str = "ansi") -> DataFrame:
+    """A chunk plan with ``predicate``, the SQL condition that reads each chunk's range from a database.
+
+    A range reaches from its chunk's first key to the next one's, the first and the last without an end, so each row
+    without NULLs in ``chunk_by`` meets exactly one. The database must compare text by its bytes.
+    """
+    *prefix, last = chunk_by
+    types = {f.name.removeprefix("lo_"): f.dataType for f in plan.schema.fields if f.name in (*prefix, f"lo_{last}")}
+    start = F.struct(*[sql_literal(F.col(name), types[c], dialect).alias(c) for c, name in zip(chunk_by, [*prefix, f"lo_{last}"])])
+    starts = plan.select((F.col("chunk_idx") - 1).alias("chunk_idx"), start.alias("_next"))
+    both = plan.withColumn("_start", F.when(F.col("chunk_idx") > 1, start)).join(starts, "chunk_idx", "left")
+    ends = [_beyond(chunk_by, [F.col(side)[c] for c in chunk_by], sign, end) for side, sign, end in (("_start", ">", ">="), ("_next", "<", "<"))]
+    text = F.concat_ws(" AND ", *ends)
+    return both.withColumn("predicate", F.when(text == "", F.lit("1 = 1")).otherwise(text)).drop("_start", "_next")
+
+
 def range_index(column: str, cuts: Sequence, dtype: T.DataType | None = None) -> Column:
     """1-based number of the range holding each row (NULLs in range 1)."""
     idx = F.lit(1)

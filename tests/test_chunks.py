@@ -1,9 +1,12 @@
+import random
+
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from parity.operators.chunks import plan_chunks
+from parity.operators.chunks import place, plan_chunks
 from parity.operators.diff import Comparison
-from parity.operators.ordering import running_total
+from parity.operators.ordering import numbered
 from parity.plans.chunk_sql import chunk_plan_sql
 from tests.helpers import frame
 
@@ -26,14 +29,33 @@ def test_equal_chunk_keys_share_a_chunk(spark):
     assert [r["chunk_idx"] for r in plan] == [1, 2, 3, 4]
 
 
-def test_running_total_across_ranges(spark):
-    df = spark.createDataFrame([(k, (k * 7) % 5) for k in range(500)], "k long, w long")
-    got = {r["k"]: r["_before"] for r in running_total(df, ["k"], "w", n_ranges=6).collect()}
-    acc, want = 0, {}
-    for k in range(500):
-        want[k] = acc
-        acc += (k * 7) % 5
-    assert got == want
+def test_numbers_across_ranges(spark):
+    df = spark.createDataFrame([((k * 7) % 500, "x") for k in range(500)], "k long, x string").repartition(5)
+    assert all(r["place"] == r["k"] for r in numbered(df, ["k"], "place", n_ranges=6).collect())
+    assert numbered(df.where("false"), ["k"], "place").count() == 0
+
+
+@pytest.mark.parametrize("size, n_ranges", [(1, 9), (4, 30), (50, 13)])
+def test_placement_across_ranges(spark, size, n_ranges):
+    """Small ranges, so that accounts, chunks and keys of several rows run over their ends."""
+    rng = random.Random(size)
+    rows = [(rng.choice([None, "a", "b", "b", "b", "c"]), rng.choice([None, *range(12)]), k, rng.choice([0, 0, 1, 1, 2])) for k in range(300)]
+    keyed = spark.createDataFrame(rows, "g string, t long, k long, n_src long").repartition(3)
+    got = {r.k: r.chunk_idx for r in place(keyed, ["g", "t"], size, n_ranges).collect()}
+
+    def order(g, t):
+        return (g is not None, g or ""), (t is not None, t or 0)
+
+    totals, chunks, before, prefix = {}, {}, 0, ()
+    for g, t, _, n in rows:
+        totals[order(g, t)] = totals.get(order(g, t), 0) + n
+    for key in sorted(totals):
+        before = before if key[0] == prefix else 0
+        prefix = key[0]
+        if totals[key]:
+            chunks.setdefault((prefix, before // size), len(chunks) + 1)
+        totals[key], before = max(1, len(chunks)), before + totals[key]
+    assert got == {k: totals[order(g, t)] for g, t, k, _ in rows}
 
 
 def test_plan_matches_rank_definition_with_prefix_restart(spark):
@@ -67,11 +89,3 @@ def test_checksums_do_not_depend_on_order_or_partitioning(spark):
     assert a.chunks.where(~F.col("is_match")).count() == 0
     b = Comparison(frame(spark, rows), frame(spark, rows + [rows[3]]), ["k"], chunk_size=10)
     assert b.chunks.where(~F.col("is_match")).select("chunk_idx").collect()[0][0] == 1
-
-
-def test_release_drops_cached_tables(spark):
-    src = frame(spark, [(k, "a", "b") for k in range(30)])
-    cmp = Comparison(src, src, ["k"], chunk_size=7)
-    assert cmp.chunks.count() == 5
-    cmp.release()
-    assert not cmp.plan.is_cached and not cmp.chunks.is_cached

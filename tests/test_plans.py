@@ -17,15 +17,12 @@ def test_row_diff_plan_is_one_aggregate_without_python_or_cartesian(spark, tmp_p
     assert "ReadSchema: struct<k:bigint,a:string>" in text
 
 
-def test_chunk_windows_are_partitioned(spark):
+def test_placing_keys_shuffles_once(spark):
     src = frame(spark, [(k, "a", "b") for k in range(100)])
     cmp = Comparison(src, src, ["k"], chunk_size=10, n_ranges=4)
-    cmp.chunks.count()
-    assigned = cmp._layout[0]
-    text = assigned._jdf.queryExecution().optimizedPlan().toString()
-    for line in text.splitlines():
-        if "Window [" in line and "windowspecdefinition(k" in line:
-            raise AssertionError(f"window over table rows without a partition: {line}")
+    for df in (cmp.diff_in_chunks(), cmp.chunked_diff()):
+        text = plan_text(df)  # the stored rows; only sums of ranges and chunks move
+        assert "hashpartitioning(k" not in text and "rangepartitioning" not in text and "SortMergeJoin" not in text
 
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
