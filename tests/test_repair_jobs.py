@@ -11,6 +11,8 @@ from parity.operators.chunks import plan_chunks
 from parity.operators.diff import Comparison, same_rows
 from parity.operators.sync import repair_part
 from parity.plans import catalog, ledger, report_jobs, scans, staff
+from parity.plans.common import outputs
+from parity.sources.publish import latest_version
 from parity.sources.ranges import plan_predicates
 from tests.helpers import frame
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
@@ -103,3 +105,13 @@ def test_catalog_sync(spark, folder):
     for r in catalog.sync_catalog(spark, path).collect():
         assert (r.n_insert, r.n_update, r.n_delete, r.n_residual) == (*compared[r.pair_name][3:], 0)
         assert r.n_after <= r.n_before + r.n_insert
+
+
+def test_failures_are_those_of_the_last_run(spark, sf0001, monkeypatch):
+    def failures():
+        return spark.read.schema("pair_name string").json(latest_version(spark, f"{outputs(spark, 'reconcile_catalog', sf0001)}/failures")).count()
+
+    monkeypatch.setattr(catalog, "_run_pair", lambda *args: 1 / 0)
+    assert catalog.reconcile_catalog(spark, sf0001).where("n_src is null").count() == failures() == 6
+    monkeypatch.setattr(catalog, "_run_pair", lambda spark, folder, entry, out: (entry["pair_name"], 1, 1, 0, 0, 0))
+    assert catalog.reconcile_catalog(spark, sf0001).where("n_src is null").count() == failures() == 0
