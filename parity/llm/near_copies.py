@@ -6,10 +6,12 @@ that has it. Each dart belongs to one coordinate of the signature, where the low
 texts agree in a coordinate as often as their weighted Jaccard similarity says. Only columns that
 lie low need a look, so long texts cost little more than one pass.
 
-Texts that agree in a whole band of coordinates are compared by one byte of each coordinate. Where
-these tell clearly whether the texts have the wanted similarity, that settles it; all other pairs are
-compared by their runs of words. Linked texts form a class. Of equal texts, a block of texts sends on
-one for all; every different text meets all others of its bands.
+Different texts that agree in a whole band of coordinates are candidates. Groups of them may be of any size, so
+they do not leave a task as pairs. First each text is compared with one other, the pivot that it shares most bands with; that joins most
+classes, and groups of one class are done. The texts of the others meet in tasks, large groups in blocks, and only
+links come out, fewer than there are texts.
+
+One byte of each coordinate tells most pairs' similarity clearly enough; all others are compared by their runs of words.
 
 Defined results: texts of fewer than ``words`` words are one run, those without words all equal; a
 null ``doc_id`` counts as the largest id; equal rows get equal classes; other columns are ignored.
@@ -17,22 +19,23 @@ null ``doc_id`` counts as the largest id; equal rows get equal classes; other co
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parity.llm import packed, text as t
+from parity.llm import text as t
 from parity.llm.components import components
 
 BANDS, BAND_ROWS = 32, 5
 COORDINATES = BANDS * BAND_ROWS
 #: The estimate's standard error is about 0.03 at 0.8; only pairs this far from the wanted similarity are settled by it.
 DOUBT = 0.13
-BLOCK_PLACES = 1 << 18
-
-PLACE = np.dtype([("key", np.uint64), ("rank", np.int64), ("row", np.int64), ("text", np.int64), ("seen", np.uint8, COORDINATES)])
-EDGE = np.dtype([("rank", np.int64), ("row", np.int64), ("rank2", np.int64), ("row2", np.int64)])
+#: Texts of a group that meet in one task; of a larger group, every two blocks of this size do.
+BLOCK_TEXTS = 1024
+_SIGNED = pa.schema([("content", pa.int64()), ("seen", pa.binary(COORDINATES)), ("keys", pa.list_(pa.int64()))])
 
 
 def _uniform(h: np.ndarray) -> np.ndarray:
@@ -78,12 +81,6 @@ def _units(piece: t.Piece, words: int) -> tuple[np.ndarray, np.ndarray]:
     return t.mix(runs + occurrence.astype(np.uint64)), text
 
 
-def _signed(batches, words: int):
-    """Pieces with their texts' signatures, as bits."""
-    for piece in t.pieces(batches):
-        yield piece, signatures(*_units(piece, words), len(piece.batch)).view(np.uint64)
-
-
 def _bands(signature: np.ndarray) -> np.ndarray:
     keys = np.zeros((len(signature), BANDS), np.uint64)
     for i in range(BAND_ROWS):
@@ -91,51 +88,19 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return t.mix(keys + np.arange(BANDS, dtype=np.uint64))
 
 
-def _estimate(seen: np.ndarray, one: np.ndarray) -> np.ndarray:
-    share = np.count_nonzero(seen == one, axis=-1) / COORDINATES
-    return (share - 1 / 256) / (1 - 1 / 256)
-
-
-def _edges(places: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    edges = np.empty(len(a), EDGE)
-    edges["rank"], edges["row"], edges["rank2"], edges["row2"] = places["rank"][a], places["row"][a], places["rank"][b], places["row"][b]
-    return np.unique(edges)
-
-
-def _join_equal(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges between equal texts of one band, and the first of each, sorted by band."""
-    places = places[np.lexsort((places["row"], places["rank"], places["text"], places["key"]))]
-    new = np.append(True, (places["key"][1:] != places["key"][:-1]) | (places["text"][1:] != places["text"][:-1]))[:len(places)]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    return _edges(places, np.flatnonzero(~new), first[~new]), places[new]
-
-
-def _link(places: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that connect what is clearly alike within each band, and the pairs in doubt between what they leave apart."""
-    equal, places = _join_equal(places)
-    cuts = np.flatnonzero(np.append(True, places["key"][1:] != places["key"][:-1])[:len(places)])
-    linked, doubtful = [np.zeros((2, 0), int)], [np.zeros((2, 0), int)]
-    for first, last in zip(cuts, np.append(cuts[1:], len(places))):
-        seen, unseen, group = places["seen"], np.arange(first, last), np.arange(first, last)
-        while len(unseen) > 1:
-            head, unseen, waiting = unseen[0], unseen[1:], [unseen[0]]
-            while waiting and len(unseen):
-                one = waiting.pop()
-                estimate = _estimate(seen[unseen], seen[one])
-                found = estimate >= similarity + DOUBT
-                group[unseen[found] - first] = head
-                linked.append(np.stack([unseen[found], np.full(np.count_nonzero(found), head)]))
-                waiting.extend(unseen[found])
-                doubt = unseen[~found & (estimate > similarity - DOUBT)]
-                if len(doubt):
-                    doubtful.append(np.stack([doubt, np.full(len(doubt), one)]))
-                unseen = unseen[~found]
-        if len(doubtful) > 1:  # a later text may have connected the two
-            a, b = np.concatenate(doubtful[1:], axis=1)
-            own = a >= first
-            apart = ~own | (group[np.where(own, a - first, 0)] != group[np.where(own, b - first, 0)])
-            doubtful[1:] = [np.stack([a[apart], b[apart]])]
-    return np.concatenate([equal, _edges(places, *np.concatenate(linked, axis=1))]), _edges(places, *np.concatenate(doubtful, axis=1))
+def signed(docs: DataFrame, words: int) -> DataFrame:
+    """``content, seen, keys``: one byte of each coordinate of a text's signature, and a key for each band."""
+
+    def found(batches):
+        for piece in t.pieces(batches):
+            content, first = np.unique(piece.column("content"), return_index=True)
+            signature = signatures(*_units(piece, words), len(piece.batch)).view(np.uint64)[first]
+            seen = (t.mix(signature) & np.uint64(255)).astype(np.uint8)
+            keys = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * BANDS, pa.int32()), pa.array(_bands(signature).view(np.int64).ravel()))
+            seen = pa.Array.from_buffers(pa.binary(COORDINATES), len(first), [None, pa.py_buffer(np.ascontiguousarray(seen))])
+            yield pa.RecordBatch.from_arrays([pa.array(content), seen.cast(pa.binary()), keys], names=_SIGNED.names)
+
+    return docs.mapInArrow(found, "content long, seen binary, keys array<long>")
 
 
 def similarities(batch: pa.RecordBatch, words: int) -> np.ndarray:
@@ -158,58 +123,121 @@ def similarities(batch: pa.RecordBatch, words: int) -> np.ndarray:
     return both / (sizes[0] + sizes[1] - both)
 
 
-def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """``rank, row, rank2, row2``: enough links between near copies to connect each class."""
-    bits = packed.bucket_bits(docs.sparkSession)
-    schema = "rank long, row long, rank2 long, row2 long"
-
-    def keys(batches):
-        for _, signature in _signed(batches, words):
-            yield _bands(signature).ravel(), np.repeat(np.arange(len(signature)), BANDS)
-
-    shared = packed.shared_keys(docs.select("text"), keys)
-
-    def places(batches):
-        for piece, signature in _signed(batches, words):
-            band = _bands(signature)
-            text, number = np.nonzero(shared.may_hold(band))
-            out = np.empty(len(text), PLACE)
-            out["key"], out["seen"] = band[text, number], (t.mix(signature) & np.uint64(255)).astype(np.uint8)[text]
-            out["rank"], out["row"], out["text"] = (piece.column(name)[text] for name in ("rank", "row", "content"))
-            yield (out,)
-
-    def local(batches):
-        for (found,) in packed.blocks(places(batches), BLOCK_PLACES):
-            edges, rest = _join_equal(found)
-            yield packed.tagged(packed.scatter(rest, rest["key"], bits), 0)
-            yield packed.tagged(packed.scatter(edges, edges["row"].astype(np.uint64), 4), 1)
-
-    def meet(group: pa.Table) -> pa.Table:
-        edges, doubtful = map(_table, _link(packed.gather(group, PLACE), similarity))
-        return pa.concat_tables([part.append_column("sure", pa.array(np.full(len(part), sure))) for part, sure in ((edges, True), (doubtful, False))])
-
-    def unpacked(batches):
-        for batch in batches:
-            yield from _table(packed.gather(pa.Table.from_batches([batch]), EDGE)).to_batches()
+def _same_bytes(batches):
+    """Adds the share of coordinates in which ``seen`` and ``seen2`` agree, less those that do by chance."""
+    for batch in batches:
+        one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("seen", "seen2"))
+        share = (one == two).mean(axis=1) if len(batch) else np.zeros(0)
+        yield pa.RecordBatch.from_arrays([batch.column("content"), batch.column("pivot"), pa.array((share - 1 / 256) / (1 - 1 / 256))], names=["content", "pivot", "alike"])
+
+
+def near_pairs(pairs: DataFrame, texts: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Those of ``pairs(content, pivot)`` that have the wanted similarity."""
+
+    def both(found: DataFrame, side: DataFrame, value: str) -> DataFrame:
+        return found.join(side, "content").join(side.toDF("pivot", f"{value}2"), "pivot")
+
+    told = both(pairs, texts.select("content", "seen"), "seen").mapInArrow(_same_bytes, "content long, pivot long, alike double")
+    told = told.where(F.col("alike") > similarity - DOUBT).checkpoint()
+    doubtful = told.where(F.col("alike") < similarity + DOUBT).select("content", "pivot")
+    ends = doubtful.select(F.explode(F.array("content", "pivot")).alias("row")).distinct().withColumn("spans", F.lit(True))
+    held = t.with_spans(docs.select(F.col("content").alias("row"), F.col("content").alias("own"), "text"), ends).where("spans").select(F.col("own").alias("content"), "text")
 
     def compared(batches):
         for batch in batches:
             if len(batch):
-                yield batch.filter(pa.array(similarities(batch, words) >= similarity)).select(EDGE.names)
+                yield batch.filter(pa.array(similarities(batch, words) >= similarity)).select(["content", "pivot"])
+
+    exact = both(doubtful, held.dropDuplicates(["content"]), "text").mapInArrow(compared, "content long, pivot long")
+    return told.where(F.col("alike") >= similarity + DOUBT).select("content", "pivot").unionByName(exact)
+
+
+def with_classes(places: DataFrame, classes: DataFrame) -> DataFrame:
+    """``places`` with ``class``: a text without links is a class of its own."""
+    return places.join(classes.toDF("content", "class"), "content", "left").withColumn("class", F.coalesce("class", "content"))
+
+
+def open_groups(placed: DataFrame) -> DataFrame:
+    """For each band key with texts of several classes: their number ``n``, and as ``pivot`` the text that shares most bands with others."""
+    pivot = F.min(F.struct(-F.col("bands"), "content")).alias("first")
+    groups = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), pivot)
+    return groups.where("low < high").select("key", "n", F.col("first.content").alias("pivot"))
 
-    sent = docs.withColumn("content", F.xxhash64("text")).mapInArrow(local, packed.SCHEMA + ", kind int").checkpoint()
-    across = sent.where("kind = 0").select("bucket", "records").groupBy("bucket").applyInArrow(meet, schema + ", sure boolean").checkpoint()
-    pair = F.struct(*EDGE.names).alias("pair")
-    ends = across.where("not sure").select(pair).distinct().select("pair", F.explode(F.array("pair.row", "pair.row2")).alias("row"))
-    marks = ends.groupBy("row").agg(F.collect_list("pair").alias("spans"))
-    texts = t.with_spans(docs.select("row", "text", F.col("row").alias("own")), marks).where("spans is not null").select("own", "text", F.explode("spans").alias("pair"))
-    pairs = texts.groupBy("pair").agg(*(F.max(F.when(F.col("own") == F.col(f"pair.{end}"), F.col("text"))).alias(name) for end, name in (("row", "text"), ("row2", "text2"))))
-    near = pairs.select("pair.*", "text", "text2").mapInArrow(compared, schema)
-    return across.where("sure").drop("sure").unionByName(near).unionByName(sent.where("kind = 1").select("records").mapInArrow(unpacked, schema))
 
+def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of ``others`` shares with ``one``, all sorted and without repeats."""
+    values = np.concatenate(others)
+    place = np.minimum(np.searchsorted(one, values), len(one) - 1)
+    return np.add.reduceat(one[place] == values, np.cumsum([0, *map(len, others[:-1])]))
 
-def _table(edges: np.ndarray) -> pa.Table:
-    return pa.table({name: np.ascontiguousarray(edges[name]) for name in EDGE.names})
+
+def group_links(group: pa.Table, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the classes of one group, or of two of its blocks.
+
+    Texts that share several bands meet in several groups; runs of words are compared in the first of them alone.
+    """
+    content, own, part = (group.column(name).to_numpy() for name in ("content", "class", "part"))
+    seen = np.frombuffer(b"".join(group.column("seen").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    keys = group.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    units = [np.frombuffer(u, np.uint64) for u in group.column("units").to_pylist()]
+    sizes, key, own, links = np.array([len(u) for u in units]), group.column("key")[0].as_py(), own.copy(), []
+    across = part.min() != part.max()
+    for i in range(len(own) - 1):
+        apart = i + 1 + np.flatnonzero((own[i + 1:] != own[i]) & (part[i + 1:] != part[i] if across else True))
+        share = ((seen[apart] == seen[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+        near, doubt = apart[share >= similarity + DOUBT], apart[abs(share - similarity) < DOUBT]
+        same = keys[doubt] == keys[i]
+        doubt = doubt[keys[i][same.argmax(axis=1)] == key]
+        if len(doubt):
+            both = _common(units[i], [units[j] for j in doubt])
+            near = np.append(near, doubt[both >= similarity * (sizes[i] + sizes[doubt] - both)])
+        for j in near:
+            if own[j] != own[i]:
+                links.append((int(content[i]), int(content[j])))
+                own[own == own[j]] = own[i]
+    return links
+
+
+def links_within(places: DataFrame, texts: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``content, pivot``: links between the classes of each group of ``places(key, n, content, class)``."""
+    wanted = places.select(F.col("content").alias("row")).distinct().withColumn("spans", F.lit(True))
+    held = t.with_spans(docs.select(F.col("content").alias("row"), F.col("content").alias("own"), "text"), wanted).where("spans")
+
+    def run_hashes(batches):
+        for piece in t.pieces(batches):
+            units, row = _units(piece, words)
+            order = np.lexsort((units, row))
+            bounds = np.searchsorted(row[order], np.arange(len(piece.batch) + 1))
+            data = units[order]
+            yield pa.RecordBatch.from_arrays([piece.batch.column("own"), pa.array([data[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["content", "units"])
+
+    runs = held.select("own", "text").dropDuplicates(["own"]).mapInArrow(run_hashes, "content long, units binary")
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    part = F.pmod(F.xxhash64("content"), blocks)
+    met = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(other, "part").alias("low"), F.greatest(other, "part").alias("high")))
+    rows = places.withColumn("part", part).withColumn("met", F.explode(met)).join(texts, "content").join(runs, "content")
+
+    def linked(group: pa.Table) -> pa.Table:
+        one, other = zip(*group_links(group, similarity) or [(None, None)])
+        return pa.table({"content": pa.array(one, pa.int64()), "pivot": pa.array(other, pa.int64())}).drop_null()
+
+    return rows.groupBy("key", "met").applyInArrow(linked, "content long, pivot long")
+
+
+def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``node, component`` of different texts (by the hash ``content``) that are near copies, without each class's smallest."""
+    texts = signed(docs.select("content", "text"), words).checkpoint()
+    places = texts.select("content", F.explode("keys").alias("key")).distinct()
+    shared = places.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
+    bands = F.count("*").over(Window.partitionBy("content"))
+    places = places.join(shared, "key", "left_semi").select("key", "content", bands.alias("bands")).checkpoint()
+    texts = texts.join(places.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]).checkpoint()
+    met = places.join(open_groups(places.withColumn("class", F.col("content"))), "key").where("content != pivot").groupBy("content", "pivot").agg(F.count("*").alias("n"))
+    pairs = met.groupBy("content").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+    links = near_pairs(pairs, texts, docs, words, similarity).checkpoint()
+    placed = with_classes(places, components(links.toDF("a", "b")))
+    rest = placed.join(open_groups(placed).select("key", "n"), "key").select("key", "n", "content", "class").checkpoint()
+    return components(links.unionByName(links_within(rest, texts, docs, words, similarity)).toDF("a", "b"))
 
 
 def near_copy_classes(docs: DataFrame, words: int = 5, similarity: float = 0.8, keep: list[str] | None = None) -> DataFrame:
@@ -219,10 +247,13 @@ def near_copy_classes(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     ``doc_id`` of its class of near copies, and ``first`` tells the text that has it. Only equal
     rows share ``row``.
     """
-    rows = t.ranked(docs).select("rank", "row", "text")
-    links = near_copy_links(rows, words, similarity)
-    found = components(links.select(F.struct("rank", "row").alias("a"), F.struct(F.col("rank2").alias("rank"), F.col("row2").alias("row")).alias("b")))
-    found = found.select(F.col("node.row").alias("row"), F.col("component.rank").alias("class_id")).distinct()
+    rows = t.ranked(docs).select("rank", "row", "text", F.xxhash64("text").alias("content"))
+    classes = near_copy_links(rows, words, similarity).toDF("content", "class")
+    node = F.struct("rank", "row")
+    known = rows.select("rank", "row", "content").distinct().join(classes, "content", "left").select("rank", "row", F.coalesce("class", "content").alias("class"))
+    known = known.checkpoint()
+    firsts = known.groupBy("class").agg(F.min(node).alias("least"), F.count("*").alias("n")).where("n > 1")
+    found = known.join(firsts, "class").where(node != F.col("least")).select("row", F.col("least.rank").alias("class_id"))
     keyed = docs.select(F.struct(*(docs[c] for c in keep or docs.columns)).alias("doc"), docs["doc_id"].alias("id"), t.row_key(docs).alias("row"))
     class_id = F.when(F.col("class_id").isNull(), F.col("id")).when(F.col("class_id") < t.NO_ID, F.col("class_id"))
     return keyed.join(found, "row", "left").select("doc", "row", class_id.alias("class_id"), F.isnull("class_id").alias("first"))
