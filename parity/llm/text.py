@@ -8,6 +8,7 @@ one text is never cut.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 18
+LONG_BYTES = 256
 NO_ID = 2**63 - 1
 
 IS_WORD = np.ones(256, np.uint8)
@@ -45,11 +47,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each ``data[start:end]``, the same wherever the bytes stand."""
+    """A 64-bit hash of each ``data[start:end]``, the same wherever the bytes stand.
+
+    It is a polynomial modulo 2**64, which some pairs of long regular strings defeat whatever the base; long ones are hashed otherwise.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
     inverse = powers(_BASE_INVERSE, len(data) + 1)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_BYTES):
+        hashes[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def fixed_hashes(data: np.ndarray, n: int) -> np.ndarray:

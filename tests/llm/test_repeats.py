@@ -85,3 +85,15 @@ def test_suffix_order_matches_sorting():
     for a, b, n in zip(got, got[1:], common[1:]):
         shared = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         assert n == shared
+
+
+def test_regular_long_words_have_different_hashes():
+    import numpy as np
+
+    from parity.llm.text import span_hashes
+
+    for bits in range(6, 13):  # each word's letters tell whether the number of ones in their place is odd
+        odd = np.array([i.bit_count() & 1 for i in range(1 << bits)], np.uint8)
+        data = np.concatenate([97 + odd, 98 - odd, 97 + odd])
+        one, other, again = span_hashes(data, np.arange(3) << bits, np.arange(1, 4) << bits)
+        assert one == again != other
