@@ -163,13 +163,12 @@ class ContextTree:
         return sum(np.log2(self.chance(runs, bit, 0.5 if longer is None else longer[:, bit])) for bit in range(8))
 
 
-def run_values(docs: DataFrame, often: int) -> tuple[DataFrame, np.ndarray]:
+def run_values(docs: DataFrame, often: int, bits: int) -> tuple[DataFrame, np.ndarray]:
     """The log2 probability of each run in ``docs(text, learnt)``, as the texts with ``learnt`` lead to expect.
 
-    Gives packed ``VALUE`` records by key range, and those of runs seen more than ``often`` times.
+    Gives packed ``VALUE`` records by key range (``bits``), and those of runs seen more than ``often`` times.
     """
     spark = docs.sparkSession
-    bits = packed.bucket_bits(spark)
 
     def count(batches):
         def parts():
@@ -250,8 +249,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     text and its end, ``base_score`` that of its words one by one, by their counts in the corpus.
     """
     spark = docs.sparkSession
-    bits = packed.bucket_bits(spark)
     rows = docs.select(docs["doc_id"], docs[held_out].alias("held_out"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    bits = packed.range_bits(rows)
     corpus = rows.where("not held_out").select("text")
 
     def words_of(piece):
@@ -284,7 +283,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     table = counts.select("records").mapInArrow(frequent, "key long, n long").toArrow()
     common = np.sort(_packed(COUNT, table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()), order="key")
-    values, runs_held = run_values(rows.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("learnt")), size // RUN_RESOLUTION)
+    values, runs_held = run_values(rows.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("learnt")), size // RUN_RESOLUTION, bits)
     shared = spark.sparkContext.broadcast((common, runs_held))
 
     def score(batches):

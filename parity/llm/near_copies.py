@@ -160,14 +160,14 @@ def similarities(batch: pa.RecordBatch, words: int) -> np.ndarray:
 
 def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """``rank, row, rank2, row2``: enough links between near copies to connect each class."""
-    bits = packed.bucket_bits(docs.sparkSession)
+    bits = packed.range_bits(docs)
     schema = "rank long, row long, rank2 long, row2 long"
 
     def keys(batches):
         for _, signature in _signed(batches, words):
             yield _bands(signature).ravel(), np.repeat(np.arange(len(signature)), BANDS)
 
-    shared = packed.shared_keys(docs.select("text"), keys)
+    shared = packed.shared_keys(docs.select("text"), keys, bits)
 
     def places(batches):
         for piece, signature in _signed(batches, words):

@@ -3,8 +3,8 @@
 A corpus has about as many windows as words. One Spark row for each costs far more than its
 eight bytes, so tasks sort their records by key range and hand Spark one row for each range:
 ``bucket`` and the records' bytes. Spark shuffles and groups by ``bucket``; each group is
-one key range, whose size follows the number of buckets, which follows the session's shuffle
-partitions. Keys are mixed 64-bit hashes, so ranges hold about equally many; callers send each
+one key range. The number of ranges follows the bytes of text, so that a range has about the
+same size in every corpus, however its rows are dealt to tasks. Keys are mixed 64-bit hashes, so ranges hold about equally many; callers send each
 key once or twice from a block, so no frequent key fills its range.
 """
 
@@ -14,17 +14,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_RECORDS = 2 << 20
+RANGE_BYTES = 2 << 20
 FILTER_BITS = 28
 SCHEMA = "bucket int, records binary"
 _ARROW = pa.schema([("bucket", pa.int32()), ("records", pa.binary())])
 
 
-def bucket_bits(spark: SparkSession) -> int:
-    """Four buckets or more for each shuffle partition."""
-    return max(4, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+def range_bits(docs: DataFrame) -> int:
+    """How many leading bits of a key tell its range: one range for about ``RANGE_BYTES`` of ``docs.text``, 16 or more."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(FILTER_BITS - 3, max(4, (size // RANGE_BYTES).bit_length()))
 
 
 def pack(data: bytes) -> bytes:
@@ -40,11 +43,10 @@ def scatter(records: np.ndarray, keys: np.ndarray, bits: int) -> pa.RecordBatch:
     """``records`` by the leading ``bits`` of their keys."""
     bucket = (keys >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange((1 << bits) + 1, dtype=np.int64))
-    used = np.flatnonzero(np.diff(cuts))
-    data, width = records[order].tobytes(), records.dtype.itemsize
-    return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), pa.array([pack(data[cuts[i] * width:cuts[i + 1] * width]) for i in used], pa.binary())], schema=_ARROW)
+    bucket, records = bucket[order], records[order]
+    first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+    parts = [pack(records[low:high].tobytes()) for low, high in zip(first, np.append(first[1:], len(bucket)))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), pa.array(parts, pa.binary())], schema=_ARROW)
 
 
 def tagged(batch: pa.RecordBatch, kind: int) -> pa.RecordBatch:
@@ -84,14 +86,12 @@ class KeyFilter:
         return (self.bits.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def shared_keys(docs: DataFrame, keys_of: Callable[[Iterator], Iterator[tuple[np.ndarray, np.ndarray]]]) -> KeyFilter:
+def shared_keys(docs: DataFrame, keys_of: Callable[[Iterator], Iterator[tuple[np.ndarray, np.ndarray]]], bits: int) -> KeyFilter:
     """Counts keys over all of ``docs`` and remembers those of several texts.
 
     ``keys_of`` turns Arrow batches into pairs of arrays: keys, and the number of each key's
-    text. Of a key, its range and 32 more bits are counted.
+    text. Of a key, its range (``bits``) and 32 more bits are counted.
     """
-    spark = docs.sparkSession
-    bits = bucket_bits(spark)
 
     def counted(batches):
         numbered, texts = [], 0
@@ -120,7 +120,7 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[Iterator], Iterator[tuple[np
     filled = np.zeros((1 << bits, width), np.uint8)
     for bucket, data in zip(found.column("bucket").to_pylist(), found.column("records").to_pylist()):
         filled[bucket] = np.frombuffer(data, np.uint8)
-    return KeyFilter(spark.sparkContext.broadcast(filled.ravel()))
+    return KeyFilter(docs.sparkSession.sparkContext.broadcast(filled.ravel()))
 
 
 def _per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +171,7 @@ def settle_equal_keys(places: np.ndarray, length: int) -> tuple[np.ndarray, np.n
     return runs(gone["row"], gone["at"], gone["at"] + length), places[~late]
 
 
-def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndarray]], kind: np.dtype, settle: Callable,
+def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndarray]], kind: np.dtype, bits: int, settle: Callable,
                settle_last: Callable | None = None, size: int = BLOCK_RECORDS) -> DataFrame:
     """``row, spans``: merged intervals of what smaller ranks have too.
 
@@ -179,8 +179,6 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
     records left. Tasks settle what they can within a block, so that a key of a third of all
     texts still leaves each block as one place; what is left of each key range then meets.
     """
-    bits = bucket_bits(docs.sparkSession)
-
     def by_row(marks):
         return scatter(marks, np.ascontiguousarray(marks["row"]).view(np.uint64), bits)
 
@@ -193,11 +191,11 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
 
     def meet(group: pa.Table) -> pa.Table:
         marks = (settle_last or settle)(gather(group, kind))[0]
-        return pa.table([pa.array([0], pa.int32()), pa.array([marks.tobytes()], pa.binary())], schema=_ARROW)
+        return pa.table([pa.array([0], pa.int32()), pa.array([pack(marks.tobytes())], pa.binary())], schema=_ARROW)
 
     def sent_by_row(batches):
         """Joins the marks of all key ranges of a task first: one block for each pair of ranges would be far too many."""
-        found = ((np.frombuffer(data, MARK),) for batch in batches for data in batch.column("records").to_pylist() if data)
+        found = ((np.frombuffer(unpack(data), MARK),) for batch in batches for data in batch.column("records").to_pylist())
         for (marks,) in blocks(found):
             yield by_row(marks)
 
@@ -210,5 +208,6 @@ def mark_later(docs: DataFrame, places_of: Callable[[Iterator], Iterator[np.ndar
                          "spans": pa.ListArray.from_arrays(pa.array(np.append(first, len(marks)), pa.int32()), spans)})
 
     # Texts are read once for each of the two: that costs less than to keep the records on disk.
-    far = local(marks_only=False).groupBy("bucket").applyInArrow(meet, SCHEMA).mapInArrow(sent_by_row, SCHEMA)
+    # The checkpoint keeps a task from running two Python workers at once.
+    far = local(marks_only=False).groupBy("bucket").applyInArrow(meet, SCHEMA).checkpoint().mapInArrow(sent_by_row, SCHEMA)
     return local(marks_only=True).unionByName(far).groupBy("bucket").applyInArrow(joined, "row long, spans array<struct<start:int,end:int>>")

@@ -26,13 +26,14 @@ _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed"
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``row, spans``: intervals of word numbers that windows of a smaller ``rank`` cover, of rows that have any."""
+    bits = packed.range_bits(docs)
 
     def hashed(batches):
         for piece in t.pieces(batches):
             at, row = piece.find_words().windows(length)
             yield piece, t.run_hashes(piece.word_hashes(), length)[at], row, at
 
-    shared = packed.shared_keys(docs.select("text"), lambda batches: ((keys, row) for _, keys, row, _ in hashed(batches)))
+    shared = packed.shared_keys(docs.select("text"), lambda batches: ((keys, row) for _, keys, row, _ in hashed(batches)), bits)
 
     def places(batches):
         for piece, keys, row, at in hashed(batches):
@@ -43,7 +44,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             out["rank"], out["row"] = piece.column("rank")[row], piece.column("row")[row]
             yield out
 
-    return packed.mark_later(docs, places, packed.PLACE, lambda found: packed.settle_equal_keys(found, length))
+    return packed.mark_later(docs, places, packed.PLACE, bits, lambda found: packed.settle_equal_keys(found, length))
 
 
 def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:

@@ -160,13 +160,13 @@ class _Matcher:
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """``row, spans``: byte intervals of strings that a smaller ``rank`` has too, of rows that have any."""
-    matcher = _Matcher(length)
+    matcher, bits = _Matcher(length), packed.range_bits(docs)
 
     def keys(batches):
         for piece in t.pieces(batches):
             yield matcher.segments(piece)[:2]
 
-    shared = packed.shared_keys(docs.select("text"), keys)
+    shared = packed.shared_keys(docs.select("text"), keys, bits)
 
     def places(batches):
         for piece in t.pieces(batches):
@@ -184,7 +184,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
                 out["data"][part] = np.where(at < end[part, None], piece.data[np.minimum(at, len(piece.data) - 1)], 0)
             yield out
 
-    return packed.mark_later(docs, places, matcher.kind, matcher.settle_equal_segments, matcher.settle_windows, BLOCK_SEGMENTS)
+    return packed.mark_later(docs, places, matcher.kind, bits, matcher.settle_equal_segments, matcher.settle_windows, BLOCK_SEGMENTS)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
