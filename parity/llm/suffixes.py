@@ -119,7 +119,7 @@ class _Matcher:
         which = np.repeat(np.arange(len(start)), parts)
         first = start[which] + (np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)) * self.reach
         last = np.minimum(first + self.reach, stop[which]) + self.length - 1
-        return smallest[first], row[which], first, last
+        return t.mix(smallest[first]), row[which], first, last  # smallest hashes lie close to 0; key ranges want them spread
 
     def settle_equal_segments(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Marks segments that a smaller rank has whole; leaves one of each content."""
