@@ -6,10 +6,12 @@ that has it. Each dart belongs to one coordinate of the signature, where the low
 texts agree in a coordinate as often as their weighted Jaccard similarity says. Only columns that
 lie low need a look, so long texts cost little more than one pass.
 
-Texts that agree in a whole band of coordinates are compared by one byte of each coordinate. Where
-these tell clearly whether the texts have the wanted similarity, that settles it; all other pairs are
-compared by their runs of words. Linked texts form a class. Of equal texts, a block of texts sends on
-one for all; every different text meets all others of its bands.
+Different texts that agree in a whole band of coordinates form a group. Groups may be of any size, so no
+task makes all pairs of one. First every text is compared only with the first of its group that it may be like; in a
+group of copies that joins them all. Groups that still hold several classes are then compared in full inside tasks, large
+ones in blocks, and only links come out, fewer than there are texts.
+
+One byte of each coordinate tells most pairs' similarity clearly enough; all others are compared by their runs of words.
 
 Defined results: texts of fewer than ``words`` words are one run, those without words all equal; a
 null ``doc_id`` counts as the largest id; equal rows get equal classes; other columns are ignored.
@@ -30,9 +32,14 @@ COORDINATES = BANDS * BAND_ROWS
 #: The estimate's standard error is about 0.03 at 0.8; only pairs this far from the wanted similarity are settled by it.
 DOUBT = 0.13
 BLOCK_PLACES = 1 << 18
+#: Texts of a group that meet in one task in the full comparison; of a larger group, every two blocks of this size do.
+BLOCK_TEXTS = 1024
 
 PLACE = np.dtype([("key", np.uint64), ("rank", np.int64), ("row", np.int64), ("text", np.int64), ("seen", np.uint8, COORDINATES)])
 EDGE = np.dtype([("rank", np.int64), ("row", np.int64), ("rank2", np.int64), ("row2", np.int64)])
+EDGE_SCHEMA = "rank long, row long, rank2 long, row2 long"
+#: What the first comparison of a group says: two texts are near copies, may be, or the group needs a full comparison.
+LINKED, IN_DOUBT, OPEN = range(3)
 
 
 def _uniform(h: np.ndarray) -> np.ndarray:
@@ -110,32 +117,28 @@ def _join_equal(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _edges(places, np.flatnonzero(~new), first[~new]), places[new]
 
 
-def _link(places: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that connect what is clearly alike within each band, and the pairs in doubt between what they leave apart."""
+def _first_links(places: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links, pairs in doubt, and the places of groups that these may not settle; each text is in one pair of its group at most."""
     equal, places = _join_equal(places)
     cuts = np.flatnonzero(np.append(True, places["key"][1:] != places["key"][:-1])[:len(places)])
-    linked, doubtful = [np.zeros((2, 0), int)], [np.zeros((2, 0), int)]
-    for first, last in zip(cuts, np.append(cuts[1:], len(places))):
-        seen, unseen, group = places["seen"], np.arange(first, last), np.arange(first, last)
-        while len(unseen) > 1:
-            head, unseen, waiting = unseen[0], unseen[1:], [unseen[0]]
-            while waiting and len(unseen):
-                one = waiting.pop()
-                estimate = _estimate(seen[unseen], seen[one])
-                found = estimate >= similarity + DOUBT
-                group[unseen[found] - first] = head
-                linked.append(np.stack([unseen[found], np.full(np.count_nonzero(found), head)]))
-                waiting.extend(unseen[found])
-                doubt = unseen[~found & (estimate > similarity - DOUBT)]
-                if len(doubt):
-                    doubtful.append(np.stack([doubt, np.full(len(doubt), one)]))
-                unseen = unseen[~found]
-        if len(doubtful) > 1:  # a later text may have connected the two
-            a, b = np.concatenate(doubtful[1:], axis=1)
-            own = a >= first
-            apart = ~own | (group[np.where(own, a - first, 0)] != group[np.where(own, b - first, 0)])
-            doubtful[1:] = [np.stack([a[apart], b[apart]])]
-    return np.concatenate([equal, _edges(places, *np.concatenate(linked, axis=1))]), _edges(places, *np.concatenate(doubtful, axis=1))
+    linked, doubtful, unsettled = [np.zeros((2, 0), int)], [np.zeros((2, 0), int)], [np.zeros(0, int)]
+    seen, ends = places["seen"], np.append(cuts[1:], len(places))
+    for first, last in zip(cuts[ends - cuts > 1], ends[ends - cuts > 1]):
+        unseen, heads, doubts = np.arange(first, last), 0, 0
+        while len(unseen):
+            head, unseen, heads = unseen[0], unseen[1:], heads + 1
+            estimate = _estimate(seen[unseen], seen[head])
+            sure, near = estimate >= similarity + DOUBT, estimate > similarity - DOUBT
+            if near.any():
+                linked.append(np.stack([unseen[sure], np.full(np.count_nonzero(sure), head)]))
+                maybe = unseen[near & ~sure]
+                doubtful.append(np.stack([maybe, np.full(len(maybe), head)]))
+                doubts += len(maybe)
+                unseen = unseen[~near]
+        if doubts or 1 < heads < last - first:
+            unsettled.append(np.arange(first, last))
+    return (np.concatenate([equal, _edges(places, *np.concatenate(linked, axis=1))]), _edges(places, *np.concatenate(doubtful, axis=1)),
+            places[np.concatenate(unsettled)])
 
 
 def similarities(batch: pa.RecordBatch, words: int) -> np.ndarray:
@@ -158,10 +161,88 @@ def similarities(batch: pa.RecordBatch, words: int) -> np.ndarray:
     return both / (sizes[0] + sizes[1] - both)
 
 
+def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of ``others`` shares with ``one``, all sorted and without repeats."""
+    values = np.concatenate(others)
+    place = np.minimum(np.searchsorted(one, values), len(one) - 1)
+    return np.add.reduceat(one[place] == values, np.cumsum([0, *map(len, others[:-1])]))
+
+
+def group_links(group: pa.Table, similarity: float) -> list[tuple[int, int]]:
+    """Places of texts whose links join the classes of one group, or of two of its blocks.
+
+    Texts that share several bands meet in several groups; runs of words are compared in the first of them alone.
+    """
+    own, part = group.column("class").to_numpy().copy(), group.column("part").to_numpy()
+    seen = np.frombuffer(b"".join(group.column("seen").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    keys = np.frombuffer(b"".join(group.column("keys").to_pylist()), np.int64).reshape(-1, BANDS)
+    units = [np.frombuffer(u, np.uint64) for u in group.column("units").to_pylist()]
+    sizes, key, links = np.array([len(u) for u in units]), group.column("key")[0].as_py(), []
+    across = part.min() != part.max()
+    for i in range(len(own) - 1):
+        apart = i + 1 + np.flatnonzero((own[i + 1:] != own[i]) & (part[i + 1:] != part[i] if across else True))
+        if not len(apart):
+            continue
+        estimate = _estimate(seen[apart], seen[i])
+        near, doubt = apart[estimate >= similarity + DOUBT], apart[abs(estimate - similarity) < DOUBT]
+        same = keys[doubt] == keys[i]
+        doubt = doubt[keys[i][same.argmax(axis=1)] == key]
+        if len(doubt):
+            both = _common(units[i], [units[j] for j in doubt])
+            near = np.append(near, doubt[both >= similarity * (sizes[i] + sizes[doubt] - both)])
+        for j in near:
+            if own[j] != own[i]:
+                links.append((i, j))
+                own[own == own[j]] = own[i]
+    return links
+
+
+def _wanted_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``row, text`` of the given rows, each once."""
+    marks = rows.distinct().withColumn("spans", F.lit(True))
+    return t.with_spans(docs.select("row", "text", F.col("row").alias("own")), marks).where("spans").select(F.col("own").alias("row"), "text").dropDuplicates(["row"])
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Those of ``pairs`` that have the wanted similarity, by their runs of words."""
+    def compared(batches):
+        for batch in batches:
+            if len(batch):
+                yield batch.filter(pa.array(similarities(batch, words) >= similarity)).select(EDGE.names)
+
+    texts = _wanted_texts(docs, pairs.select(F.explode(F.array("row", "row2")).alias("row")))
+    both = pairs.join(texts, "row").join(texts.toDF("row2", "text2"), "row2")
+    return both.select(*EDGE.names, "text", "text2").mapInArrow(compared, EDGE_SCHEMA)
+
+
+def _links_within(places: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links between the classes of each group of ``places(key, n, rank, row, class)``."""
+    def signed(batches):
+        for piece in t.pieces(batches):
+            units, row = _units(piece, words)
+            signature = signatures(units, row, len(piece.batch)).view(np.uint64)
+            order = np.lexsort((units, row))
+            bounds, units = np.searchsorted(row[order], np.arange(len(piece.batch) + 1)), units[order]
+            values = (t.mix(signature) & np.uint64(255)).astype(np.uint8), _bands(signature), [units[a:b] for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([piece.batch.column("row"), *(pa.array([v.tobytes() for v in column], pa.binary()) for column in values)],
+                                             names=["row", "seen", "keys", "units"])
+
+    texts = _wanted_texts(docs, places.select("row")).mapInArrow(signed, "row long, seen binary, keys binary, units binary")
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(other, "part").alias("low"), F.greatest(other, "part").alias("high")))
+    rows = places.withColumn("part", F.pmod(F.xxhash64("row"), blocks)).withColumn("met", F.explode(others)).join(texts, "row")
+
+    def linked(group: pa.Table) -> pa.Table:
+        one, other = np.array(group_links(group, similarity), int).reshape(-1, 2).T
+        ends = [group.column(name).to_numpy()[end] for end in (one, other) for name in ("rank", "row")]
+        return pa.table(dict(zip(EDGE.names, ends)))
+
+    return rows.groupBy("key", "met").applyInArrow(linked, EDGE_SCHEMA)
+
+
 def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """``rank, row, rank2, row2``: enough links between near copies to connect each class."""
     bits = packed.range_bits(docs)
-    schema = "rank long, row long, rank2 long, row2 long"
 
     def keys(batches):
         for _, signature in _signed(batches, words):
@@ -185,27 +266,36 @@ def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame
             yield packed.tagged(packed.scatter(edges, edges["row"].astype(np.uint64), 4), 1)
 
     def meet(group: pa.Table) -> pa.Table:
-        edges, doubtful = map(_table, _link(packed.gather(group, PLACE), similarity))
-        return pa.concat_tables([part.append_column("sure", pa.array(np.full(len(part), sure))) for part, sure in ((edges, True), (doubtful, False))])
+        linked, doubtful, unsettled = _first_links(packed.gather(group, PLACE), similarity)
+        members = np.zeros(len(unsettled), EDGE)
+        members["rank"], members["row"], members["row2"] = unsettled["rank"], unsettled["row"], unsettled["key"].view(np.int64)
+        parts = (linked, LINKED), (doubtful, IN_DOUBT), (members, OPEN)
+        return pa.concat_tables([_table(part).append_column("kind", pa.array(np.full(len(part), kind), pa.int32())) for part, kind in parts])
 
     def unpacked(batches):
         for batch in batches:
             yield from _table(packed.gather(pa.Table.from_batches([batch]), EDGE)).to_batches()
 
-    def compared(batches):
-        for batch in batches:
-            if len(batch):
-                yield batch.filter(pa.array(similarities(batch, words) >= similarity)).select(EDGE.names)
-
     sent = docs.withColumn("content", F.xxhash64("text")).mapInArrow(local, packed.SCHEMA + ", kind int").checkpoint()
-    across = sent.where("kind = 0").select("bucket", "records").groupBy("bucket").applyInArrow(meet, schema + ", sure boolean").checkpoint()
-    pair = F.struct(*EDGE.names).alias("pair")
-    ends = across.where("not sure").select(pair).distinct().select("pair", F.explode(F.array("pair.row", "pair.row2")).alias("row"))
-    marks = ends.groupBy("row").agg(F.collect_list("pair").alias("spans"))
-    texts = t.with_spans(docs.select("row", "text", F.col("row").alias("own")), marks).where("spans is not null").select("own", "text", F.explode("spans").alias("pair"))
-    pairs = texts.groupBy("pair").agg(*(F.max(F.when(F.col("own") == F.col(f"pair.{end}"), F.col("text"))).alias(name) for end, name in (("row", "text"), ("row2", "text2"))))
-    near = pairs.select("pair.*", "text", "text2").mapInArrow(compared, schema)
-    return across.where("sure").drop("sure").unionByName(near).unionByName(sent.where("kind = 1").select("records").mapInArrow(unpacked, schema))
+    found = sent.where("kind = 0").select("bucket", "records").groupBy("bucket").applyInArrow(meet, EDGE_SCHEMA + ", kind int").checkpoint()
+    pairs = found.where(F.col("kind") == IN_DOUBT).groupBy(*EDGE.names).agg(F.count("*").alias("bands"))
+    pairs = pairs.groupBy("rank", "row").agg(F.max_by(F.struct("rank2", "row2"), F.struct("bands", "row2")).alias("other")).select("rank", "row", "other.*")
+    equal = sent.where("kind = 1").select("records").mapInArrow(unpacked, EDGE_SCHEMA)
+    links = found.where(F.col("kind") == LINKED).drop("kind").unionByName(equal).unionByName(_compared(pairs.checkpoint(), docs, words, similarity))
+    classes = link_components(links).checkpoint()
+
+    members = found.where(F.col("kind") == OPEN).select("rank", "row", F.col("row2").alias("key"))
+    members = members.join(classes.select("row", F.col("row2").alias("class")), "row", "left").withColumn("class", F.coalesce("class", "row"))
+    several = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).where("low < high")
+    rest = members.join(several.select("key", "n"), "key").checkpoint()
+    return classes.unionByName(_links_within(rest, docs, words, similarity))
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Links from each text to the first of its class."""
+    ends = (F.struct(F.col(rank).alias("rank"), F.col(row).alias("row")) for rank, row in (("rank", "row"), ("rank2", "row2")))
+    found = components(links.select(*(end.alias(name) for end, name in zip(ends, "ab"))))
+    return found.select("node.*", F.col("component.rank").alias("rank2"), F.col("component.row").alias("row2"))
 
 
 def _table(edges: np.ndarray) -> pa.Table:
@@ -220,9 +310,7 @@ def near_copy_classes(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     rows share ``row``.
     """
     rows = t.ranked(docs).select("rank", "row", "text")
-    links = near_copy_links(rows, words, similarity)
-    found = components(links.select(F.struct("rank", "row").alias("a"), F.struct(F.col("rank2").alias("rank"), F.col("row2").alias("row")).alias("b")))
-    found = found.select(F.col("node.row").alias("row"), F.col("component.rank").alias("class_id")).distinct()
+    found = link_components(near_copy_links(rows, words, similarity)).select("row", F.col("rank2").alias("class_id")).distinct()
     keyed = docs.select(F.struct(*(docs[c] for c in keep or docs.columns)).alias("doc"), docs["doc_id"].alias("id"), t.row_key(docs).alias("row"))
     class_id = F.when(F.col("class_id").isNull(), F.col("id")).when(F.col("class_id") < t.NO_ID, F.col("class_id"))
     return keyed.join(found, "row", "left").select("doc", "row", class_id.alias("class_id"), F.isnull("class_id").alias("first"))

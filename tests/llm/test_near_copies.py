@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from parity.llm import near_copies as near
 from parity.llm import text as t
@@ -96,3 +97,29 @@ def test_only_equal_texts_stand_for_each_other():
     places["seen"][3] = 1
     edges, rest = near._join_equal(places)
     assert edges.tolist() == [(1, 11, 0, 10)] and sorted(rest["text"]) == [7, 8, 9]
+
+
+@pytest.mark.parametrize("block", [1024, 70])
+def test_a_large_group_near_the_limit(spark, monkeypatch, block):
+    """Made-up texts that all share a passage; most pairs lie near the limit, so a text may be linked through others only."""
+    rng = random.Random(8)
+    shared = [f"s{i}" for i in range(120)]
+    rows = []
+    for i in range(300):
+        w = list(shared)
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            w[rng.randrange(len(w))] = f"n{i}"
+        rows.append((i, " ".join(w)))
+    monkeypatch.setattr(near, "BLOCK_TEXTS", block)
+    got = {r.doc.doc_id: r.class_id for r in near.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    parent = list(range(300))
+
+    def top(i):
+        return i if parent[i] == i else top(parent[i])
+
+    for i in range(300):
+        for j in range(i):
+            if similarity(rows[i][1], rows[j][1]) >= 0.8:
+                low, high = sorted((top(i), top(j)))
+                parent[high] = low
+    assert got == {i: top(i) for i in range(300)}
