@@ -24,7 +24,7 @@ def components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node that each node of ``edges(a, b)`` is linked to, without that one.
 
     Nodes may be of any type with an order. The rounds needed grow with the logarithm of the
-    longest path; each is written to the checkpoint folder.
+    longest path; both halves of each are written to the checkpoint folder, which keeps their plans small.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
     state = None
@@ -33,4 +33,4 @@ def components(edges: DataFrame) -> DataFrame:
         if new == state:
             return edges.toDF("node", "component")
         state = new
-        edges = _star(_star(edges, large=True), large=False).checkpoint()
+        edges = _star(_star(edges, large=True).checkpoint(), large=False).checkpoint()

@@ -277,6 +277,7 @@ def near_copy_links(docs: DataFrame, words: int, similarity: float) -> DataFrame
             yield from _table(packed.gather(pa.Table.from_batches([batch]), EDGE)).to_batches()
 
     sent = docs.withColumn("content", F.xxhash64("text")).mapInArrow(local, packed.SCHEMA + ", kind int").checkpoint()
+    shared.bits.destroy()  # what it chose is written down
     found = sent.where("kind = 0").select("bucket", "records").groupBy("bucket").applyInArrow(meet, EDGE_SCHEMA + ", kind int").checkpoint()
     pairs = found.where(F.col("kind") == IN_DOUBT).groupBy(*EDGE.names).agg(F.count("*").alias("bands"))
     pairs = pairs.groupBy("rank", "row").agg(F.max_by(F.struct("rank2", "row2"), F.struct("bands", "row2")).alias("other")).select("rank", "row", "other.*")
