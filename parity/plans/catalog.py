@@ -101,13 +101,13 @@ def reconcile_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> Da
 def _sync_one(spark: SparkSession, folder: str, entry, out: str) -> tuple:
     src, cmp = load(spark, folder, entry["source_table"]), pair_comparison(spark, folder, entry)
     tgt, column = load(spark, folder, entry["target_table"]), TEXT_TIME_COLUMNS.get(entry["target_table"])
-    unread = 0
+    n_before, unread = tgt.count(), 0
     if column:
         converted = normalized(tgt, column)
         tgt, aside = converted.where("ok").drop("ok", "raw"), converted.where("not ok").drop("ok")
         unread = spark.read.parquet(publish_df(aside, f"{out}/{entry['pair_name']}/unconverted")).count()
     stored, counts = repair_part(src, tgt, cmp, f"{out}/{entry['pair_name']}/repaired")
-    return (entry["pair_name"], tgt.count() + unread, counts["n_insert"], counts["n_update"], counts["n_delete"], stored.count() + unread, counts["n_residual"])
+    return (entry["pair_name"], n_before, counts["n_insert"], counts["n_update"], counts["n_delete"], stored.count() + unread, counts["n_residual"])
 
 
 def sync_catalog(spark: SparkSession, folder: str, parallel: int = 6) -> DataFrame:
