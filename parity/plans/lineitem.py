@@ -9,6 +9,7 @@ from parity.operators.diff import Comparison
 from parity.operators.profile import key_profile
 from parity.plans.common import load
 from parity.plans.staff import key_profile_sql
+from parity.session import materialize_spread
 
 LINE_KEY = ["l_orderkey", "l_linenumber"]
 
@@ -32,6 +33,8 @@ def aggregated_diff(source: DataFrame, target: DataFrame) -> DataFrame:
 
     A table without a unique key is compared by what it holds per key: the
     number of rows and the quantity total. Partial aggregation makes this one
-    narrow shuffle per side, whatever the repeats.
+    narrow shuffle per side, whatever the repeats. The number of tasks follows the
+    rows, since nearly every row has a key of its own.
     """
-    return Comparison(per_line(source), per_line(target), LINE_KEY).diff.select(*LINE_KEY, "op")
+    found = Comparison(per_line(source), per_line(target), LINE_KEY).diff.select(*LINE_KEY, "op")
+    return materialize_spread(found, max(source.count(), target.count()))
