@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from parity.operators.diff import row_diff
 from parity.streaming import reconcile
 from tests.helpers import ops
@@ -40,3 +42,22 @@ def test_a_batch_writes_only_the_keys_it_touches(spark, tmp_path):
     assert spark.read.parquet(f"{out}/batch=000000000000/v=*").count() == 3
     got = {(r.k, r.part, r.op) for r in reconcile.current_changes(spark, out).collect()}
     assert got == {(k, None, "insert") for k in range(20) if k not in (1, 2)} | {(2, None, "update"), (None, "x", "delete")}
+
+
+def test_later_batches_do_not_read_the_source_again(spark, tmp_path):
+    schema, landing, out, checkpoint = "k long, v string", tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    src = spark.createDataFrame([(k, "v") for k in range(6)], schema)
+    unreadable = src.withColumn("v", F.raise_error(F.lit("the source was read again")).cast("string"))
+    for part, (source, rows) in enumerate([(src, [(1, "v")]), (unreadable, [(2, "v"), (3, "other"), (9, "v")])]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / f"part{part}"))
+        reconcile.start(spark, source, str(landing / "part*"), ["k"], out, checkpoint).awaitTermination()
+    assert ops(reconcile.current_changes(spark, out)) == {(0, "insert"), (4, "insert"), (5, "insert"), (3, "update"), (9, "delete")}
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    rows = spark.createDataFrame([(k, "v") for k in range(12)], "k long, v string")
+    rows.repartition(6).write.parquet(str(landing / "part0"))
+    reconcile.start(spark, rows, str(landing / "part*"), ["k"], str(out), str(tmp_path / "cp")).awaitTermination()
+    assert len(list(out.glob("batch=*"))) == 1
+    assert ops(reconcile.current_changes(spark, str(out))) == set()
